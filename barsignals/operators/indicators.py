@@ -1,0 +1,240 @@
+"""Technical indicators and the feature table.
+
+Lengths count bars, not hours, and an indicator is null until it has enough bars::
+
+    add_indicators(bars, [sma(200), rsi(14), bollinger(20)])
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from barsignals.functions.sql import double, is_finite
+from barsignals.operators.bars import BAR_KEY
+from barsignals.operators.blocks import (
+    IN_BLOCK,
+    OVER_BLOCKS,
+    DecayedSum,
+    Indicator,
+    IndicatorSet,
+    last_bars,
+    number_bars,
+    sum_in_block,
+)
+from barsignals.operators.ordered import SO_FAR
+from barsignals.session import checkpoint
+from barsignals.settings import FEATURES
+
+_MOVE = "coalesce(close - previous_close, 0D)"
+
+
+def _from_bar(first: int, value: str) -> str:
+    return f"IF(bar_no >= {first}, {value}, NULL)"
+
+
+def _exponential_average(source: str, length: int, first_input: int = 1) -> DecayedSum:
+    """Starts as the plain mean of the first ``length`` inputs: they get equal weight there."""
+    gain = 2 / (length + 1)
+    seeded_at = first_input + length - 1
+    term = f"""CASE
+        WHEN bar_no > {seeded_at} THEN {source} * {double(gain)}
+        WHEN bar_no < {first_input} THEN 0D
+        ELSE {source} / {length} * pow({double(1 - gain)}, bar_no - {seeded_at}) END"""
+    return DecayedSum(term, 1 - gain)
+
+
+def _range_position(length: int) -> dict[str, str]:
+    """Where the close lies between the lowest low (0) and highest high (1); null if flat."""
+    lowest, highest = f"min(low) OVER {last_bars(length)}", f"max(high) OVER {last_bars(length)}"
+    return {f"_position_{length}": f"try_divide(close - {lowest}, {highest} - {lowest})"}
+
+
+def sma(length: int) -> Indicator:
+    """Simple moving average of the close."""
+    mean = f"sum(close) OVER {last_bars(length)} / {length}"
+    return Indicator({f"sma_{length}": _from_bar(length, mean)}, lookback=length - 1)
+
+
+def ema(length: int) -> Indicator:
+    """Exponential moving average of the close."""
+    return Indicator(
+        {f"ema_{length}": _from_bar(length, f"_ema_{length}")},
+        sums={f"_ema_{length}": _exponential_average("close", length)},
+    )
+
+
+def rsi(length: int) -> Indicator:
+    """Relative strength index: smoothed gains as a percentage of all smoothed moves.
+
+    While the close stands still, both sums fade but their ratio stays. It is therefore carried
+    over from an earlier block once the sums come close to underflow.
+    """
+    gains, moves, kept = f"_gains_{length}", f"_moves_{length}", f"_kept_ratio_{length}"
+
+    def ratio(gained: str, moved: str) -> str:
+        return f"IF({moved} > 1e-250D, {gained} / {moved}, NULL)"
+
+    at_start = ratio(f"{gains}_start", f"{moves}_start")
+    return Indicator(
+        {f"rsi_{length}": _from_bar(length + 1, f"100 * coalesce({ratio(gains, moves)}, {kept})")},
+        sums={
+            gains: DecayedSum(f"greatest({_MOVE}, 0D)", 1 - 1 / length),
+            moves: DecayedSum(f"abs({_MOVE})", 1 - 1 / length),
+        },
+        per_block={kept: f"last({at_start}, true) OVER ({OVER_BLOCKS} {SO_FAR})"},
+    )
+
+
+def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Indicator:
+    """The fast average minus the slow one, and the exponential average of that line.
+
+    The line is only known inside a block, so the signal cannot be carried between blocks. It
+    looks back until its weights fall below the precision of a double.
+    """
+    line = f"(_ema_{fast} - _ema_{slow})"
+    first = max(fast, slow)
+    smoothed = _exponential_average(line, signal, first_input=first)
+    return Indicator(
+        {
+            "macd": _from_bar(first, line),
+            "macd_signal": _from_bar(first + signal - 1, sum_in_block(smoothed)),
+        },
+        lookback=math.ceil(math.log(1e-17, smoothed.decay)),
+        sums={**ema(fast).sums, **ema(slow).sums},
+        decay_in_block=smoothed.decay,
+    )
+
+
+def bollinger(length: int = 20, width: float = 2.0) -> Indicator:
+    """Bands ``width`` population deviations above and below the moving average."""
+    window = last_bars(length)
+    middle = "IF(_band_deviation = 0, close, _band_mean)"
+    distance = f"{double(width)} * _band_deviation"
+    return Indicator(
+        {
+            "bollinger_upper": _from_bar(length, f"{middle} + {distance}"),
+            "bollinger_lower": _from_bar(length, f"{middle} - {distance}"),
+        },
+        lookback=length - 1,
+        helpers={
+            "_band_mean": f"sum(close) OVER {window} / {length}",
+            "_band_deviation": f"stddev_pop(close) OVER {window}",
+        },
+    )
+
+
+def stochastic(length: int = 14, smoothing: int = 3) -> Indicator:
+    """Slow stochastic oscillator. A flat range counts as 0."""
+    mean = f"avg(100 * coalesce(_position_{length}, 0D)) OVER {last_bars(smoothing)}"
+    return Indicator(
+        {"stoch": _from_bar(length + smoothing - 1, mean)},
+        lookback=length + smoothing - 2,
+        helpers=_range_position(length),
+    )
+
+
+def williams_r(length: int = 14) -> Indicator:
+    """Williams percent range. A flat range gives null."""
+    return Indicator(
+        {"williams_r": _from_bar(length, f"100 * (_position_{length} - 1)")},
+        lookback=length - 1,
+        helpers=_range_position(length),
+    )
+
+
+def atr(length: int = 14) -> Indicator:
+    """The true range, and its mean with weights that fade by ``1/length`` per bar."""
+    true_range = "greatest(high - low, abs(high - previous_close), abs(low - previous_close))"
+    decay = 1 - 1 / length
+    weights = f"{length} * (1 - pow({double(decay)}, bar_no - 1))"
+    return Indicator(
+        {
+            "true_range": _from_bar(2, true_range),
+            f"atr_{length}": _from_bar(length + 1, f"try_divide(_ranges_{length}, {weights})"),
+        },
+        sums={f"_ranges_{length}": DecayedSum(f"IF(bar_no > 1, {true_range}, 0D)", decay)},
+    )
+
+
+def cci(length: int = 20, factor: float = 0.015) -> Indicator:
+    """Commodity channel index; null where the typical price has not moved."""
+    typical = "(high + low + close) / 3"
+    spread = f"aggregate(_typicals, 0D, (total, t) -> total + abs(t - _typical_mean)) / {length}"
+    index = f"try_divide({typical} - _typical_mean, {double(factor)} * ({spread}))"
+    moved = "array_min(_typicals) < array_max(_typicals)"
+    return Indicator(
+        {f"cci_{length}": _from_bar(length, f"IF({moved}, {index}, NULL)")},
+        lookback=length - 1,
+        helpers={
+            "_typicals": f"collect_list({typical}) OVER {last_bars(length)}",
+            "_typical_mean": f"sum({typical}) OVER {last_bars(length)} / {length}",
+        },
+    )
+
+
+def obv() -> Indicator:
+    """On-balance volume. The first bar counts as a rise."""
+    signed = "volume * coalesce(signum(close - previous_close), 1D)"
+    return Indicator({"obv": "_signed_volume"}, sums={"_signed_volume": DecayedSum(signed, 1.0)})
+
+
+def momentum(length: int = 10) -> Indicator:
+    """The close minus the close ``length`` bars earlier."""
+    change = f"close - lag(close, {length}) OVER ({IN_BLOCK})"
+    return Indicator({f"momentum_{length}": change}, lookback=length)
+
+
+FEATURE_INDICATORS = (
+    sma(10),
+    sma(50),
+    ema(10),
+    ema(50),
+    rsi(14),
+    rsi(28),
+    macd(),
+    bollinger(),
+    stochastic(),
+    atr(),
+    cci(),
+    williams_r(),
+    obv(),
+    momentum(),
+)
+FEATURE_INPUTS = [*BAR_KEY, "high", "low", "close", "volume"]
+FEATURE_COLUMNS = [*BAR_KEY, "close", *FEATURES]
+IS_COMPLETE = f"coalesce({is_finite(' + '.join(FEATURES))}, false)"
+
+
+def add_indicators(bars: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
+    """Every bar, numbered within its symbol, with the columns of the indicators."""
+    together = IndicatorSet(indicators)
+    numbered = number_bars(bars)
+    return together.compute(checkpoint(numbered) if together.sums else numbered)
+
+
+def numbered_feature_inputs(bars: DataFrame) -> DataFrame:
+    """The first half of :func:`add_features`, for callers that reuse the numbered bars."""
+    return checkpoint(number_bars(bars.select(*FEATURE_INPUTS)))
+
+
+def features_of_numbered(numbered: DataFrame, *more: Indicator) -> DataFrame:
+    """The second half of :func:`add_features`."""
+    return IndicatorSet([*FEATURE_INDICATORS, *more]).compute(numbered)
+
+
+def add_features(bars: DataFrame, *more: Indicator) -> DataFrame:
+    """Every bar with the 16 features, complete or not, and any further indicators."""
+    return features_of_numbered(numbered_feature_inputs(bars), *more)
+
+
+def feature_table(bars: DataFrame) -> DataFrame:
+    """The bars on which all 16 features have a value."""
+    return add_features(bars).where(IS_COMPLETE).select(*FEATURE_COLUMNS)
+
+
+def ensure_features(bars_or_features: DataFrame) -> DataFrame:
+    """The feature table, computed only if one of its columns is absent."""
+    if set(FEATURES) <= set(bars_or_features.columns):
+        return bars_or_features.where(IS_COMPLETE).select(*FEATURE_COLUMNS)
+    return feature_table(bars_or_features)
