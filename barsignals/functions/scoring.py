@@ -29,14 +29,10 @@ def sigmoid(value: str) -> str:
 def probability() -> str:
     """The logistic model in ``mean``, ``scale``, ``coef`` and ``intercept``, applied to the row.
 
-    Terms are kept finite so that an overflow cannot turn their sum into NaN.
+    Terms that overflow in both directions cancel, so the result is never NaN.
     """
-    terms = [_clamped(f"coef[{i}] * {_clamped(z)}") for i, z in enumerate(z_scores())]
-    return sigmoid(" + ".join(["intercept", *terms]))
-
-
-def _clamped(value: str) -> str:
-    return f"least(greatest({value}, -1e300D), 1e300D)"
+    terms = " + ".join(f"coef[{i}] * {z}" for i, z in enumerate(z_scores()))
+    return sigmoid(f"intercept + nanvl({terms}, 0D)")
 
 
 def is_signal(probability: str) -> str:

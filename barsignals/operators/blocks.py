@@ -1,148 +1,59 @@
-"""Indicators over series of any length, computed in blocks of about a thousand bars.
+"""Series of any length, cut into blocks that each fit one task.
 
-Every block is one window partition, so the longest series spreads over the cluster like any
-other. Two things connect a block with the bars before it:
-
-* An overlap. A block also gets the first bars of the next block and answers for them, so
-  each bar is computed in a window that holds its whole lookback.
-* Carried sums. Exponential averages and running totals never forget, but they are linear:
-  ``s[t] = decay * s[t-1] + term[t]``. One aggregation gives each block's contribution, and a
-  window over those totals gives each block the sum that it starts from. Inside the block,
-  ``s[i] = (start + running_sum(term * decay**-i)) / decay**-i``, an ordinary window sum.
+Most symbols are short enough to be one block. A long one is numbered and cut into blocks of a
+few thousand bars that overlap, so each bar has one block that holds all the bars around it that
+it needs. That block owns the bar; the others use it only as context.
 """
 
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame
 
-from barsignals.functions.sql import aggregate, double, quoted, with_columns
+from barsignals.functions.sql import aggregate, with_columns
 from barsignals.operators.bars import BAR_ORDER
-from barsignals.operators.ordered import EARLIER, SO_FAR, previous, row_count, row_number
-
-IN_BLOCK = "PARTITION BY symbol, block ORDER BY bar_no"
-OVER_BLOCKS = "PARTITION BY symbol ORDER BY block"
-
-_BLOCK_BARS = 1024
-# decay**-i stays below this, far from overflow even when multiplied by a price.
-_MAX_GROWTH = 1e130
-
-
-@dataclass(frozen=True)
-class DecayedSum:
-    """The sum of ``term`` over all bars so far, the bar j rows back weighing ``decay**j``."""
+from barsignals.operators.joins import attach_sized
+from barsignals.operators.ordered import previous, row_number
+from barsignals.session import MAX_SERIES_BARS, checkpoint, measured_checkpoint
 
-    term: str
-    decay: float
+BLOCK_KEY = ["symbol", "block"]
+IN_BLOCK = "PARTITION BY symbol, block ORDER BY ts"
+BLOCK_BARS = 4096
 
-    def __post_init__(self) -> None:
-        if not 0 < self.decay <= 1:
-            raise ValueError("a smoothed indicator needs a length of at least 2")
 
+class Blocks:
+    """The bars in blocks, for computations that reach ``lookback`` and ``lookahead`` bars.
 
-@dataclass(frozen=True)
-class Indicator:
-    """How to compute the ``outputs`` columns from ``lookback`` and ``lookahead`` bars.
-
-    ``sums`` and ``helpers`` become columns that ``outputs`` may use; both ``helpers`` and
-    ``outputs`` may hold windows ``IN_BLOCK``. ``per_block`` columns are computed from the
-    ``<sum>_start`` values and may hold windows ``OVER_BLOCKS``. An indicator that calls
-    :func:`sum_in_block` itself declares that sum's decay as ``decay_in_block``.
+    Block ``b`` of a long symbol starts after bar ``b * size``. ``rows`` holds each bar once for
+    every ``block`` that it lies in, and whether it is ``owned`` there. ``long`` holds the bars of
+    long symbols once, with ``bar_no`` and ``previous_close``; it is None if there are none.
     """
 
-    outputs: Mapping[str, str]
-    lookback: int = 0
-    lookahead: int = 0
-    sums: Mapping[str, DecayedSum] = field(default_factory=dict)
-    helpers: Mapping[str, str] = field(default_factory=dict)
-    per_block: Mapping[str, str] = field(default_factory=dict)
-    decay_in_block: float = 1.0
-
-
-def last_bars(length: int) -> str:
-    """The window of the last ``length`` bars, the current one included."""
-    return f"({IN_BLOCK} ROWS BETWEEN {length - 1} PRECEDING AND CURRENT ROW)"
-
-
-def sum_in_block(decayed: DecayedSum, start: str = "0D") -> str:
-    """The decayed sum at each bar, given its value just before the block."""
-    growth = f"pow({double(decayed.decay)}, -_place)"
-    return f"({start} + sum(({decayed.term}) * {growth}) OVER ({IN_BLOCK} {SO_FAR})) / {growth}"
-
-
-def number_bars(bars: DataFrame) -> DataFrame:
-    """Add ``bar_no`` from 1, the symbol's ``n_bars`` and the ``previous_close``."""
-    return BAR_ORDER.scan(
-        bars, bar_no=row_number(), n_bars=row_count(), previous_close=previous("close")
-    )
-
-
-class IndicatorSet:
-    """Indicators that are computed together, in one shuffle of the numbered bars."""
-
-    def __init__(self, indicators: Sequence[Indicator]):
-        self.outputs = {k: v for each in indicators for k, v in each.outputs.items()}
-        self.sums = {k: v for each in indicators for k, v in each.sums.items()}
-        self.helpers = {k: v for each in indicators for k, v in each.helpers.items()}
-        self.per_block = {k: v for each in indicators for k, v in each.per_block.items()}
-        self.lookback = max(each.lookback for each in indicators)
-        self.lookahead = max(each.lookahead for each in indicators)
-        decays = [each.decay for each in self.sums.values()]
-        decays += [each.decay_in_block for each in indicators]
-        safe_sizes = [int(math.log(_MAX_GROWTH, 1 / d)) - self.lookback for d in decays if d < 1]
-        self.block_bars = min([_BLOCK_BARS, *safe_sizes])
-        if self.block_bars < 1:
-            raise ValueError("compute very short averages and long lookbacks in separate calls")
-
-    def block_totals(self, numbered: DataFrame) -> DataFrame:
-        """One row per block: what it adds to each sum, and where a refresh can resume.
-
-        The block's window answers for all bars later than ``warmed_up_at``.
-        """
-        size = self.block_bars
-        place = f"((bar_no - 1) % {size} + 1)"
-        return aggregate(
-            numbered,
-            ["symbol", f"(bar_no - 1) DIV {size} AS block"],
-            first_ts="min(ts)",
-            close_before="min_by(previous_close, bar_no)",
-            warmed_up_at=f"max(ts) FILTER (WHERE {place} = {self.lookback})",
-            **{
-                name: f"sum(({each.term}) * pow({double(each.decay)}, {size} - {place}))"
-                for name, each in self.sums.items()
-            },
-        )
-
-    def compute(self, numbered: DataFrame, totals: DataFrame | None = None) -> DataFrame:
-        """Add the output columns. Pass ``totals`` if the first blocks' bars are left out."""
-        size = self.block_bars
+    def __init__(self, bars: DataFrame, lookback: int, lookahead: int, size: int = BLOCK_BARS):
+        limit = MAX_SERIES_BARS.of(bars.sparkSession)
+        self.size = min(size, limit)
+        short, long = _short_and_long(bars, limit)
+        self.rows = with_columns(short, block="0L", owned="true")
+        self.long = None
+        if long is None:
+            return
 
         def owner(bar_no: str) -> str:
-            return f"greatest({bar_no} - {self.lookback + 1}, 0) DIV {size}"
-
-        first = owner(f"bar_no - {self.lookahead}")
-        last = f"least((bar_no - 1) DIV {size}, {owner('n_bars')})"
-        rows = with_columns(numbered, block=f"explode(sequence({first}, {last}))")
-        if self.sums:
-            starts = self._starts(self.block_totals(numbered) if totals is None else totals)
-            rows = rows.join(starts.hint("shuffle_hash"), ["symbol", "block"], "left")
-        sums = {name: sum_in_block(each, f"{name}_start") for name, each in self.sums.items()}
-        rows = with_columns(rows, _place=f"bar_no - block * {size}")
-        rows = with_columns(with_columns(rows, **sums, **self.helpers), **self.outputs)
-        kept = quoted(name for name in numbered.columns if name not in self.outputs)
-        return rows.where(f"block = {owner('bar_no')}").select(*kept, *self.outputs)
+            return f"greatest({bar_no} - {lookback + 1}, 0) DIV {self.size}"
 
-    def _starts(self, totals: DataFrame) -> DataFrame:
-        starts = (f"{self._start(name)} AS {name}_start" for name in self.sums)
-        return with_columns(totals.selectExpr("symbol", "block", *starts), **self.per_block)
-
-    def _start(self, name: str) -> str:
-        decay = self.sums[name].decay ** self.block_bars
-        if decay == 1:
-            return f"coalesce(sum({name}) OVER ({OVER_BLOCKS} {EARLIER}), 0D)"
-        # Blocks further back than this weigh less than the smallest double.
-        reach = math.ceil(math.log(math.ulp(0.0), decay))
-        frame = f"{OVER_BLOCKS} ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING"
-        step = f"(carried, total) -> carried * {double(decay)} + total"
-        return f"aggregate(collect_list({name}) OVER ({frame}), 0D, {step})"
+        self.long = checkpoint(
+            BAR_ORDER.scan(long, bar_no=row_number(), previous_close=previous("close"))
+        )
+        holders = f"sequence({owner(f'bar_no - {lookahead}')}, (bar_no - 1) DIV {self.size})"
+        copies = with_columns(self.long, block=f"explode({holders})")
+        copies = with_columns(copies, owned=f"block = {owner('bar_no')}")
+        self.rows = self.rows.unionByName(copies.drop("bar_no", "previous_close"))
+
+
+def _short_and_long(bars: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    bars, table = measured_checkpoint(bars, rows="count(*)")
+    if table["rows"] <= limit:
+        return bars, None
+    lengths = aggregate(bars, ["symbol"], _length="count(*)").where(f"_length > {limit}")
+    lengths, long = measured_checkpoint(lengths, symbols="count(*)")
+    if not long["symbols"]:
+        return bars, None
+    marked = attach_sized(bars, lengths, ["symbol"], "left", 48 * long["symbols"])
+    return tuple(marked.where(f"_length IS {c}").drop("_length") for c in ("NULL", "NOT NULL"))

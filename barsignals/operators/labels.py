@@ -7,28 +7,11 @@ from pyspark.sql import DataFrame
 from barsignals.functions.scoring import MODEL_MARGIN, profit_label, profit_threshold
 from barsignals.functions.sql import aggregate, array, double, with_columns
 from barsignals.operators.bars import BAR_KEY
-from barsignals.operators.blocks import IN_BLOCK, Indicator
-from barsignals.operators.indicators import (
-    FEATURE_COLUMNS,
-    IS_COMPLETE,
-    add_features,
-    add_indicators,
-)
+from barsignals.operators.features import FEATURE_COLUMNS, IS_COMPLETE, FuturePrices, add_features
+from barsignals.operators.windows import add_windowed, future_price
 from barsignals.settings import HORIZON, MARGIN, Grid
 
 
-def future_price(horizon: int) -> Indicator:
-    """The close exactly ``horizon`` bars later."""
-    later = f"lead(close, {horizon}) OVER ({IN_BLOCK})"
-    return Indicator({"future_price": later}, lookahead=horizon)
-
-
-def future_prices(horizon: int) -> Indicator:
-    """The next ``horizon`` closes as an array, which is shorter near the end of a series."""
-    frame = f"{IN_BLOCK} ROWS BETWEEN 1 FOLLOWING AND {horizon} FOLLOWING"
-    return Indicator({"future_prices": f"collect_list(close) OVER ({frame})"}, lookahead=horizon)
-
-
 def with_label(rows: DataFrame, margin: float = MARGIN) -> DataFrame:
     """Add the ``label`` of rows that have a ``future_price``; it is null where that is."""
     return with_columns(rows, label=profit_label("future_price", "close", double(margin)))
@@ -36,7 +19,7 @@ def with_label(rows: DataFrame, margin: float = MARGIN) -> DataFrame:
 
 def profit_labels(bars: DataFrame, margin: float = MARGIN, horizon: int = HORIZON) -> DataFrame:
     """The label of every bar that has at least ``horizon`` later bars."""
-    ahead = add_indicators(bars.select(*BAR_KEY, "close"), [future_price(horizon)])
+    ahead = add_windowed(bars.select(*BAR_KEY, "close"), future_price(horizon))
     return with_label(ahead.where("future_price IS NOT NULL"), margin).selectExpr(
         *BAR_KEY,
         "close",
@@ -46,11 +29,16 @@ def profit_labels(bars: DataFrame, margin: float = MARGIN, horizon: int = HORIZO
     )
 
 
+def labelled_features(bars: DataFrame, margin: float = MARGIN, horizon: int = HORIZON) -> DataFrame:
+    """Every bar with its ``bar_no``, features, ``future_price`` and ``label``, known or not."""
+    ahead = add_features(bars, FuturePrices(horizon, nearest=horizon))
+    rows = ahead.selectExpr(*FEATURE_COLUMNS, "bar_no", "get(future_prices, 0) AS future_price")
+    return with_label(rows, margin)
+
+
 def training_rows(bars: DataFrame, margin: float = MARGIN, horizon: int = HORIZON) -> DataFrame:
     """The bars with all features and a label. Incomplete bars count towards the horizon."""
-    ahead = add_features(bars, future_price(horizon))
-    usable = ahead.where(f"{IS_COMPLETE} AND future_price IS NOT NULL")
-    return with_label(usable.select(*FEATURE_COLUMNS, "future_price"), margin)
+    return labelled_features(bars, margin, horizon).where(f"{IS_COMPLETE} AND label IS NOT NULL")
 
 
 def with_future_price(rows: DataFrame, numbered: DataFrame) -> DataFrame:
@@ -84,7 +72,7 @@ def class_weights(labelled: DataFrame) -> DataFrame:
 
 def grid_features(bars: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """Every bar with its features, whether they are ``complete``, and its ``future_prices``."""
-    return add_features(bars, future_prices(max(grid.horizons))).selectExpr(
+    return add_features(bars, FuturePrices(max(grid.horizons))).selectExpr(
         *FEATURE_COLUMNS, "bar_no", f"{IS_COMPLETE} AS complete", "future_prices"
     )
 

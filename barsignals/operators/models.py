@@ -9,13 +9,7 @@ from barsignals.functions import scoring, trading
 from barsignals.functions.scoring import FEATURE_NAMES, MODEL_MARGIN
 from barsignals.functions.sql import aggregate, array, double, is_finite, struct, with_columns
 from barsignals.operators.bars import BAR_KEY
-from barsignals.operators.indicators import (
-    IS_COMPLETE,
-    add_features,
-    ensure_features,
-    features_of_numbered,
-    numbered_feature_inputs,
-)
+from barsignals.operators.features import IS_COMPLETE, add_features, ensure_features
 from barsignals.operators.joins import History, asof_join, attach
 from barsignals.operators.labels import with_future_price
 from barsignals.operators.splits import newest_fifth
@@ -132,10 +126,13 @@ def priced_signals(
 
 def outcomes(bars: DataFrame, models: DataFrame) -> DataFrame:
     """Each prediction with the ``label`` under its model's own margin and horizon, if known."""
-    numbered = numbered_feature_inputs(bars)
-    scored = predict(features_of_numbered(numbered).where(IS_COMPLETE), models)
-    label = scoring.profit_label("future_price", "close", MODEL_MARGIN)
-    return with_columns(with_future_price(scored, numbered), label=label)
+    scored = checkpoint(
+        predict(add_features(bars), models).select(
+            *BAR_KEY, "bar_no", "close", "model_id", "margin_milli", "horizon", "predicted"
+        )
+    )
+    ahead = with_future_price(scored.where("predicted IS NOT NULL"), scored)
+    return with_columns(ahead, label=scoring.profit_label("future_price", "close", MODEL_MARGIN))
 
 
 def positive_points(judged: DataFrame) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 
 from barsignals.functions.scoring import FEATURE_VECTOR
 from barsignals.functions.sql import aggregate, with_columns
-from barsignals.functions.times import DAY, period_no
+from barsignals.functions.times import DAY, period_no, period_start
 from barsignals.operators import labels
 from barsignals.operators.bars import BAR_KEY
-from barsignals.operators.blocks import IN_BLOCK, Indicator
-from barsignals.operators.fitting import NO_PLACES, fit_models, margin_list
-from barsignals.operators.indicators import FEATURE_COLUMNS, IS_COMPLETE, add_features
+from barsignals.operators.features import IS_COMPLETE
+from barsignals.operators.fitting import fit_models, margin_list
 from barsignals.operators.joins import attach
 from barsignals.operators.models import MODEL_COLUMNS, with_prediction
 from barsignals.operators.scaling import fit_scaler, standardize
@@ -32,7 +31,7 @@ def fit_per_symbol(bars: DataFrame, margin: float = MARGIN, horizon: int = HORIZ
         margins=margin_list(margin),
         balanced="explode(array(true, false))",
     )
-    fitted = fit_models(_fit_rows(rows, "unix_micros(ts)"), sets, models_per_group=2)
+    fitted = fit_models(_fit_rows(rows, "bar_no"), sets, models_per_group=2)
     return fitted.where("coef IS NOT NULL").selectExpr(
         "symbol",
         "balanced",
@@ -47,7 +46,7 @@ def fit_pooled(bars: DataFrame, margin: float = MARGIN, horizon: int = HORIZON)
     """One balanced model on the rows of all symbols, each scaled by its symbol's statistics."""
     rows = checkpoint(labels.training_rows(bars, margin, horizon))
     scaler = checkpoint(fit_scaler(rows))
-    pooled = with_columns(_fit_rows(standardize(rows, scaler), "unix_micros(ts)", "z"), pool="0")
+    pooled = with_columns(_fit_rows(standardize(rows, scaler), "bar_no", "z"), pool="0")
     sets = with_columns(
         aggregate(scaler, [], n_symbols="count(*)"),
         pool="0",
@@ -104,34 +103,30 @@ def walk_forward(
     A row trains only if the bar that decides its label starts before the day. The days of one
     span-long period share one copy of their rows, so a row is shuffled twice, not once per day.
     """
-    # At a day's first bar, this is the newest bar whose label was known the day before.
-    lagged = f"lag(unix_micros(ts), {horizon + 1}) OVER ({IN_BLOCK})"
-    labelled_until = Indicator({"labelled_until": lagged}, lookback=horizon + 1)
     every_bar = checkpoint(
-        add_features(bars, labels.future_price(horizon), labelled_until).selectExpr(
-            *FEATURE_COLUMNS,
-            "future_price",
-            "labelled_until",
-            f"{IS_COMPLETE} AS complete",
-            f"{period_no('ts', DAY)} AS day",
-        )
+        with_columns(labels.labelled_features(bars, margin, horizon), day=period_no("ts", DAY))
     )
-    period = f"floor(day / {span_days})"
-    span_start = f"(day - {span_days}) * {DAY * 1_000_000} + 1"
     days = aggregate(
-        every_bar, ["symbol", "day"], until="min_by(labelled_until, ts)", used="bool_or(complete)"
+        every_bar,
+        ["symbol", "day"],
+        first_no="min(bar_no)",
+        first_after_midnight=f"min(bar_no) FILTER (WHERE ts > {period_start('ts', DAY)})",
     )
-    sets = days.where("used").selectExpr(
+    ago = "PARTITION BY symbol ORDER BY day RANGE BETWEEN {} PRECEDING AND CURRENT ROW".format
+    span_start = f"""least(min(first_after_midnight) OVER ({ago(span_days)}),
+                           min(first_no) OVER ({ago(span_days - 1)}))"""
+    period = f"floor(day / {span_days})"
+    sets = days.selectExpr(
         "symbol",
         "day",
         f"{period} AS period",
         f"{margin_list(margin)} AS margins",
-        f"IF(until IS NULL, {NO_PLACES}, array({span_start}, until)) AS train_places",
+        f"array({span_start}, first_no - 1 - {horizon}) AS train_places",
     )
-    features = every_bar.where("complete")
+    features = every_bar.where(IS_COMPLETE)
     rows = with_columns(features, period=f"explode(array({period}, {period} + 1))")
-    models = fit_models(_fit_rows(rows, "unix_micros(ts)"), sets, ["symbol", "period"]).selectExpr(
+    models = fit_models(_fit_rows(rows, "bar_no"), sets, ["symbol", "period"]).selectExpr(
         "symbol", "day", "n_train", "train_positives AS n_positive", *MODEL_COLUMNS
     )
-    scored = with_prediction(attach(labels.with_label(features, margin), models, ["symbol", "day"]))
+    scored = with_prediction(attach(features, models, ["symbol", "day"]))
     return scored.select(*BAR_KEY, "n_train", "n_positive", "label", "probability")

@@ -3,75 +3,82 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignals.jobs import ingest
-from barsignals.operators import indicators
+from barsignals.operators import windows
 from barsignals.operators.bars import BAR_KEY
-from barsignals.operators.blocks import Indicator
+from barsignals.operators.features import FEATURE_COLUMNS
 from barsignals.operators.joins import attach
+from barsignals.operators.smoothers import Atr, Ema, Macd, Obv, Rsi, Smoother
+from barsignals.operators.smoothing import add_smoothed
 from barsignals.plans import inputs
 from barsignals.session import new_work_folder
 from barsignals.sources.bar_store import BarStore, FeatureStore
 from barsignals.sources.tables import read_table, write_table
 
 
-def _per_bar(spark: SparkSession, folder: str, *chosen: Indicator) -> DataFrame:
-    bars = inputs.clean_bars(spark, folder).select(*indicators.FEATURE_INPUTS)
-    outputs = [name for each in chosen for name in each.outputs]
-    return indicators.add_indicators(bars, chosen).select(*BAR_KEY, *outputs)
+def _windowed(
+    spark: SparkSession, folder: str, prices: list[str], *chosen: windows.Windowed
+) -> DataFrame:
+    bars = inputs.clean_bars(spark, folder).select(*BAR_KEY, *prices)
+    return windows.add_windowed(bars, *chosen).drop(*prices)
+
+
+def _smoothed(spark: SparkSession, folder: str, *chosen: Smoother) -> DataFrame:
+    return add_smoothed(inputs.clean_bars(spark, folder), *chosen).drop("close", "bar_no")
 
 
 def sma(spark: SparkSession, folder: str) -> DataFrame:
     """Simple moving averages over 10 and 50 bars."""
-    return _per_bar(spark, folder, indicators.sma(10), indicators.sma(50))
+    return _windowed(spark, folder, ["close"], windows.sma(10), windows.sma(50))
 
 
 def ema(spark: SparkSession, folder: str) -> DataFrame:
     """Exponential moving averages over 10 and 50 bars."""
-    return _per_bar(spark, folder, indicators.ema(10), indicators.ema(50))
+    return _smoothed(spark, folder, Ema(10), Ema(50))
 
 
 def rsi(spark: SparkSession, folder: str) -> DataFrame:
     """Relative strength over 14 and 28 bars."""
-    return _per_bar(spark, folder, indicators.rsi(14), indicators.rsi(28))
+    return _smoothed(spark, folder, Rsi(14), Rsi(28))
 
 
 def macd(spark: SparkSession, folder: str) -> DataFrame:
     """The convergence-divergence line of the 12- and 26-bar averages, and its signal."""
-    return _per_bar(spark, folder, indicators.macd())
+    return _smoothed(spark, folder, Macd())
 
 
 def bollinger(spark: SparkSession, folder: str) -> DataFrame:
     """Bollinger bands over 20 bars."""
-    return _per_bar(spark, folder, indicators.bollinger())
+    return _windowed(spark, folder, ["close"], windows.bollinger())
 
 
 def stochastic(spark: SparkSession, folder: str) -> DataFrame:
     """The slow stochastic oscillator over 14 bars."""
-    return _per_bar(spark, folder, indicators.stochastic())
+    return _windowed(spark, folder, ["high", "low", "close"], windows.stochastic())
 
 
 def atr(spark: SparkSession, folder: str) -> DataFrame:
     """The true range and its 14-bar average."""
-    return _per_bar(spark, folder, indicators.atr())
+    return _smoothed(spark, folder, Atr())
 
 
 def cci(spark: SparkSession, folder: str) -> DataFrame:
     """The commodity channel index over 20 bars."""
-    return _per_bar(spark, folder, indicators.cci())
+    return _windowed(spark, folder, ["high", "low", "close"], windows.cci())
 
 
 def williams_r(spark: SparkSession, folder: str) -> DataFrame:
     """Williams percent range over 14 bars."""
-    return _per_bar(spark, folder, indicators.williams_r())
+    return _windowed(spark, folder, ["high", "low", "close"], windows.williams_r())
 
 
 def obv(spark: SparkSession, folder: str) -> DataFrame:
     """On-balance volume."""
-    return _per_bar(spark, folder, indicators.obv())
+    return _smoothed(spark, folder, Obv())
 
 
 def momentum(spark: SparkSession, folder: str) -> DataFrame:
     """The change of the close over 10 bars."""
-    return _per_bar(spark, folder, indicators.momentum())
+    return _windowed(spark, folder, ["close"], windows.momentum())
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,4 +98,4 @@ def feature_table_refresh(spark: SparkSession, folder: str) -> DataFrame:
     bars.merge(ingest.load_responses(responses, f"{output}/responses"))
     features.refresh(bars)
     dated = attach(features.read(), bars.changes_after(start), ["symbol"], "left", row_bytes=48)
-    return dated.selectExpr(*indicators.FEATURE_COLUMNS, "(ts >= first_change) IS TRUE refreshed")
+    return dated.selectExpr(*FEATURE_COLUMNS, "(ts >= first_change) IS TRUE AS refreshed")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsignals.operators import bars, indicators, labels, log_format, models
+from barsignals.operators import bars, labels, log_format, models
+from barsignals.operators.features import feature_table
 from barsignals.sources.tables import read_table
 
 
@@ -15,7 +16,7 @@ def recent_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def features(spark: SparkSession, folder: str) -> DataFrame:
-    return indicators.feature_table(clean_bars(spark, folder))
+    return feature_table(clean_bars(spark, folder))
 
 
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:

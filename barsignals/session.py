@@ -24,6 +24,7 @@ class Limit:
 
 MAX_GROUP_ROWS = Limit("spark.barsignals.maxGroupRows", 1_000_000)
 MAX_BROADCAST_BYTES = Limit("spark.barsignals.maxBroadcastBytes", 32 << 20)
+MAX_SERIES_BARS = Limit("spark.barsignals.maxSeriesBars", 20_000)
 MAX_FIT_ROWS = Limit("spark.barsignals.maxFitRows", 100_000)
 
 

@@ -22,6 +22,10 @@ FEATURES = (
     "momentum_10",
 )
 
+# Bollinger bands lie this many deviations from their middle; the channel index's divisor.
+BAND_WIDTH = 2.0
+CCI_FACTOR = 0.015
+
 # A bot is one account trading one symbol.
 BOT = ("account_id", "symbol")
 
