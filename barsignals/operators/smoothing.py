@@ -122,12 +122,14 @@ class _Kernel:
         rows, state = rows.sort_by("ts"), state or self.blank
         series = _series(rows, state["n_before"], state["close_before"])
         sums = self._sums(series, state["sums"])
-        columns = {name: rows[name] for name in (*BAR_KEY, "close")} | {"bar_no": series.bar_no}
+        # Spark hands instants over in the session's zone but takes them back only in UTC.
+        ts = rows["ts"].combine_chunks().cast(pa.timestamp("us", "UTC"))
+        columns = dict(symbol=rows["symbol"], ts=ts, close=series.close, bar_no=series.bar_no)
         for each, part in self.parts:
             for name, values in zip(each.outputs, each.values(series, sums[part, 1:])):
                 columns[name] = pa.array(values, from_pandas=True)
         if self.bookmark_every:
-            columns["bookmark"] = self._bookmarks(rows["ts"].combine_chunks(), series, sums)
+            columns["bookmark"] = self._bookmarks(ts, series, sums)
         return pa.table(columns).filter(rows["owned"])
 
     def _sums(self, series: Series, start: Sequence[float]) -> np.ndarray:
