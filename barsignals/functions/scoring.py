@@ -19,7 +19,7 @@ def profit_label(future_close: str, close: str, margin: str) -> str:
 
 def z_scores() -> list[str]:
     """Each feature column, scaled by the row's ``mean`` and ``scale`` arrays."""
-    return [f"({name} - mean[{i}]) / scale[{i}]" for i, name in enumerate(FEATURES)]
+    return [f"({name} - get(mean, {i})) / get(scale, {i})" for i, name in enumerate(FEATURES)]
 
 
 def sigmoid(value: str) -> str:
@@ -29,10 +29,13 @@ def sigmoid(value: str) -> str:
 def probability() -> str:
     """The logistic model in ``mean``, ``scale``, ``coef`` and ``intercept``, applied to the row.
 
-    Terms that overflow in both directions cancel, so the result is never NaN.
+    If an overflow turns the sum into NaN, it is taken again with every term kept finite. That
+    fallback also makes Spark compile the sum on its own, in methods small enough for the JIT.
     """
-    terms = " + ".join(f"coef[{i}] * {z}" for i, z in enumerate(z_scores()))
-    return sigmoid(f"intercept + nanvl({terms}, 0D)")
+    terms = " + ".join(f"get(coef, {i}) * {z}" for i, z in enumerate(z_scores()))
+    finite = "least(greatest(coef[i] * (value - mean[i]) / scale[i], -1e300D), 1e300D)"
+    careful = f"aggregate(transform({FEATURE_VECTOR}, (value, i) -> {finite}), 0D, (a, b) -> a + b)"
+    return sigmoid(f"intercept + nanvl({terms}, {careful})")
 
 
 def is_signal(probability: str) -> str:

@@ -47,7 +47,8 @@ def archive_logs(archived: DataFrame, files: DataFrame, output: str) -> DataFram
     """
     table = StoredTable(files.sparkSession, f"{output}/archive")
     columns = ["origin", *FILE, *log_format.FIELDS]
-    table.write(with_columns(archived, origin="'archive'", file_id="bigint(NULL)").select(columns), 0)
+    start = with_columns(archived, origin="'archive'", file_id="bigint(NULL)")
+    table.write(start.select(columns), batch=0)
     loaded = table.read().where("origin = 'file'").select("file_id").distinct()
     lines = split_log_files(files.join(loaded, "file_id", "left_anti"))
     table.write(with_columns(lines, origin="'file'").select(columns))

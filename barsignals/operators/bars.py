@@ -48,6 +48,10 @@ INTERVAL_SECONDS = {
 # Bars start on whole seconds and are unique, so a symbol has at most 86,400 in a day.
 BAR_ORDER = Ordering(["symbol"], ["ts"], period_no("ts", DAY), bounded=True)
 
+IS_VALID_TICK = " AND ".join(
+    ["symbol != ''", "ts IS NOT NULL", is_finite("price"), is_finite("quantity")]
+)
+
 _FIELD_CHECKS = {
     "symbol": "symbol != ''",
     "begins_at": text.is_instant("begins_at"),
@@ -164,8 +168,7 @@ def revisions(valid: DataFrame) -> DataFrame:
 
 def valid_ticks(ticks: DataFrame) -> DataFrame:
     """Each trade with a symbol, a time and a finite price and quantity, once."""
-    finite = f"{is_finite('price')} AND {is_finite('quantity')}"
-    valid = ticks.where(f"symbol != '' AND ts IS NOT NULL AND {finite}")
+    valid = ticks.where(IS_VALID_TICK)
     return valid.select("tick_id", "symbol", "ts", "price", "quantity").distinct()
 
 
@@ -216,6 +219,7 @@ def rollup(bars: DataFrame, intervals: Sequence[str] = ("hour", "day", "week"))
 
 
 def _merged_prices(opened_by: str, closed_by: str) -> dict[str, str]:
+    """The aggregates that combine rows with the five numbers of a bar into one bar."""
     return {
         "open": f"min_by(open, {opened_by})",
         "high": "max(high)",

@@ -11,12 +11,14 @@ from barsignals.functions.sql import aggregate, with_columns
 from barsignals.operators.bars import BAR_ORDER
 from barsignals.operators.joins import attach_sized
 from barsignals.operators.ordered import previous, row_number
-from barsignals.session import MAX_SERIES_BARS, checkpoint, measured_checkpoint
+from barsignals.session import MAX_SERIES_ROWS, checkpoint, measured_checkpoint, spread
 
 BLOCK_KEY = ["symbol", "block"]
 IN_BLOCK = "PARTITION BY symbol, block ORDER BY ts"
 BLOCK_BARS = 4096
 
+_BARS_PER_TASK = 15_000
+
 
 class Blocks:
     """The bars in blocks, for computations that reach ``lookback`` and ``lookahead`` bars.
@@ -27,30 +29,31 @@ class Blocks:
     """
 
     def __init__(self, bars: DataFrame, lookback: int, lookahead: int, size: int = BLOCK_BARS):
-        limit = MAX_SERIES_BARS.of(bars.sparkSession)
+        limit = MAX_SERIES_ROWS.of(bars.sparkSession)
         self.size = min(size, limit)
-        short, long = _short_and_long(bars, limit)
-        self.rows = with_columns(short, block="0L", owned="true")
-        self.long = None
-        if long is None:
-            return
-
+        bars, table = measured_checkpoint(bars, rows="count(*)")
+        self.useful_tasks = table["rows"] / _BARS_PER_TASK
+        short, long = _short_and_long(bars, limit) if table["rows"] > limit else (bars, None)
+        rows = with_columns(short, block="0L", owned="true")
+        if long is not None:
+            long = checkpoint(
+                BAR_ORDER.scan(long, bar_no=row_number(), previous_close=previous("close"))
+            )
+            rows = rows.unionByName(self._overlapping(long, lookback, lookahead))
+        self.long = long
+        self.rows = spread(rows, BLOCK_KEY, self.useful_tasks)
+
+    def _overlapping(self, numbered: DataFrame, lookback: int, lookahead: int) -> DataFrame:
         def owner(bar_no: str) -> str:
             return f"greatest({bar_no} - {lookback + 1}, 0) DIV {self.size}"
 
-        self.long = checkpoint(
-            BAR_ORDER.scan(long, bar_no=row_number(), previous_close=previous("close"))
-        )
         holders = f"sequence({owner(f'bar_no - {lookahead}')}, (bar_no - 1) DIV {self.size})"
-        copies = with_columns(self.long, block=f"explode({holders})")
-        copies = with_columns(copies, owned=f"block = {owner('bar_no')}")
-        self.rows = self.rows.unionByName(copies.drop("bar_no", "previous_close"))
+        copies = with_columns(numbered, block=f"explode({holders})")
+        marked = with_columns(copies, owned=f"block = {owner('bar_no')}")
+        return marked.drop("bar_no", "previous_close")
 
 
 def _short_and_long(bars: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    bars, table = measured_checkpoint(bars, rows="count(*)")
-    if table["rows"] <= limit:
-        return bars, None
     lengths = aggregate(bars, ["symbol"], _length="count(*)").where(f"_length > {limit}")
     lengths, long = measured_checkpoint(lengths, symbols="count(*)")
     if not long["symbols"]:

@@ -12,32 +12,36 @@ definitions for each of thousands of symbols. Here each group is placed by its c
 
 import pickle
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barsignals.functions.sql import aggregate, array, double, struct, with_columns
 from barsignals.operators.joins import attach_sized
-from barsignals.operators.newton import Fit, Sample, Shard
-from barsignals.session import MAX_FIT_ROWS, checkpoint, measured_checkpoint
+from barsignals.operators.newton import Fit, Sample, Shard, fit_locally
+from barsignals.session import (
+    MAX_BROADCAST_BYTES,
+    MAX_FIT_ROWS,
+    checkpoint,
+    measured_checkpoint,
+    spread,
+)
 from barsignals.settings import FEATURES
 
 LAST_PLACE = f"{2**63 - 1}L"
-ALL_PLACES = f"array(-{LAST_PLACE}, {LAST_PLACE})"
-NO_PLACES = "array(1L, 0L)"
-
-_SHARD_ROWS = 8192
-# Rows times models that one task fits: a few seconds of work.
-_TASK_WORK = 3_000_000
 
+_ROW_COLUMNS = ["place", "features", "close", "future_prices"]
 _SET_DEFAULTS = {
+    "set_no": "0",
     "future_no": "0",
-    "train_places": ALL_PLACES,
-    "test_places": NO_PLACES,
+    "train_places": f"array(0L, {LAST_PLACE})",
+    "test_places": "array(1L, 0L)",
     "balanced": "false",
     "rescale": "true",
 }
@@ -47,6 +51,21 @@ _RESULT_FIELDS = """
         margin_no: INT, train_positives: BIGINT, test_positives: BIGINT, tp: BIGINT, fp: BIGINT,
         objective: DOUBLE, coef: ARRAY<DOUBLE>, intercept: DOUBLE>>"""
 _PROGRESS = "_group STRING, fits BINARY, done BOOLEAN"
+_SHARD_KEY = ["_group", "_shard"]
+
+_SHARD_ROWS = 8192
+# Rows times models: the most that one group brings to a task, and the least worth a task.
+_MAX_WORK = 3_000_000
+_MIN_WORK = 30_000
+
+
+@dataclass(frozen=True)
+class Workload:
+    """What a group holds at most: ``sets`` of ``margins`` models, and ``futures`` per row."""
+
+    sets: int = 1
+    margins: int = 1
+    futures: int = 1
 
 
 def margin_list(*margins: float) -> str:
@@ -56,19 +75,17 @@ def margin_list(*margins: float) -> str:
 def fit_models(
     rows: DataFrame,
     sets: DataFrame,
+    workload: Workload = Workload(),
     keys: Sequence[str] = ("symbol",),
-    *,
-    n_futures: int = 1,
-    models_per_group: int = 1,
-    max_task_rows: int | None = None,
 ) -> DataFrame:
     """Fit and test one model per training set and margin.
 
-    ``rows`` has the ``keys``, ``place``, ``features``, ``close`` and up to ``n_futures``
-    ``future_prices``. It is read more than once, so it should be stored or checkpointed.
+    ``rows`` has the ``keys``, ``place``, ``features``, ``close`` and ``future_prices``. It is read
+    more than once, so it should be stored or checkpointed.
 
     ``sets`` has the ``keys`` and ``margins``, any columns to pass through, and optionally:
 
+    * ``set_no``: numbers a group's sets, so that they can be dealt out over tasks.
     * ``future_no``: which future price decides the label. Rows without it are left out.
     * ``train_places``, ``test_places``: first and last ``place``; by default all rows train.
     * ``balanced``: weigh both classes equally; off by default.
@@ -78,104 +95,116 @@ def fit_models(
     ``test_positives``, ``mean``, ``scale``, ``coef``, ``intercept``, ``objective``, ``tp`` and
     ``fp``. The last five are null if a model cannot be fitted, as when a class is missing.
     """
-    keys = list(keys)
-    rows = rows.select(*keys, "place", "features", "close", "future_prices")
-    sets = with_columns(sets, **{k: v for k, v in _SET_DEFAULTS.items() if k not in sets.columns})
-    schema = StructType([*sets.schema, *StructType.fromDDL(_RESULT_FIELDS)]).toNullable()
-    limit = MAX_FIT_ROWS.of(rows.sparkSession) if max_task_rows is None else max_task_rows
-
-    part_rows = max(_TASK_WORK // models_per_group, 1)
-    heavy, size = measured_checkpoint(
-        aggregate(rows, keys, _rows="count(*)").where(f"_rows > {min(limit, part_rows)}"),
-        groups="count(*)",
-        sharded_rows=f"sum(IF(_rows > {limit}, _rows, 0))",
+    rows = rows.select(*keys, *_ROW_COLUMNS)
+    counts, size = measured_checkpoint(
+        aggregate(rows, keys, _rows="count(*)"), total="sum(_rows)", largest="max(_rows)"
     )
+    total, largest = size["total"] or 0, size["largest"] or 0
+    limit, n_models = MAX_FIT_ROWS.of(rows.sparkSession), workload.sets * workload.margins
+    part_rows = max(_MAX_WORK // n_models, 1)
+    light = min(limit, part_rows)
+    heavy = with_columns(counts.where(f"_rows > {light}"), _group=f"to_json({struct(keys)})")
 
     def sized(df: DataFrame) -> DataFrame:
-        if not size["groups"]:
-            return with_columns(df, _rows="1L")
-        return attach_sized(df, heavy, keys, "left", 64 * size["groups"]).fillna({"_rows": 1})
-
-    rows, sets = sized(rows), sized(sets)
-    parts = f"least(ceil(_rows / {part_rows}), {n_futures})"
-    small, large = f"_rows <= {max(limit, 1)}", f"_rows > {max(limit, 1)}"
-    fitted = _fit_in_tasks(
+        if largest <= light:
+            return with_columns(df, _rows="0L")
+        return attach_sized(df, heavy, keys, "left", 96 * total // light).fillna({"_rows": 0})
+
+    rows, sets = sized(rows), sized(_with_defaults(sets))
+    small, large = f"_rows <= {limit}", f"_rows > {limit}"
+    parts = f"least(_rows DIV {part_rows} + 1, {workload.sets})"
+    dealt = [
         with_columns(rows.where(small), _part=f"explode(sequence(0L, {parts} - 1))"),
-        with_columns(sets.where(small), _part=f"future_no % {parts}"),
-        [*keys, "_part"],
-        n_futures,
-        schema,
-    )
-    if size["sharded_rows"]:
-        group = f"to_json({struct(keys)})"
-        shard_rows = min(_SHARD_ROWS, limit or _SHARD_ROWS)
-        shard = f"pmod(xxhash64(place, features), ceil(_rows / {shard_rows}))"
-        shards = with_columns(rows.where(large), _group=group, _shard=shard)
-        large_sets = with_columns(sets.where(large), _group=group)
-        fitted = fitted.unionByName(_fit_across_tasks(shards, large_sets, n_futures, schema))
-    return fitted.selectExpr("* EXCEPT (models)", "inline(models)")
+        with_columns(sets.where(small), _part=f"pmod(set_no, {parts})"),
+    ]
+    fitted = _fit_in_tasks(*dealt, [*keys, "_part"], workload, total * n_models / _MIN_WORK)
+    if largest > limit:
+        sharded = _fit_across_tasks(rows.where(large), sets.where(large), workload, total)
+        fitted = fitted.unionByName(sharded, allowMissingColumns=True)
+    return _one_row_per_model(fitted)
+
+
+def fit_one_group(rows: DataFrame, sets: DataFrame, n_rows: int) -> DataFrame:
+    """:func:`fit_models` without keys, for about ``n_rows`` rows, which are read only once."""
+    rows = with_columns(rows.select(*_ROW_COLUMNS), _group="''", _rows=f"{max(n_rows, 1)}L")
+    sets = with_columns(_with_defaults(sets), _group="''")
+    return _one_row_per_model(_fit_across_tasks(rows, sets, Workload(), n_rows))
+
+
+def _one_row_per_model(fitted: DataFrame) -> DataFrame:
+    return fitted.selectExpr("*", "inline(models)").drop("models", "_rows", "_group", "_part")
+
+
+def _with_defaults(sets: DataFrame) -> DataFrame:
+    return with_columns(sets, **{k: v for k, v in _SET_DEFAULTS.items() if k not in sets.columns})
 
 
-def _spread(df: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group over a fixed number of tasks: adaptive execution would merge them by bytes."""
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(configured, 2 * spark.sparkContext.defaultParallelism)
-    # Fresh column identities let two frames of the same origin be cogrouped.
-    return df.toDF(*df.columns).repartition(tasks, *keys).groupBy(*keys)
+def _result_schema(sets: DataFrame) -> StructType:
+    return StructType([*sets.schema, *StructType.fromDDL(_RESULT_FIELDS)]).toNullable()
 
 
 def _fit_in_tasks(
-    rows: DataFrame, sets: DataFrame, keys: Sequence[str], n_futures: int, schema: StructType
+    rows: DataFrame, sets: DataFrame, keys: Sequence[str], workload: Workload, useful_tasks: float
 ) -> DataFrame:
+    schema = _result_schema(sets)
     arrow_schema = to_arrow_schema(schema)
 
     def fit_group(group_rows: pa.Table, group_sets: pa.Table) -> pa.Table:
-        shard = _to_shard(group_rows, n_futures)
         fits = [Fit(spec) for spec in group_sets.to_pylist()]
-        for fit in fits:
-            sample = Sample(shard, fit.spec)
-            while not fit.done:
-                fit.advance(fit.measure(sample))
+        fit_locally(fits, _to_shard(group_rows, workload.futures))
         return pa.Table.from_pylist([_result(fit) for fit in fits], arrow_schema)
 
-    return _spread(rows, keys).cogroup(_spread(sets, keys)).applyInArrow(fit_group, schema)
+    left, right = (spread(df, keys, useful_tasks).groupBy(*keys) for df in (rows, sets))
+    return left.cogroup(right).applyInArrow(fit_group, schema)
 
 
 def _fit_across_tasks(
-    rows: DataFrame, sets: DataFrame, n_futures: int, schema: StructType
+    rows: DataFrame, sets: DataFrame, workload: Workload, n_rows: int
 ) -> DataFrame:
+    schema = _result_schema(sets)
     arrow_schema = to_arrow_schema(schema)
 
-    def pack(table: pa.Table) -> pa.Table:
-        packed = pickle.dumps(tuple(_to_shard(table, n_futures)))
-        return pa.table({"_group": table["_group"][:1], "shard": [packed]})
-
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each_row(batches):
             fitted = [_result(fit) for fit in _load(row["fits"])]
             yield pa.RecordBatch.from_pylist(fitted, arrow_schema)
 
-    shards = checkpoint(
-        _spread(rows, ["_group", "_shard"]).applyInArrow(pack, "_group STRING, shard BINARY")
-    )
+    shards = _packed_shards(rows, workload, n_rows)
     progress = sets.groupBy("_group").applyInArrow(_begin, _PROGRESS)
     finished = []
     while True:
         progress, size = measured_checkpoint(
             progress, done="count_if(done)", open_bytes="sum(IF(done, 0, length(fits)))"
         )
-        if size["done"] or not size["open_bytes"]:
-            finished.append(progress.where("done"))
         if not size["open_bytes"]:
-            return reduce(DataFrame.union, finished).mapInArrow(results, schema)
-        work = attach_sized(
-            shards, progress.where("NOT done"), ["_group"], "inner", size["open_bytes"]
-        )
+            return reduce(DataFrame.union, finished, progress).mapInArrow(results, schema)
+        if size["done"]:
+            finished.append(progress.where("done"))
+        work = _paired(shards, progress.where("NOT done"), size["open_bytes"])
         sums = work.mapInArrow(_measure_shards, "_group STRING, fits BINARY, sums BINARY")
         progress = sums.groupBy("_group").applyInArrow(_advance, _PROGRESS)
 
 
+def _packed_shards(rows: DataFrame, workload: Workload, n_rows: int) -> DataFrame:
+    """One row per shard, holding its arrays as bytes, so that a step has no cost per row."""
+
+    def pack(table: pa.Table) -> pa.Table:
+        packed = pickle.dumps(tuple(_to_shard(table, workload.futures)))
+        return table.select(_SHARD_KEY)[:1].append_column("shard", [[packed]])
+
+    size = min(_SHARD_ROWS, MAX_FIT_ROWS.of(rows.sparkSession))
+    dealt = with_columns(rows, _shard=f"pmod(xxhash64(place, close), ceil(_rows / {size}))")
+    grouped = spread(dealt, _SHARD_KEY, n_rows / size / 4).groupBy(*_SHARD_KEY)
+    return checkpoint(grouped.applyInArrow(pack, "_group STRING, _shard BIGINT, shard BINARY"))
+
+
+def _paired(shards: DataFrame, progress: DataFrame, progress_bytes: int) -> DataFrame:
+    """Each shard with its group's progress. A large group stays spread over many tasks."""
+    if progress_bytes <= MAX_BROADCAST_BYTES.of(shards.sparkSession):
+        return shards.join(F.broadcast(progress), "_group")
+    return shards.join(progress.join(shards.select(*_SHARD_KEY), "_group"), _SHARD_KEY)
+
+
 def _begin(sets: pa.Table) -> pa.Table:
     return _progress(sets["_group"][0].as_py(), [Fit(spec) for spec in sets.to_pylist()])
 

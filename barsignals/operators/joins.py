@@ -1,15 +1,14 @@
 """Lookup and as-of joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsignals.functions.sql import aggregate, quoted, struct, with_columns
+from barsignals.functions.sql import aggregate, quoted, with_columns
 from barsignals.functions.times import DAY, period_no
 from barsignals.operators.ordered import Ordering, running_max
-from barsignals.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, measured_checkpoint
+from barsignals.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, checkpoint, measured_checkpoint
 
 # A key is hot if it has over one part in this many of all rows, so fewer keys than this are.
 _MAX_HOT_KEYS = 10_000
@@ -60,36 +59,38 @@ def _row_hash(df: DataFrame) -> str:
     return f"xxhash64({', '.join(quoted(df.columns))})"
 
 
-@dataclass(frozen=True)
-class History:
-    """Versions of a value, each known from the instant in the column ``since``.
+def history(versions: DataFrame, key: str, since: str, /, **values: str) -> DataFrame:
+    """Versions of some values, each known from the instant ``since``; null ones are skipped.
 
-    ``fields`` make up the value. Among the versions known at some time, the one that sorts
-    last by ``fields`` is in force, so the fields that decide precedence come first.
+    Among the versions known at some time the greatest is in force, so a struct lists the fields
+    that decide precedence first.
     """
+    return versions.selectExpr(key, f"{since} AS _at", *(f"{v} AS {k}" for k, v in values.items()))
 
-    versions: DataFrame
-    since: str
-    fields: Sequence[str]
 
+def trimmed(versions: DataFrame, rows: DataFrame, at: str = "ts") -> DataFrame:
+    """The part of a :func:`history` that matters to ``rows``, for histories far longer than them.
 
-def asof_join(rows: DataFrame, key: str, at: str, /, **histories: History) -> DataFrame:
-    """Add, for each history, a struct with the version in force at the row's instant ``at``.
+    All that a key knew before its first row is reduced to one version ahead of the shuffle.
+    """
+    key, _, *values = versions.columns
+    needed = aggregate(rows, [key], _first=f"min({at})", _last=f"max({at})")
+    known = attach(versions, needed, [key], row_bytes=56).where("_at <= _last")
+    greatest = {name: f"max({name})" for name in values}
+    return checkpoint(aggregate(known, [key, "greatest(_at, _first) AS _at"], **greatest))
+
+
+def asof_join(rows: DataFrame, *histories: DataFrame, at: str = "ts") -> DataFrame:
+    """Add the values of each :func:`history` that were in force at the row's instant ``at``.
 
-    A version of that very instant counts; the struct is null before the first version. Rows
-    and versions are merged into one timeline, so they are never paired with each other.
+    A version of that very instant counts; a value is null before its first version. Rows and
+    versions are merged into one timeline, so they are never paired with each other.
     """
+    key = histories[0].columns[0]
     timeline = with_columns(rows, _at=at, _is_row="true", _spread=_row_hash(rows))
-    for name, history in histories.items():
-        value = struct(history.fields)
-        versions = history.versions.selectExpr(
-            key,
-            f"{history.since} AS _at",
-            "false AS _is_row",
-            f"xxhash64({value}) AS _spread",
-            f"{value} AS {name}",
-        )
-        timeline = timeline.unionByName(versions, allowMissingColumns=True)
+    for versions in histories:
+        marked = with_columns(versions, _is_row="false", _spread=_row_hash(versions))
+        timeline = timeline.unionByName(marked, allowMissingColumns=True)
     ordering = Ordering([key], ["_at", "_is_row", "_spread"], period_no("_at", DAY))
-    filled = ordering.scan(timeline, **{name: running_max(name) for name in histories})
-    return filled.where("_is_row").drop("_at", "_is_row", "_spread")
+    values = {name: running_max(name) for versions in histories for name in versions.columns[2:]}
+    return ordering.scan(timeline, **values).where("_is_row").drop("_at", "_is_row", "_spread")

@@ -110,9 +110,9 @@ def grid_label_counts(bars: DataFrame, grid: Grid = Grid(), min_rows: int = 10)
     """Per symbol and cell, empty ones included: is there enough to train on?"""
     # A first bar is never complete; it stays to give every symbol its cells.
     rows = grid_features(bars, grid).where("complete OR bar_no = 1")
-    counts = cell_counts(with_columns(rows, future_prices="IF(complete, future_prices, NULL)"), grid)
+    rows = with_columns(rows, future_prices="IF(complete, future_prices, NULL)")
     n_classes = "int(n_positive > 0) + int(n_positive < n_rows)"
-    return counts.selectExpr(
+    return cell_counts(rows, grid).selectExpr(
         "symbol",
         "margin_milli",
         "horizon",

@@ -10,10 +10,10 @@ from barsignals.functions.scoring import FEATURE_NAMES, MODEL_MARGIN
 from barsignals.functions.sql import aggregate, array, double, is_finite, struct, with_columns
 from barsignals.operators.bars import BAR_KEY
 from barsignals.operators.features import IS_COMPLETE, add_features, ensure_features
-from barsignals.operators.joins import History, asof_join, attach
+from barsignals.operators.joins import asof_join, attach, history
 from barsignals.operators.labels import with_future_price
 from barsignals.operators.splits import newest_fifth
-from barsignals.session import checkpoint
+from barsignals.session import checkpoint, spread
 from barsignals.settings import FEATURES, TradingRules
 
 MODEL_COLUMNS = ["mean", "scale", "coef", "intercept"]
@@ -73,11 +73,11 @@ def predict(features: DataFrame, models: DataFrame, how: str = "inner") -> DataF
 
 def predict_asof(features: DataFrame, versions: DataFrame) -> DataFrame:
     """Score each row with the usable version that was the newest at the row's time."""
-    history = History(
-        usable_versions(versions), "trained_at", ["trained_at", "model_id", *MODEL_COLUMNS]
-    )
-    paired = asof_join(checkpoint(features), "symbol", "ts", model=history)
-    return with_prediction(paired.selectExpr("* EXCEPT (model)", "model.*"))
+    usable = checkpoint(usable_versions(versions))
+    in_force = history(usable, "symbol", "trained_at", version="struct(trained_at, model_id)")
+    paired = asof_join(checkpoint(features), in_force).select(*features.columns, "version.model_id")
+    weights = usable.select("model_id", *MODEL_COLUMNS)
+    return with_prediction(attach(paired, weights, ["model_id"], "left"))
 
 
 def latest_probability(
@@ -157,21 +157,20 @@ def _strongest(count: int) -> str:
 
 def top_weights(models: DataFrame, count: int = 2) -> DataFrame:
     """Per model, its ``count`` most influential features, by ``place`` from 1."""
-    ranked = models.selectExpr("*", f"posexplode({_strongest(count)}) AS (_i, _top)")
-    return ranked.selectExpr("* EXCEPT (_i, _top)", "_i + 1 AS place", "_top.feature", "_top.weight")
+    ranked = models.selectExpr("*", f"posexplode({_strongest(count)}) AS (_i, _w)")
+    return ranked.selectExpr("* EXCEPT (_i, _w)", "_i + 1 AS place", "_w.feature", "_w.weight")
 
 
 def response_table(models: DataFrame, points: int = 100, reach: float = 3.0) -> DataFrame:
     """Each model's response to its two strongest features, over z-scores within ``reach``."""
     steps = f"explode(sequence(0, {points - 1}))"
     lines = models.selectExpr("symbol", f"{_strongest(2)} AS top").selectExpr("*", f"{steps} x_no")
-    tasks = models.sparkSession.sparkContext.defaultParallelism
 
     def coordinate(step: str) -> str:
         return f"({double(-reach)} + {double(2 * reach)} * {step} / {points - 1})"
 
     x, y = coordinate("x_no"), coordinate("y_no")
-    return with_columns(lines.repartition(tasks, "symbol", "x_no"), y_no=steps).selectExpr(
+    return with_columns(spread(lines, ["symbol", "x_no"]), y_no=steps).selectExpr(
         "symbol",
         "x_no",
         "y_no",

@@ -6,13 +6,24 @@ The models of a training set differ only in their labels and are advanced togeth
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from barsignals.settings import CONSTANT_TOLERANCE, SIGNAL_THRESHOLD
+from barsignals.settings import CONSTANT_TOLERANCE, FEATURES, SIGNAL_THRESHOLD
 
 _MAX_STEPS = 200
+_MAX_LOG_ODDS = 700.0
+
+# A model's parameters are its weights, then its intercept. Hessians are symmetric, so they
+# travel as one entry per pair of parameters.
+_SIZE = len(FEATURES) + 1
+_PENALISED = np.append(np.ones(len(FEATURES)), 0.0)
+_PAIRS = np.triu_indices(_SIZE)
+_PAIR_NO = np.zeros((_SIZE, _SIZE), dtype=int)
+_PAIR_NO[_PAIRS] = _PAIR_NO.T[_PAIRS] = range(len(_PAIRS[0]))
+_RIDGE = np.diag(_PENALISED + 1e-10)
 
 
 class Shard(NamedTuple):
@@ -49,23 +60,41 @@ class _Loss:
         self.design = design
         self.signs = np.where(labels, -1.0, 1.0)
         self.weights = np.where(labels, class_weights[:, 1:], class_weights[:, :1])
-        # With the products of all pairs of inputs, one matrix product gives every Hessian.
-        self.pairs = np.concatenate([design[i:] * design[i] for i in range(len(design))])
+
+    @cached_property
+    def _pair_products(self) -> np.ndarray:
+        return np.concatenate([self.design[i:] * self.design[i] for i in range(_SIZE)])
+
+    def _hessians(self, curvatures: np.ndarray) -> np.ndarray:
+        """Several models share the products of their inputs, and so one matrix product."""
+        if len(curvatures) > 1:
+            return curvatures @ self._pair_products.T
+        return ((self.design * curvatures) @ self.design.T)[_PAIRS][None]
 
     def at(self, theta: np.ndarray, models: np.ndarray) -> np.ndarray:
         """Per model: the loss, its gradient, and the upper triangle of its Hessian."""
-        signs, weights = self.signs[models], self.weights[models]
-        odds_against = np.exp(np.minimum(signs * (theta[models] @ self.design), 700.0))
-        surprise = 1 + odds_against
-        miss = odds_against / surprise * weights
-        loss = np.einsum("ij,ij->i", weights, np.log(surprise))
-        gradient = (signs * miss) @ self.design.T
-        return np.column_stack([loss, gradient, (miss / surprise) @ self.pairs.T])
+        chosen = slice(None) if len(models) == len(theta) else models
+        signs, weights = self.signs[chosen], self.weights[chosen]
+        # This is the hot loop of a search, so its arrays are reused in place.
+        odds = theta[chosen] @ self.design
+        odds *= signs
+        np.exp(np.minimum(odds, _MAX_LOG_ODDS, out=odds), out=odds)
+        right = np.reciprocal(1 + odds)
+        wrong = np.multiply(odds, right, out=odds)
+        wrong *= weights
+        hessian = self._hessians(wrong * right)
+        gradient = np.multiply(wrong, signs, out=wrong) @ self.design.T
+        loss = -np.einsum("ij,ij->i", weights, np.log(right, out=right))
+        return np.concatenate([loss[:, None], gradient, hessian], axis=1)
 
 
 @dataclass
 class Fit:
-    """The progress of one training set. Arrays have one row per margin, unless per feature."""
+    """The progress of one training set. Arrays have one row per margin, unless per feature.
+
+    Its phases are: ``count`` the classes and take the means, measure the features' ``spread``,
+    ``descend`` until no model is ``active``, ``score`` the test rows, and ``done``.
+    """
 
     spec: dict
     phase: str = "count"
@@ -91,7 +120,8 @@ class Fit:
             classes = [_class_counts(sample.labels), _class_counts(sample.test_labels)]
             return np.concatenate([np.ravel(classes), sample.features.sum(axis=0)])
         if self.phase == "spread":
-            return np.square(sample.features - self.mean).sum(axis=0)
+            offsets = sample.features - self.mean
+            return np.array([offsets.sum(axis=0), np.einsum("ij,ij->j", offsets, offsets)])
         if self.phase == "descend":
             if sample.loss is None:
                 sample.loss = _Loss(self._design(sample.features), sample.labels, self._weights())
@@ -102,17 +132,22 @@ class Fit:
 
     def advance(self, totals: np.ndarray) -> None:
         """Take the sums over all shards and move on."""
-        if self.phase == "score":
-            self.test_signals, self.phase = totals, "done"
-            return
-        needs_spread = self.phase == "count" and self.spec["rescale"]
-        {"count": self._start, "spread": self._set_scale, "descend": self._descend}[self.phase](
-            totals
-        )
+        match self.phase:
+            case "count":
+                self._start(totals)
+            case "spread":
+                self._set_scale(totals)
+            case "descend":
+                self._descend(totals)
+            case "score":
+                self.test_signals = totals
+        self.phase = self._next_phase()
+
+    def _next_phase(self) -> str:
         if len(self.active) and self.steps < _MAX_STEPS:
-            self.phase = "spread" if needs_spread else "descend"
-        else:
-            self.phase = "score" if self.converged.any() and self.test_classes.any() else "done"
+            return "spread" if self.phase == "count" and self.spec["rescale"] else "descend"
+        to_test = self.phase != "score" and self.converged.any() and self.test_classes.any()
+        return "score" if to_test else "done"
 
     def _start(self, totals: np.ndarray) -> None:
         n_models = len(self.spec["margins"])
@@ -130,8 +165,10 @@ class Fit:
         self.active = np.flatnonzero(self.train_classes.all(axis=1))
         self.converged = np.zeros(n_models, dtype=bool)
 
-    def _set_scale(self, squares: np.ndarray) -> None:
-        deviation = np.sqrt(squares / self.train_classes[0].sum())
+    def _set_scale(self, totals: np.ndarray) -> None:
+        # Taking out the mean's own error keeps a constant feature constant over many rows.
+        error, square = totals / self.train_classes[0].sum()
+        self.mean, deviation = self.mean + error, np.sqrt(np.maximum(square - error**2, 0))
         self.scale = np.where(deviation <= CONSTANT_TOLERANCE * np.abs(self.mean), 1.0, deviation)
 
     def _descend(self, totals: np.ndarray) -> None:
@@ -168,6 +205,19 @@ class Fit:
         return np.ones_like(counts)
 
 
+def fit_locally(fits: list[Fit], shard: Shard) -> None:
+    """Finish fits whose rows all lie in one shard, each starting from a similar one's result."""
+    before = None
+    for fit in sorted(fits, key=lambda fit: (fit.spec["future_no"], fit.spec["train_places"])):
+        sample = Sample(shard, fit.spec)
+        fit.advance(fit.measure(sample))
+        if before and all(before.spec[key] == fit.spec[key] for key in ("margins", "balanced")):
+            fit.theta[before.converged] = before.theta[before.converged]
+        while not fit.done:
+            fit.advance(fit.measure(sample))
+        before = fit
+
+
 def _class_counts(labels: np.ndarray, chosen: np.ndarray | bool = True) -> np.ndarray:
     """Per margin, the chosen rows with label 0 and with label 1."""
     return np.column_stack([(~labels & chosen).sum(axis=1), (labels & chosen).sum(axis=1)])
@@ -175,11 +225,7 @@ def _class_counts(labels: np.ndarray, chosen: np.ndarray | bool = True) -> np.nd
 
 def _newton_step(theta: np.ndarray, derivatives: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each model's step on the penalised loss, and the decrease that it promises."""
-    size = theta.shape[1]
-    penalised = np.arange(size) < size - 1
-    gradient = derivatives[:, :size] + theta * penalised
-    upper = np.arange(size)[:, None] <= np.arange(size)
-    entry = upper.cumsum().reshape(size, size) + size - 1
-    hessian = derivatives[:, np.where(upper, entry, entry.T)] + np.diag(penalised + 1e-10)
+    gradient = derivatives[:, :_SIZE] + theta * _PENALISED
+    hessian = derivatives[:, _SIZE:].take(_PAIR_NO, axis=1) + _RIDGE
     step = -np.linalg.solve(hessian, gradient[:, :, None])[:, :, 0]
     return step, -np.einsum("ij,ij->i", gradient, step) / 2

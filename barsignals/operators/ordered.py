@@ -6,14 +6,14 @@ few rows tells every slice what came before it, and a window inside the slice do
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsignals.functions.sql import aggregate, struct, with_columns
-from barsignals.session import MAX_GROUP_ROWS, checkpoint, measured_checkpoint
+from barsignals.functions.sql import aggregate, with_columns
+from barsignals.session import MAX_GROUP_ROWS, MAX_SERIES_ROWS, checkpoint, measure
 
 EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -39,13 +39,17 @@ def row_number() -> Running:
     return Running(
         "count(*)",
         f"sum({{summary}}) OVER ({{slices}} {EARLIER})",
-        "coalesce({carry}, 0) + row_number() OVER ({rows})",
+        "coalesce({carry}, 0L) + row_number() OVER ({rows})",
     )
 
 
 def row_count() -> Running:
     """The number of rows in the whole key."""
-    return Running("count(*)", f"sum({{summary}}) OVER ({{slices}} {_ALL})", "{carry}")
+    return Running(
+        "count(*)",
+        f"sum({{summary}}) OVER ({{slices}} {_ALL})",
+        f"coalesce({{carry}}, count(*) OVER ({{rows}} {_ALL}))",
+    )
 
 
 def previous(column: str) -> Running:
@@ -89,9 +93,10 @@ def running_max(column: str, include_current: bool = True) -> Running:
 class Ordering:
     """Rows grouped by the non-null ``keys`` and sorted by the expressions in ``order``.
 
-    ``slice_by`` must never decrease along that order. If a burst crowds too many rows into one
-    slice, sampled ranges of the full sort key take the slices' place, which splits even rows
-    of the same instant. ``bounded`` skips that check, for slices that cannot be large.
+    The keys are counted first, and only if one is long are they cut by ``slice_by``, which must
+    never decrease along the order. If a burst crowds too many rows into one slice, sampled ranges
+    of the full sort key take the slices' place, which splits even rows of the same instant.
+    ``bounded`` says that no slice can be large, so that nothing needs counting.
     """
 
     keys: Sequence[str]
@@ -100,36 +105,45 @@ class Ordering:
     bounded: bool = False
 
     def scan(self, df: DataFrame, /, **columns: Running) -> DataFrame:
-        """Add a column for each running value."""
-        sliced = with_columns(df, _slice=self.slice_by)
-        summaries = self._summaries(sliced, columns)
-        if not self.bounded:
-            summaries, size = measured_checkpoint(
-                summaries, largest="max(_rows)", total="sum(_rows)"
-            )
-            limit = MAX_GROUP_ROWS.of(df.sparkSession)
-            if (size["largest"] or 0) > limit:
-                sliced = self._range_slices(df, math.ceil(2 * size["total"] / limit))
-                summaries = self._summaries(sliced, columns)
-
-        keys = ", ".join(self.keys)
+        """Add a column for each running value. ``df`` is read more than once."""
+        keys, order = ", ".join(self.keys), ", ".join(self.order)
+        sliced = self._sliced(df)
+        if sliced is None:
+            rows = f"PARTITION BY {keys} ORDER BY {order}"
+            values = {n: c.value.format(carry="NULL", rows=rows) for n, c in columns.items()}
+            return with_columns(df, **values)
+
         slices = f"PARTITION BY {keys} ORDER BY _slice"
-        rows = f"PARTITION BY {keys}, _slice ORDER BY {', '.join(self.order)}"
-        carries, values = [], {}
+        rows = f"PARTITION BY {keys}, _slice ORDER BY {order}"
+        summaries, carries, values = {}, {}, {}
         for name, running in columns.items():
-            carry = running.carry.format(summary=f"_summary_{name}", slices=slices)
-            carries.append(f"{carry} AS _carry_{name}")
-            values[name] = running.value.format(carry=f"_carry_{name}", rows=rows)
-        carried = summaries.selectExpr(*self.keys, "_slice", *carries)
-        joined = sliced.join(carried.hint("shuffle_hash"), [*self.keys, "_slice"], "left")
-        return with_columns(joined, **values).drop("_slice", *(f"_carry_{n}" for n in columns))
-
-    def _summaries(self, sliced: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
-        order = struct(self.order) if len(self.order) > 1 else self.order[0]
-        summaries = {f"_summary_{n}": c.summary.format(order=order) for n, c in columns.items()}
-        return aggregate(sliced, [*self.keys, "_slice"], _rows="count(*)", **summaries)
-
-    def _range_slices(self, df: DataFrame, count: int) -> DataFrame:
+            carry = f"_carry_{name}"
+            summaries[carry] = running.summary.format(order=f"({order})")
+            carries[carry] = running.carry.format(summary=carry, slices=slices)
+            values[name] = running.value.format(carry=carry, rows=rows)
+        slice_key = [*self.keys, "_slice"]
+        carried = with_columns(aggregate(sliced, slice_key, **summaries), **carries)
+        joined = sliced.join(carried.hint("shuffle_hash"), slice_key, "left")
+        return with_columns(joined, **values).drop("_slice", *carries)
+
+    def _sliced(self, df: DataFrame) -> DataFrame | None:
+        """The rows with their ``_slice``, or None if every key fits one task."""
+        sliced = with_columns(df, _slice=self.slice_by)
+        if self.bounded:
+            return sliced
+        longest, total = _group_sizes(df, self.keys)
+        if longest <= MAX_SERIES_ROWS.of(df.sparkSession):
+            return None
+        limit = MAX_GROUP_ROWS.of(df.sparkSession)
+        if longest <= limit or _group_sizes(sliced, [*self.keys, "_slice"])[0] <= limit:
+            return sliced
         # Range bounds are sampled, so they are fixed by a checkpoint before anything uses them.
-        ranged = df.repartitionByRange(count, *self.keys, *map(F.expr, self.order))
+        sort_key = map(F.expr, [*self.keys, *self.order])
+        ranged = df.repartitionByRange(math.ceil(2 * total / limit), *sort_key)
         return checkpoint(with_columns(ranged, _slice="spark_partition_id()"))
+
+
+def _group_sizes(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """The rows of the largest group, and of all groups."""
+    sizes = measure(aggregate(df, keys, n="count(*)"), largest="max(n)", total="sum(n)")
+    return sizes["largest"] or 0, sizes["total"] or 0

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from barsignals.functions.scoring import FEATURE_NAMES, z_scores
+from barsignals.functions.scoring import FEATURE_NAMES, FEATURE_VECTOR, z_scores
 from barsignals.functions.sql import aggregate, array, double, with_columns
 from barsignals.functions.times import WEEK, period_start, utc_date
 from barsignals.operators.bars import BAR_KEY
@@ -38,29 +38,36 @@ def scaler_by_feature(scaler: DataFrame) -> DataFrame:
     )
 
 
-def standardize(rows: DataFrame, scaler: DataFrame | None = None) -> DataFrame:
-    """Add the z-scores as the array ``z``, by default with the rows' own statistics."""
+def _with_scaler(rows: DataFrame, scaler: DataFrame | None) -> DataFrame:
     if scaler is None:
         rows = checkpoint(rows)
         scaler = fit_scaler(rows)
-    scaled = attach(rows, scaler.select("symbol", "mean", "scale"), ["symbol"])
-    return with_columns(scaled, z=array(z_scores())).drop("mean", "scale")
+    return attach(rows, scaler.select("symbol", "mean", "scale"), ["symbol"])
+
+
+def standardize(rows: DataFrame, scaler: DataFrame | None = None) -> DataFrame:
+    """Add the z-scores as the array ``z``, by default with the rows' own statistics."""
+    return with_columns(_with_scaler(rows, scaler), z=array(z_scores())).drop("mean", "scale")
+
+
+def _z_per_feature(rows: DataFrame, scaler: DataFrame | None = None) -> DataFrame:
+    """One row per row and feature, with the feature's place ``i`` from 0 and its ``z``."""
+    long = _with_scaler(rows, scaler).selectExpr("*", f"posexplode({FEATURE_VECTOR}) AS (i, z)")
+    return with_columns(long, z="(z - mean[i]) / scale[i]")
 
 
 def indicator_overlay(labelled: DataFrame) -> DataFrame:
     """Close, label and each feature's z-score over time, one row per bar and feature."""
-    long = standardize(labelled).selectExpr(*BAR_KEY, "close", "label", "posexplode(z) AS (i, z)")
+    long = _z_per_feature(labelled)
     return long.selectExpr(*BAR_KEY, f"{FEATURE_NAMES}[i] AS feature", "z", "close", "label")
 
 
 def feature_drift(features: DataFrame, scalers: DataFrame, outlier_z: float = 3.0) -> DataFrame:
     """Per symbol, week and feature, how far the z-scores under a stored scaler have moved."""
-    scaled = standardize(features, scalers).selectExpr(
-        "symbol", f"{utc_date(period_start('ts', WEEK))} AS week_start", "z"
-    )
+    dated = with_columns(features, week_start=utc_date(period_start("ts", WEEK)))
     weekly = aggregate(
-        scaled.selectExpr("symbol", "week_start", "posexplode(z) AS (feature, z)"),
-        ["symbol", "week_start", "feature"],
+        _z_per_feature(dated, scalers),
+        ["symbol", "week_start", "i AS feature"],
         n_rows="count(*)",
         mean_z="avg(z)",
         sd_z="stddev_pop(z)",

@@ -78,7 +78,7 @@ def _ema_decay(length: int) -> float:
 
 
 def _ema_terms(inputs: np.ndarray, input_no: np.ndarray, length: int) -> np.ndarray:
-    """The average starts as a plain mean: the first inputs have equal weight at input ``length``."""
+    """The average starts as a plain mean: at input ``length``, all so far weigh the same."""
     decay = _ema_decay(length)
     weights = np.where(input_no > length, 1 - decay, 0.0)
     seeding = (input_no >= 1) & (input_no <= length)

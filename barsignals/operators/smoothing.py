@@ -16,6 +16,7 @@ from barsignals.operators.bars import BAR_KEY
 from barsignals.operators.blocks import BLOCK_BARS, BLOCK_KEY, Blocks
 from barsignals.operators.joins import attach
 from barsignals.operators.smoothers import Series, Smoother
+from barsignals.session import spread
 
 INPUT_COLUMNS = [*BAR_KEY, "high", "low", "close", "volume"]
 
@@ -57,7 +58,8 @@ def add_smoothed(
         states = _block_states(blocks, kernel, states)
     if states is None:
         return grouped.applyInArrow(lambda rows: kernel.values(rows, None), kernel.schema)
-    return grouped.cogroup(states.toDF(*states.columns).groupBy(*BLOCK_KEY)).applyInArrow(
+    states = spread(states, BLOCK_KEY, blocks.useful_tasks).groupBy(*BLOCK_KEY)
+    return grouped.cogroup(states).applyInArrow(
         lambda rows, state: kernel.values(rows, next(iter(state.to_pylist()), None)), kernel.schema
     )
 

@@ -21,9 +21,14 @@ def fifth(count: str) -> str:
     return f"(({count} + 4) DIV 5)"
 
 
-def in_random_places(rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
-    """Places by a hash of seed, symbol and time, so row order and partitioning don't matter."""
-    drawn = with_columns(rows, _draw=f"xxhash64({seed}, symbol, ts)")
+def random_draw(seed: int = SPLIT_SEED, symbol: str = "symbol") -> str:
+    """A hash of seed, symbol and time, so row order and partitioning don't matter."""
+    return f"xxhash64({seed}, {symbol}, ts)"
+
+
+def in_random_places(rows: DataFrame, draw: str = random_draw()) -> DataFrame:
+    """Places in the order of a pseudo-random draw."""
+    drawn = with_columns(rows, _draw=draw)
     return _DRAW_ORDER.scan(drawn, place=row_number(), n_rows=row_count()).drop("_draw")
 
 
@@ -38,7 +43,7 @@ def holdout_split(rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
 
     Neighbouring bars share most of their future, so scores on this split are optimistic.
     """
-    placed = in_random_places(checkpoint(rows), seed)
+    placed = in_random_places(checkpoint(rows), random_draw(seed))
     return with_columns(placed, n_test=fifth("n_rows"), is_test=f"place <= {fifth('n_rows')}")
 
 

@@ -10,12 +10,12 @@ from barsignals.functions.times import DAY, period_no, period_start
 from barsignals.operators import labels
 from barsignals.operators.bars import BAR_KEY
 from barsignals.operators.features import IS_COMPLETE
-from barsignals.operators.fitting import fit_models, margin_list
+from barsignals.operators.fitting import Workload, fit_models, fit_one_group, margin_list
 from barsignals.operators.joins import attach
 from barsignals.operators.models import MODEL_COLUMNS, with_prediction
 from barsignals.operators.scaling import fit_scaler, standardize
 from barsignals.operators.splits import fifth, holdout_split
-from barsignals.session import checkpoint
+from barsignals.session import checkpoint, measured_checkpoint
 from barsignals.settings import HORIZON, MARGIN, SPAN_DAYS, SPLIT_SEED
 
 
@@ -31,7 +31,7 @@ def fit_per_symbol(bars: DataFrame, margin: float = MARGIN, horizon: int = HORIZ
         margins=margin_list(margin),
         balanced="explode(array(true, false))",
     )
-    fitted = fit_models(_fit_rows(rows, "bar_no"), sets, models_per_group=2)
+    fitted = fit_models(_fit_rows(rows, "bar_no"), sets, Workload(sets=2))
     return fitted.where("coef IS NOT NULL").selectExpr(
         "symbol",
         "balanced",
@@ -45,16 +45,15 @@ def fit_per_symbol(bars: DataFrame, margin: float = MARGIN, horizon: int = HORIZ
 def fit_pooled(bars: DataFrame, margin: float = MARGIN, horizon: int = HORIZON) -> DataFrame:
     """One balanced model on the rows of all symbols, each scaled by its symbol's statistics."""
     rows = checkpoint(labels.training_rows(bars, margin, horizon))
-    scaler = checkpoint(fit_scaler(rows))
-    pooled = with_columns(_fit_rows(standardize(rows, scaler), "bar_no", "z"), pool="0")
+    scaler, size = measured_checkpoint(fit_scaler(rows), rows="sum(n_rows)")
     sets = with_columns(
         aggregate(scaler, [], n_symbols="count(*)"),
-        pool="0",
         margins=margin_list(margin),
         balanced="true",
         rescale="false",
     )
-    fitted = fit_models(pooled, sets, ["pool"], max_task_rows=0)
+    pooled = _fit_rows(standardize(rows, scaler), "bar_no", "z")
+    fitted = fit_one_group(pooled, sets, size["rows"] or 0)
     return fitted.where("coef IS NOT NULL").selectExpr(
         "n_symbols",
         "n_train AS n_rows",
@@ -119,13 +118,15 @@ def walk_forward(
     sets = days.selectExpr(
         "symbol",
         "day",
+        "day AS set_no",
         f"{period} AS period",
         f"{margin_list(margin)} AS margins",
         f"array({span_start}, first_no - 1 - {horizon}) AS train_places",
     )
     features = every_bar.where(IS_COMPLETE)
     rows = with_columns(features, period=f"explode(array({period}, {period} + 1))")
-    models = fit_models(_fit_rows(rows, "bar_no"), sets, ["symbol", "period"]).selectExpr(
+    fitted = fit_models(_fit_rows(rows, "bar_no"), sets, Workload(span_days), ["symbol", "period"])
+    models = fitted.selectExpr(
         "symbol", "day", "n_train", "train_positives AS n_positive", *MODEL_COLUMNS
     )
     scored = with_prediction(attach(features, models, ["symbol", "day"]))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsignals.operators import bars, labels, log_format, models
 from barsignals.operators.features import feature_table
+from barsignals.session import on_all_cores
 from barsignals.sources.tables import read_table
 
 
@@ -28,4 +29,4 @@ def current_models(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decoded_log(spark: SparkSession, folder: str) -> DataFrame:
-    return log_format.decode(read_table(spark, folder, "decision_log"))
+    return log_format.decode(on_all_cores(read_table(spark, folder, "decision_log"), "row_id"))

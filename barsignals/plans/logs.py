@@ -86,6 +86,12 @@ def log_position_split(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def log_buy_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive's BUY points, to mark on each segment's price line."""
+    buys = log_reports.buy_actions(segments.with_segment(inputs.decoded_log(spark, folder)))
+    return buys.select("row_id", *BOT, "segment", "ts", "current_price", "buy_probability")
+
+
 def log_buy_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each logged BUY first reached its limit or its stop."""
     return log_reports.buy_outcomes(inputs.decoded_log(spark, folder))

@@ -55,15 +55,15 @@ def _decoded(lines: str) -> str:
             AS in_position,
         {number("buy_probability")} AS buy_probability
     FROM (SELECT *, {number(f"regexp_extract(parameters, '{pair}', 1)")} AS margin,
-              list_transform(
-                  regexp_extract_all(regexp_extract(model_weights, '^ *\[\[(.*)\]\] *$', 1), '[^ ]+'),
+              list_transform(regexp_extract_all(
+                  regexp_extract(model_weights, '^ *\[\[(.*)\]\] *$', 1), '[^ ]+'),
                   lambda w: {number("w")}) AS listed
           FROM {lines})"""
 
 
 def _segmented(log: str) -> str:
     return f"""
-    SELECT *, (sum(new_segment::INTEGER) OVER (PARTITION BY account_id, symbol ORDER BY seq))::BIGINT
+    SELECT *, count(*) FILTER (new_segment) OVER (PARTITION BY account_id, symbol ORDER BY seq)
         AS segment
     FROM (SELECT *, row_number() OVER w AS seq,
               date_diff('second', lag(ts) OVER w, ts) AS gap_seconds,
@@ -113,6 +113,11 @@ FROM (SELECT *, in_position <> lag(in_position) OVER (
       FROM ({_SEGMENTED}) WHERE in_position IS NOT NULL)
 """
 
+BUY_ACTIONS = f"""
+SELECT row_id, account_id, symbol, segment, ts, current_price, buy_probability
+FROM ({_SEGMENTED}) WHERE action = 'BUY'
+"""
+
 BUY_OUTCOMES = f"""
 WITH log AS ({_SEGMENTED}), buys AS (
     SELECT row_id, account_id, symbol, ts, seq, current_price AS price,

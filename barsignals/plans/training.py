@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsignals.functions.scoring import FEATURE_VECTOR
 from barsignals.jobs import training as jobs
-from barsignals.operators import labels, scaling, search, splits, training
+from barsignals.operators import labels, metrics, scaling, search, splits, training
 from barsignals.operators.bars import BAR_KEY
 from barsignals.plans import inputs
 from barsignals.session import new_work_folder
@@ -127,3 +127,15 @@ def research_search_job(spark: SparkSession, folder: str) -> DataFrame:
     """The offline study with all its reports; returns each symbol's winner."""
     records = read_table(spark, folder, "raw_bars")
     return jobs.research_job(records, new_work_folder(spark, "research"))
+
+
+def holdout_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The confusion counts, F1 and accuracy of each holdout model on its test fifth."""
+    predictions = training.train_holdout(inputs.recent_bars(spark, folder)).predictions
+    return metrics.confusion_scores(predictions.where("is_test"))
+
+
+def winner_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall and F1 per class of each research winner, on its test rows."""
+    winners = search.winners(_cells(spark, folder, search.RESEARCH))
+    return metrics.classification_report(winners.where("horizon IS NOT NULL"))

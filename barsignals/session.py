@@ -1,7 +1,9 @@
 """The Spark session, the shared work folder and the limits that keep tasks small."""
 
+import math
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,9 +24,13 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
+# An ordered series with more rows is cut into slices or blocks.
+MAX_SERIES_ROWS = Limit("spark.barsignals.maxSeriesRows", 20_000)
+# A slice or a join key with more rows is split further.
 MAX_GROUP_ROWS = Limit("spark.barsignals.maxGroupRows", 1_000_000)
+# A larger lookup table is shuffled instead of broadcast.
 MAX_BROADCAST_BYTES = Limit("spark.barsignals.maxBroadcastBytes", 32 << 20)
-MAX_SERIES_BARS = Limit("spark.barsignals.maxSeriesBars", 20_000)
+# Models on more rows are fitted across tasks.
 MAX_FIT_ROWS = Limit("spark.barsignals.maxFitRows", 100_000)
 
 
@@ -43,15 +49,17 @@ def build_session(
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach and that outlives any of them."""
+    """The folder that all executors can reach and that outlives any of them.
+
+    Only a local session that names none gets a temporary one.
+    """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
-    folder = tempfile.mkdtemp(prefix="barsignals-")
-    spark.conf.set(CHECKPOINT_SETTING, folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="barsignals-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_work_folder(spark: SparkSession, name: str) -> str:
@@ -71,3 +79,29 @@ def measured_checkpoint(df: DataFrame, **measures: str) -> tuple[DataFrame, dict
     """Checkpoint ``df`` and take aggregates of it in the same pass."""
     observation = Observation()
     return checkpoint(df.observe(observation, *named(measures))), observation.get
+
+
+def measure(df: DataFrame, **measures: str) -> dict:
+    """Take aggregates of ``df`` without keeping it."""
+    observation = Observation()
+    df.observe(observation, *named(measures)).write.format("noop").mode("append").save()
+    return observation.get
+
+
+def available_tasks(spark: SparkSession) -> int:
+    """Enough tasks for the session's data size, and for a few waves on its cores."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, 4 * spark.sparkContext.defaultParallelism)
+
+
+def spread(df: DataFrame, keys: Sequence[str], useful_tasks: float = math.inf) -> DataFrame:
+    """Partition for work that is heavy for its bytes, which adaptive execution would merge."""
+    tasks = max(int(min(useful_tasks, available_tasks(df.sparkSession))), 1)
+    # Fresh column identities let two frames of the same origin be cogrouped.
+    return df.toDF(*df.columns).repartition(tasks, *keys)
+
+
+def on_all_cores(df: DataFrame, key: str) -> DataFrame:
+    """Deal out an input of only a few splits before parsing it. A larger one stays as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if 2 * df.rdd.getNumPartitions() <= cores else df

@@ -8,8 +8,8 @@ from barsignals.operators.bars import TEXT_FIELDS
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # Spark hands over an object and a string that spells one as the same text. No valid field
-# holds a quote, so dropping escaped quotes leaves only real objects readable.
-_BODY = r"""regexp_replace(body, r'(\\\\)|\\"|\\u0022', "$1'")"""
+# holds a quote, so masking escaped quotes leaves only real objects readable.
+_BODY = r"""regexp_replace(body, r'(\\\\)|\\"|\\u0022', '$1?')"""
 
 # Spark ignores whatever follows the first JSON value. A marker after the body is reached only
 # if the body is exactly one well-formed array.

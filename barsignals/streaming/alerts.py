@@ -13,6 +13,7 @@ from barsignals.streaming.bars import TickStore
 from barsignals.streaming.job import StreamJob
 
 _ALERT_KEY = ["snapshot_id", "symbol"]
+_EARLIEST = ["-unix_micros(ts)", "~tick_id"]
 
 
 def holdings_and_trades(snapshots: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ class StopLossAlerts(StreamJob):
         raised = self.alerts.read(days).select(*_ALERT_KEY, "tick_id", "ts", "price")
         raised = checkpoint(watches.join(raised, _ALERT_KEY))
         candidates = found.unionByName(raised.where("until IS NULL OR ts < until"))
-        first = checkpoint(greatest_per_key(candidates, _ALERT_KEY, ["-unix_micros(ts)", "~tick_id"]))
+        first = checkpoint(greatest_per_key(candidates, _ALERT_KEY, _EARLIEST))
         self.alerts.write(first, batch, deleted=raised.join(first, _ALERT_KEY, "left_anti"))
 
 

@@ -29,6 +29,13 @@ def write_rows(rows: list[tuple], table: str, path: Path) -> None:
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
+def deliver(folder: Path, table: str, rows: list[tuple]) -> None:
+    """Add one more file to a table that grows."""
+    landing = folder / f"{table}.parquet"
+    landing.mkdir(parents=True, exist_ok=True)
+    write_rows(rows, table, landing / f"{len(list(landing.iterdir()))}.parquet")
+
+
 @cache
 def tables() -> dict[str, list[tuple]]:
     """The rows of every input table, shuffled."""

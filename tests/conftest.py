@@ -1,15 +1,31 @@
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
 from barsignals import session
-from tests import awkward
+from barsignals.sources.files import Folder
+from tests import awkward, crash
+
+_QUICK = {
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.wholeStage": "false",
+}
+_CRAMPED = {
+    "spark.sql.session.timeZone": "America/St_Johns",
+    session.MAX_SERIES_ROWS.setting: "60",
+    session.MAX_GROUP_ROWS.setting: "100",
+    session.MAX_BROADCAST_BYTES.setting: "0",
+    session.MAX_FIT_ROWS.setting: "150",
+}
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def standard() -> SparkSession:
+    """A session that plans and runs queries as a job's session would."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "2",
@@ -17,6 +33,8 @@ def spark() -> SparkSession:
         "spark.log.level": "FATAL",
         # The tests are thousands of tiny jobs, so start-up time counts for more than peak speed.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.maxPlanStringLength": "100",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -25,16 +43,23 @@ def spark() -> SparkSession:
     spark.stop()
 
 
+def _with_settings(base: SparkSession, settings: dict[str, str]) -> SparkSession:
+    other = base.newSession()
+    for name, value in settings.items():
+        other.conf.set(name, value)
+    return other
+
+
+@pytest.fixture(scope="session")
+def spark(standard) -> SparkSession:
+    """A session that spends little time on planning, for long chains of jobs on a few rows."""
+    return _with_settings(standard, _QUICK)
+
+
 @pytest.fixture(scope="session")
-def cramped(spark) -> SparkSession:
+def cramped(standard) -> SparkSession:
     """A session in which even test data counts as large, and whose clock is not on UTC."""
-    other = spark.newSession()
-    other.conf.set("spark.sql.session.timeZone", "America/St_Johns")
-    other.conf.set(session.MAX_GROUP_ROWS.setting, "100")
-    other.conf.set(session.MAX_BROADCAST_BYTES.setting, "0")
-    other.conf.set(session.MAX_SERIES_BARS.setting, "150")
-    other.conf.set(session.MAX_FIT_ROWS.setting, "150")
-    return other
+    return _with_settings(standard, _QUICK | _CRAMPED)
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +86,9 @@ def empty_tables(spark, tmp_path_factory) -> str:
     for name in awkward.tables():
         awkward.write_rows([], name, folder / f"{name}.parquet")
     return str(folder)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def failing_commits():
+    with patch.object(Folder, "publish", crash.publish_unless_doomed):
+        yield

@@ -1,24 +1,31 @@
 """Stopping a job at the worst moment: its data is written, but not yet committed."""
 
 from contextlib import contextmanager
-from unittest.mock import patch
+from pathlib import Path
 
-from barsignals.sources.files import Folder
+import pytest
 
+from barsignals.sources.files import Folder
 
-class Crash(Exception):
-    pass
+_MESSAGE = "stopped before the commit"
+_publish = Folder.publish
+_doomed = set()
 
 
-@contextmanager
-def crash_at_commit(table: str):
-    """Make commits to the stored table of this name fail."""
-    publish = Folder.publish
+def publish_unless_doomed(folder: Folder, name: str, content: str) -> None:
+    """Stands in for ``Folder.publish`` in all tests."""
+    if folder.uri in _doomed:
+        raise OSError(_MESSAGE)
+    _publish(folder, name, content)
 
-    def failing(folder: Folder, name: str, content: str) -> None:
-        if folder.uri.endswith(f"/{table}/_manifests"):
-            raise Crash("stopped before the commit")
-        publish(folder, name, content)
 
-    with patch.object(Folder, "publish", failing):
-        yield
+@contextmanager
+def crash_at_commit(table: Path):
+    """Make commits to this stored table fail, and expect the block to stop there."""
+    manifests = f"file:{table}/_manifests"
+    _doomed.add(manifests)
+    try:
+        with pytest.raises(Exception, match=_MESSAGE):
+            yield
+    finally:
+        _doomed.remove(manifests)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 def bars_of(
     spark: SparkSession, closes: Sequence[float], volume: float | Sequence[float] = 1.0
 ) -> DataFrame:
-    """Hourly bars of the symbol ``A`` from 2024-01-01, each reaching 1 above and below its close."""
+    """Hourly bars of ``A`` from 2024-01-01, each reaching 1 above and below its close."""
     close = np.array(closes, dtype=float)
     ts = pd.date_range("2024-01-01", periods=len(close), freq="h", tz="UTC")
     numbers = {"open": close, "high": close + 1, "low": close - 1, "close": close}

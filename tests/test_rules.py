@@ -74,7 +74,7 @@ def test_ties_go_to_the_smallest_margin_then_horizon(spark):
     cells = values(spark, "symbol, margin_milli, horizon, f1", *rows, "'B', 20, 3, 0D")
     unused = dict.fromkeys([*search.SCORE[:-1], *models.MODEL_COLUMNS], "0")
     best = search.winners(with_columns(cells, eligible="true", **unused))
-    assert tuples(best, "symbol", "n_cells", *search.CELL) == [(4, "A", 20, 8), (1, "B", None, None)]
+    assert tuples(best, "symbol", *search.CELL[1:], "n_cells") == [(20, 8, 4), (None, None, 1)]
 
 
 def test_a_fifth_is_rounded_up(spark):

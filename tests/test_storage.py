@@ -1,8 +1,9 @@
-"""Stored tables and files: reruns, stops halfway, and exact round trips."""
+"""Stored tables and files: reruns, stops halfway, and reading back what was written."""
 
 import csv
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pandas as pd
 import pytest
@@ -21,7 +22,7 @@ from barsignals.sources.stored_table import Days, StoredTable
 from barsignals.sources.tables import read_files, read_table
 from tests import awkward
 from tests.compare import assert_same_table, run_sql
-from tests.crash import Crash, crash_at_commit
+from tests.crash import crash_at_commit
 from tests.rows import tuples, values
 
 
@@ -30,7 +31,8 @@ def test_upserts_and_deletes_survive_the_merging_of_folders(spark, tmp_path):
     for batch in range(18):
         before = dict(expected)
         written, deleted = batch % 5, (batch + 1 + batch % 3) % 5
-        table.write(values(spark, "k, v", f"{written}, {batch}"), batch, values(spark, "k", f"{deleted}"))
+        rows = values(spark, "k, v", f"{written}, {batch}")
+        table.write(rows, batch, values(spark, "k", f"{deleted}"))
         expected[written] = batch
         expected.pop(deleted, None)
         if batch in (6, 7, 15, 17):
@@ -45,12 +47,13 @@ def test_a_repeated_or_stopped_write_leaves_no_trace(spark, tmp_path):
     assert table.read(like=first).count() == 0
     table.write(first, 0)
     table.write(first, 0)
-    with crash_at_commit("t"), pytest.raises(Crash):
+    with crash_at_commit(tmp_path / "t"):
         table.write(second, 1)
     assert tuples(table.read(), "n", "n") == [(1,)]
     table.write(second, 1)
     assert tuples(table.read(), "n", "n") == [(1,), (2,)]
-    assert tuples(table.read(Days(2, 9)), "n", "n") == tuples(table.read_recent(0), "n", "n") == [(2,)]
+    assert tuples(table.read(Days(2, 9)), "n", "n") == [(2,)]
+    assert tuples(table.read_recent(0), "n", "n") == [(2,)]
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
@@ -60,10 +63,18 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert Folder(spark, str(tmp_path)).read("0.json") == "first"
 
 
-def test_work_folders_lie_in_the_configured_folder(spark, tmp_path):
-    other = spark.newSession()
-    configured = other.conf.get(session.CHECKPOINT_SETTING, None) or session.shared_folder(other)
-    assert session.new_work_folder(other, "x").startswith(f"{configured}/x-")
+def test_only_a_local_session_may_leave_the_shared_folder_unset():
+    def session_on(master: str, settings: dict) -> Mock:
+        context = Mock(master=master, **{"getCheckpointDir.return_value": None})
+        return Mock(conf=settings, sparkContext=context)
+
+    configured = session_on("yarn", {session.CHECKPOINT_SETTING: "hdfs:///work/"})
+    assert session.new_work_folder(configured, "x").startswith("hdfs:///work/x-")
+    with pytest.raises(ValueError, match=session.CHECKPOINT_SETTING):
+        session.shared_folder(session_on("yarn", {}))
+    local = session_on("local[2]", {})
+    session.shared_folder(local)
+    local.sparkContext.setCheckpointDir.assert_called_once()
 
 
 @pytest.mark.parametrize("file_format", ["json", "csv", "orc"])
@@ -104,7 +115,7 @@ def test_merging_in_any_order_or_twice_leaves_the_same_bars(spark, awkward_table
     responses = read_table(spark, awkward_tables, "fetch_responses")
     ingest.merge_responses(store, responses.where("response_id != 1"), output)
     ingest.merge_records(store, read_table(spark, awkward_tables, "raw_bars"), output)
-    with crash_at_commit("bars"), pytest.raises(Crash):
+    with crash_at_commit(tmp_path / "bars"):
         ingest.merge_responses(store, responses, output)
     ingest.merge_responses(store, responses, output)
     again = ingest.merge_responses(store, responses, output)
@@ -180,9 +191,9 @@ def test_written_logs_read_back_as_the_decisions(spark, awkward_tables, tmp_path
     shared = ["account_id", "symbol", "timestamp(ts) AS ts", "action", "horizon", "current_price"]
     read_back = log_format.decode(read_log_folder(spark, str(tmp_path)))
     assert_same_table(
-        read_back.selectExpr(*shared, "margin", "weights AS coef", "buy_probability AS probability"),
+        read_back.selectExpr(*shared, "margin", "weights AS coef", "buy_probability"),
         decided.join(models.select("model_id", "coef"), "model_id", "left").selectExpr(
-            *shared, "margin_milli / 1000 AS margin", "coef", "probability"
+            *shared, "margin_milli / 1000 AS margin", "coef", "probability AS buy_probability"
         ),
     )
 
@@ -202,7 +213,7 @@ def test_a_large_file_in_a_plain_folder_is_read_in_splits(spark, tmp_path):
 def test_no_log_file_is_archived_twice(spark, awkward_tables, tmp_path):
     archived, files = (read_table(spark, awkward_tables, n) for n in ("decision_log", "log_files"))
     log_jobs.archive_logs(archived, files.where("file_id < 15"), str(tmp_path))
-    with crash_at_commit("archive"), pytest.raises(Crash):
+    with crash_at_commit(tmp_path / "archive"):
         log_jobs.archive_logs(archived, files, str(tmp_path))
     for _ in range(2):
         archive = log_jobs.archive_logs(archived, files, str(tmp_path))

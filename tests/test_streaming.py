@@ -1,82 +1,76 @@
-"""Each stream job, fed in several batches with a crash on the way, ends where the batch job does."""
+"""Each stream job, fed in batches with a crash on the way, ends where the batch job does."""
 
 from collections.abc import Callable
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from barsignals.operators import search
 from barsignals.operators.bars import recent_bars
 from barsignals.plans import bars_sql, indicators_sql, inputs, logs_sql, trading_sql
 from barsignals.settings import Grid
 from barsignals.sources.tables import read_table, stream_table
+from barsignals.streaming import watermarked
 from barsignals.streaming.alerts import StopLossAlerts, holdings_and_trades
 from barsignals.streaming.bars import BarsFromResponses, BarsFromTicks, Features, Retraining
-from barsignals.streaming.job import StreamJob
 from barsignals.streaming.logs import DecisionLog, LogSessions
 from tests import awkward
+from tests.awkward import deliver
 from tests.compare import assert_same_table, run_sql
 from tests.crash import crash_at_commit
+from tests.rows import tuples
+from tests.side_by_side import side_by_side
 
 
-def deliver(folder: Path, table: str, rows: list[tuple]) -> None:
-    landing = folder / f"{table}.parquet"
-    landing.mkdir(parents=True, exist_ok=True)
-    awkward.write_rows(rows, table, landing / f"{len(list(landing.iterdir()))}.parquet")
+def decision_log(spark, output: str) -> DecisionLog:
+    folder = Path(output).parent
+    static = inputs.clean_bars(spark, str(folder)), inputs.current_models(spark, str(folder))
+    return DecisionLog(output, *static, read_table(spark, str(folder), "position_snapshots"))
 
 
-@pytest.fixture
-def follows_sql(spark, tmp_path):
-    """Deliver the shuffled tables in thirds, each to a newly started job, and check each state."""
-
-    def check(new_job: Callable[[str], StreamJob], tables: list[str], crash_in: str, sql: str):
-        def catch_up():
-            streams = [stream_table(spark, str(tmp_path), table) for table in tables]
-            stream = holdings_and_trades(*streams) if len(streams) > 1 else streams[0]
-            return new_job(str(tmp_path / "out")).catch_up(stream)
-
-        for part in range(3):
-            for table in tables:
-                deliver(tmp_path, table, awkward.tables()[table][part::3])
-            if part == 1:
-                with crash_at_commit(crash_in), pytest.raises(StreamingQueryException, match="Crash"):
-                    catch_up()
-            assert_same_table(catch_up(), run_sql(sql, tmp_path))
-
-    return check
-
+# A job, the tables that it streams, the stored table whose commit fails once, and its result.
+SCENARIOS = [
+    (StopLossAlerts, ["position_snapshots", "price_ticks"], "alerts", trading_sql.STOP_LOSS_ALERTS),
+    (decision_log, ["bot_polls"], "log", trading_sql.DECISIONS_BY_RUN),
+    (Features, ["raw_bars"], "features", indicators_sql.FEATURE_TABLE),
+    (BarsFromTicks, ["price_ticks"], "bars", bars_sql.HOURLY_BARS),
+    (BarsFromResponses, ["fetch_responses"], "bars", bars_sql.NEWEST_RESPONSE_BARS),
+    (LogSessions, ["decision_log"], "sessions", logs_sql.SESSIONS),
+]
 
-def test_bars_from_ticks(spark, follows_sql):
-    follows_sql(lambda out: BarsFromTicks(spark, out), ["price_ticks"], "bars", bars_sql.HOURLY_BARS)
 
+def follow(spark, folder: Path, new_job: Callable, streamed: list[str], crash_in: str, sql: str):
+    """Deliver the shuffled tables in thirds, each to a newly started job, and check each state."""
 
-def test_bars_from_responses(spark, follows_sql):
-    sql = bars_sql.NEWEST_RESPONSE_BARS
-    follows_sql(lambda out: BarsFromResponses(spark, out), ["fetch_responses"], "bars", sql)
-
+    def catch_up():
+        streams = [stream_table(spark, str(folder), table) for table in streamed]
+        stream = holdings_and_trades(*streams) if len(streams) > 1 else streams[0]
+        return new_job(spark, str(folder / "out")).catch_up(stream)
 
-def test_features(spark, follows_sql):
-    sql = indicators_sql.FEATURE_TABLE
-    follows_sql(lambda out: Features(spark, out), ["raw_bars"], "features", sql)
+    for table in awkward.tables().keys() - streamed:
+        deliver(folder, table, awkward.tables()[table])
+    for part in range(3):
+        for table in streamed:
+            deliver(folder, table, awkward.tables()[table][part::3])
+        if part == 1:
+            with crash_at_commit(folder / "out" / crash_in):
+                catch_up()
+        assert_same_table(catch_up(), run_sql(sql, folder))
 
 
-def test_stop_loss_alerts(spark, follows_sql):
-    tables, sql = ["position_snapshots", "price_ticks"], trading_sql.STOP_LOSS_ALERTS
-    follows_sql(lambda out: StopLossAlerts(spark, out), tables, "alerts", sql)
+@pytest.fixture(scope="module")
+def followed(request, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("streams")
 
+    def run(scenario):
+        follow(spark, root / scenario[0].__name__, *scenario)
 
-def test_log_sessions(spark, follows_sql):
-    follows_sql(lambda out: LogSessions(spark, out), ["decision_log"], "sessions", logs_sql.SESSIONS)
+    yield from side_by_side(request, "scenario", run)
 
 
-def test_decision_log(spark, follows_sql, tmp_path):
-    for table in ("raw_bars", "stored_models", "position_snapshots", "account_snapshots"):
-        deliver(tmp_path, table, awkward.tables()[table])
-    folder = str(tmp_path)
-    static = inputs.clean_bars(spark, folder), inputs.current_models(spark, folder)
-    snapshots, sql = read_table(spark, folder, "position_snapshots"), trading_sql.DECISIONS_BY_RUN
-    follows_sql(lambda out: DecisionLog(out, *static, snapshots), ["bot_polls"], "log", sql)
+@pytest.mark.parametrize("scenario", SCENARIOS, ids=lambda scenario: scenario[0].__name__)
+def test_stream_matches_sql_after_every_batch(followed, scenario):
+    followed(scenario)
 
 
 def test_late_rows_move_and_withdraw_an_alert(spark, tmp_path):
@@ -106,7 +100,7 @@ def test_retraining_follows_the_span_of_changed_symbols(spark, awkward_tables, t
     job.catch_up(stream_table(spark, str(tmp_path), "raw_bars"))
 
     deliver(tmp_path, "raw_bars", late + rows[:200])
-    with crash_at_commit("models"), pytest.raises(StreamingQueryException, match="Crash"):
+    with crash_at_commit(tmp_path / "out/models"):
         job.catch_up(stream_table(spark, str(tmp_path), "raw_bars"))
     deliver(tmp_path, "raw_bars", rows)
     models = job.catch_up(stream_table(spark, str(tmp_path), "raw_bars"))
@@ -116,3 +110,18 @@ def test_retraining_follows_the_span_of_changed_symbols(spark, awkward_tables, t
     bars = recent_bars(read_table(spark, awkward_tables, "raw_bars"), days=6)
     expected = search.GridSearch.of_bars(bars, search.LIVE, grid).refit_best()
     assert_same_table(models, expected.drop("current_price"))
+
+
+def test_closed_bars_wait_for_late_trades_and_come_once(spark, tmp_path):
+    def closed_after(*ticks: tuple[int, float, float]) -> list[tuple]:
+        start, hour = awkward.START, awkward.HOUR
+        rows = [(n, "A", start + hours * hour, price, 1.0, start) for n, hours, price in ticks]
+        deliver(tmp_path, "price_ticks", rows)
+        bars = watermarked.closed_bars(stream_table(spark, str(tmp_path), "price_ticks"), "2 hours")
+        stored = watermarked.append_backlog(bars, str(tmp_path / "out"))
+        return tuples(stored, "ts", "hour(ts)", "open", "high", "low", "close", "n_ticks")
+
+    assert closed_after((1, 0.5, 10.0), (2, 0.75, 12.0), (3, 2.25, 20.0)) == []
+    first = [(0, 11, 12, 10, 12, 3)]
+    assert closed_after((1, 0.5, 10.0), (4, 0.3, 11.0), (5, 3.5, 30.0)) == first
+    assert closed_after((6, 0.9, 99.0), (7, 5.5, 1.0)) == [*first, (2, 20, 20, 20, 20, 1)]

@@ -32,7 +32,8 @@ def month(spark, awkward_tables):
 
 
 def assert_same_model(row, model: brute_force.Model) -> None:
-    np.testing.assert_allclose([*row.coef, row.intercept], [*model.coef, model.intercept], atol=1e-5)
+    np.testing.assert_allclose(row.coef, model.coef, atol=1e-5)
+    np.testing.assert_allclose(row.intercept, model.intercept, atol=1e-5)
     if "mean" in row:
         np.testing.assert_allclose([row.mean, row.scale], [model.mean, model.scale], 1e-9, 1e-9)
 
@@ -131,7 +132,7 @@ def test_research_keeps_the_tested_model_and_writes_reports(spark, awkward_table
         assert len(own["indicator_overlay"]) == 16 * n_rows
 
 
-def test_score_matrix_lays_out_the_full_research_grid(spark, small_tables):
+def test_matrix_and_report_follow_the_full_research_grid(spark, small_tables):
     cells = training.grid_search_research(spark, small_tables).toPandas()
     matrix = training.score_matrix(spark, small_tables).toPandas()
     assert set(cells.groupby("symbol").size()) == {740}
@@ -141,11 +142,18 @@ def test_score_matrix_lays_out_the_full_research_grid(spark, small_tables):
     np.testing.assert_array_equal(matrix.pop("n_eligible"), cells.groupby(keys).eligible.sum())
     np.testing.assert_array_equal(matrix, cells.pivot(index=keys, columns="horizon", values="f1"))
 
+    report = training.winner_report(spark, small_tables).where("line = 'accuracy'").toPandas()
+    ranked = cells[cells.f1 > 0].sort_values(["f1", *keys, "horizon"], ascending=[0, 1, 1, 1])
+    best = ranked.groupby("symbol").first()
+    assert dict(zip(report.symbol, report.f1)) == dict((best.tp + best.tn) / best.n_test)
+
 
 def test_holdout_scales_before_it_splits(spark, awkward_tables, month, tmp_path):
     records = read_table(spark, awkward_tables, "raw_bars")
     predictions = jobs.holdout_job(records, str(tmp_path)).toArrow().to_pandas()
     scores = pd.read_parquet(tmp_path / "test_scores").set_index("symbol")
+    stored_scores = spark.read.parquet(str(tmp_path / "test_scores"))
+    assert_same_table(training.holdout_scores(spark, awkward_tables), stored_scores)
     assert set(pd.read_parquet(tmp_path / "models").symbol) == set(scores.index)
     assert pd.read_parquet(tmp_path / "label_distribution").n_rows.sum() == len(predictions)
     for symbol, bars in month.items():
