@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
 
     output = options(output={"required": True, "help": "folder for the results"})
     data = options(data={"required": True, "help": "folder of the input tables"})
+    symbols = options(symbols={"nargs": "+", "help": "work on these symbols only"})
     span = options(span_days=setting(SPAN_DAYS, "days of bars to train on"))
     gap = options(gap_seconds=setting(SEGMENT_GAP_SECONDS, "longest pause within a segment"))
     label = options(
@@ -78,11 +79,11 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", "run a ready-made query and store its result", data)
     query.add_argument("name", choices=catalog.queries(), metavar="NAME")
-    command("ingest", "load raw records into a bar table", data)
-    command("holdout", "train and test one label definition", data, label, span)
-    research = command("research", "search all label definitions, with reports", data, grid, span)
+    command("ingest", "load raw records into a bar table", data, symbols)
+    command("holdout", "train and test one label definition", data, symbols, label, span)
+    research = command("research", "search all label definitions", data, symbols, grid, span)
     research.add_argument("--time-ordered", action="store_true", help="test on later data only")
-    trade = command("trade", "one pass of the trader over all bots", data, rules, grid, span)
+    trade = command("trade", "one pass of the trader", data, symbols, rules, grid, span)
     trade.add_argument("--pass-no", type=int, required=True, help="higher for each new pass")
     analyse = command("logs", "build the segmented timeline of a log folder", gap)
     analyse.add_argument("log_folder")
@@ -98,7 +99,12 @@ def _settings[T](kind: type[T], args: argparse.Namespace) -> T:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.command == "logs":
         return logs.analyse_logs(spark, args.log_folder, args.output, args.gap_seconds)
-    table, output = partial(read_table, spark, args.data), args.output
+    output, symbols = args.output, getattr(args, "symbols", None)
+
+    def table(name: str) -> DataFrame:
+        rows = read_table(spark, args.data, name)
+        return rows.where(rows.symbol.isin(symbols)) if symbols and name == "raw_bars" else rows
+
     match args.command:
         case "query":
             result = catalog.queries()[args.name](spark, args.data)

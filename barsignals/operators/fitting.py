@@ -67,6 +67,10 @@ class Workload:
     margins: int = 1
     futures: int = 1
 
+    @property
+    def models(self) -> int:
+        return self.sets * self.margins
+
 
 def margin_list(*margins: float) -> str:
     return array(map(double, margins))
@@ -100,8 +104,8 @@ def fit_models(
         aggregate(rows, keys, _rows="count(*)"), total="sum(_rows)", largest="max(_rows)"
     )
     total, largest = size["total"] or 0, size["largest"] or 0
-    limit, n_models = MAX_FIT_ROWS.of(rows.sparkSession), workload.sets * workload.margins
-    part_rows = max(_MAX_WORK // n_models, 1)
+    limit = MAX_FIT_ROWS.of(rows.sparkSession)
+    part_rows = max(_MAX_WORK // workload.models, 1)
     light = min(limit, part_rows)
     heavy = with_columns(counts.where(f"_rows > {light}"), _group=f"to_json({struct(keys)})")
 
@@ -113,11 +117,13 @@ def fit_models(
     rows, sets = sized(rows), sized(_with_defaults(sets))
     small, large = f"_rows <= {limit}", f"_rows > {limit}"
     parts = f"least(_rows DIV {part_rows} + 1, {workload.sets})"
-    dealt = [
+    fitted = _fit_in_tasks(
         with_columns(rows.where(small), _part=f"explode(sequence(0L, {parts} - 1))"),
         with_columns(sets.where(small), _part=f"pmod(set_no, {parts})"),
-    ]
-    fitted = _fit_in_tasks(*dealt, [*keys, "_part"], workload, total * n_models / _MIN_WORK)
+        [*keys, "_part"],
+        workload,
+        useful_tasks=total * workload.models / _MIN_WORK,
+    )
     if largest > limit:
         sharded = _fit_across_tasks(rows.where(large), sets.where(large), workload, total)
         fitted = fitted.unionByName(sharded, allowMissingColumns=True)
@@ -194,7 +200,8 @@ def _packed_shards(rows: DataFrame, workload: Workload, n_rows: int) -> DataFram
 
     size = min(_SHARD_ROWS, MAX_FIT_ROWS.of(rows.sparkSession))
     dealt = with_columns(rows, _shard=f"pmod(xxhash64(place, close), ceil(_rows / {size}))")
-    grouped = spread(dealt, _SHARD_KEY, n_rows / size / 4).groupBy(*_SHARD_KEY)
+    useful_tasks = min(2 * n_rows / size, n_rows * workload.models / _MIN_WORK)
+    grouped = spread(dealt, _SHARD_KEY, useful_tasks).groupBy(*_SHARD_KEY)
     return checkpoint(grouped.applyInArrow(pack, "_group STRING, _shard BIGINT, shard BINARY"))
 
 

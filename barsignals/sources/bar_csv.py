@@ -1,4 +1,4 @@
-"""The bar history as headed CSV files, one folder per symbol."""
+"""The bar history as headed CSV files in ``<folder>/bars_csv/symbol=<symbol>``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,12 +9,14 @@ _OPTIONS = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX", "ti
 _SCHEMA = ", ".join(["ts TIMESTAMP", *(f"{name} DOUBLE" for name in OHLCV), "symbol STRING"])
 
 
-def write_bars_csv(bars: DataFrame, path: str) -> None:
+def write_bars_csv(bars: DataFrame, folder: str) -> None:
     """Replace the export. A long series is cut into files of consecutive bars."""
     ranged = checkpoint(bars.select(*BAR_KEY, *OHLCV)).repartitionByRange(*BAR_KEY)
     writer = ranged.sortWithinPartitions(*BAR_KEY).write.partitionBy("symbol").mode("overwrite")
-    writer.options(partitionOverwriteMode="static", **_OPTIONS).csv(path)
+    writer.options(partitionOverwriteMode="static", **_OPTIONS).csv(f"{folder}/bars_csv")
 
 
-def read_bars_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_SCHEMA).options(**_OPTIONS).csv(path).select(*BAR_KEY, *OHLCV)
+def read_bars_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported bars, with exactly the values that were written."""
+    reader = spark.read.schema(_SCHEMA).options(**_OPTIONS)
+    return reader.csv(f"{folder}/bars_csv").select(*BAR_KEY, *OHLCV)

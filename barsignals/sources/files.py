@@ -55,7 +55,8 @@ def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ())
     """Write each file's ``text`` pieces, sorted by ``order``, to its ``path`` within ``folder``.
 
     Spark's writers choose their own file names, so the executors stream these files out through
-    Arrow. A file is moved into place when complete, which makes a retried task harmless.
+    Arrow. A file has one writer, which never holds more than a batch of it. It is moved into
+    place when complete, which makes a retried task harmless.
     """
     target = Folder(pieces.sparkSession, folder)
     target.create()

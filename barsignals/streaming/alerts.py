@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsignals.functions.sql import aggregate, greatest_per_key
+from barsignals.functions.sql import aggregate, greatest_per_key, with_columns
 from barsignals.operators import holdings
 from barsignals.operators.joins import attach
 from barsignals.session import checkpoint
@@ -13,6 +13,7 @@ from barsignals.streaming.bars import TickStore
 from barsignals.streaming.job import StreamJob
 
 _ALERT_KEY = ["snapshot_id", "symbol"]
+_NO_EXPIRY = ["timestamp(NULL) AS until", "timestamp(NULL) AS first_until"]
 _EARLIEST = ["-unix_micros(ts)", "~tick_id"]
 
 
@@ -35,38 +36,49 @@ class StopLossAlerts(StreamJob):
         super().__init__(spark, output)
         self.rules = rules
         self.ticks = TickStore(spark, f"{output}/ticks")
-        self.snapshots = StoredTable(spark, f"{output}/snapshots", ["snapshot_id"], time="ts")
         self.alerts = StoredTable(spark, f"{output}/alerts", _ALERT_KEY, time="since")
+        # A replaced snapshot is filed under its first expiry, which can only move earlier. A batch
+        # thus skips all snapshots that had expired before its own earliest row.
+        self.newest = StoredTable(spark, f"{output}/newest_snapshots", ["account_id"])
+        self.replaced = StoredTable(
+            spark, f"{output}/replaced_snapshots", ["snapshot_id"], time="first_until"
+        )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         if self.alerts.batch >= batch:
             return
+        rows, days = checkpoint_with_days(rows, "coalesce(snapshot.ts, tick.ts)")
         listed = holdings.with_holdings(rows.select("snapshot.*"))
-        arrived, days = checkpoint_with_days(listed.select(*holdings.SNAPSHOT_KEY, "holdings"))
+        arrived, snapshot_days = checkpoint_with_days(
+            listed.selectExpr(*holdings.SNAPSHOT_KEY, "holdings", *_NO_EXPIRY)
+        )
+        stored = self.newest.read(before=batch, like=arrived).unionByName(
+            self.replaced.read(days.onwards(), before=batch, like=arrived)
+        )
         new_ticks, retimed = concurrently(
             self.spark,
             lambda: self.ticks.add(rows.select("tick.*"), batch),
-            lambda: self._store_snapshots(arrived, batch),
+            lambda: self._store_snapshots(arrived, stored, batch),
         )
         watches, ticks = holdings.stop_watches(retimed), new_ticks
         if self.alerts.batch >= 0:
-            others = self.snapshots.read().join(retimed, "snapshot_id", "left_anti")
-            watches = watches.unionByName(_traded_during(holdings.stop_watches(others), new_ticks))
-            ticks = ticks.unionByName(self.ticks.read(days.onwards(), before=batch))
+            others = holdings.stop_watches(stored.join(retimed, "snapshot_id", "left_anti"))
+            watches = watches.unionByName(_traded_during(others, new_ticks))
+            ticks = ticks.unionByName(self.ticks.read(snapshot_days.onwards(), before=batch))
         self._update_alerts(watches, ticks, batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("since", "until")
 
-    def _store_snapshots(self, arrived: DataFrame, batch: int) -> DataFrame:
+    def _store_snapshots(self, arrived: DataFrame, stored: DataFrame, batch: int) -> DataFrame:
         """Store and return the new snapshots and those whose expiry they may move."""
-        stored = self.snapshots.read(before=batch, like=arrived.selectExpr("*", "ts AS until"))
         bounds = aggregate(arrived, ["account_id"], earliest="min(ts)")
-        nearby = attach(stored, bounds, ["account_id"], row_bytes=32).where(
-            "until IS NULL OR until >= earliest"
-        )
-        retimed = checkpoint(holdings.with_expiry(arrived.union(nearby.select(arrived.columns))))
-        self.snapshots.write(retimed, batch)
+        same_account = attach(stored, bounds, ["account_id"], row_bytes=32)
+        affected = same_account.where("until IS NULL OR until >= earliest").drop("earliest")
+        expiring = holdings.with_expiry(arrived.unionByName(affected))
+        retimed = checkpoint(with_columns(expiring, first_until="coalesce(first_until, until)"))
+        self.newest.write(retimed.where("until IS NULL"), batch)
+        self.replaced.write(retimed.where("until IS NOT NULL"), batch)
         return retimed
 
     def _update_alerts(self, watches: DataFrame, ticks: DataFrame, batch: int) -> None:

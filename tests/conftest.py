@@ -16,6 +16,7 @@ _QUICK = {
 }
 _CRAMPED = {
     "spark.sql.session.timeZone": "America/St_Johns",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     session.MAX_SERIES_ROWS.setting: "60",
     session.MAX_GROUP_ROWS.setting: "100",
     session.MAX_BROADCAST_BYTES.setting: "0",

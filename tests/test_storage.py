@@ -157,8 +157,9 @@ def test_a_csv_export_is_headed_sorted_and_replaced(spark, awkward_tables, tmp_p
     write_bars_csv(clean, str(path))
     write_bars_csv(clean.where("symbol = '007'"), str(path))
     assert tuples(read_bars_csv(spark, str(path)), "ts", "symbol") == [("007",)] * 50
-    for file in path.glob("symbol=007/*.csv"):
-        rows = pd.read_csv(file)
+    files = [pd.read_csv(file) for file in path.glob("bars_csv/symbol=007/*.csv")]
+    assert sum(map(len, files)) == 50
+    for rows in files:
         assert list(rows) == ["ts", *bars.OHLCV] and rows.ts.is_monotonic_increasing
 
 
