@@ -49,6 +49,7 @@ def aggregate(df: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataF
 
 def greatest_per_key(df: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by ``precedence``. Rivals are reduced before the shuffle."""
-    others = quoted(name for name in df.columns if name not in keys)
-    winners = aggregate(df, keys, _row=f"max_by({struct(others)}, {struct(precedence)})")
-    return winners.select(*keys, "_row.*")
+    others = [name for name in df.columns if name not in keys]
+    payload = quoted(name for name in others if name not in precedence)
+    winners = aggregate(df, keys, _row=f"max({struct([*precedence, *payload])})")
+    return winners.select(*keys, *(f"_row.{name}" for name in quoted(others)))

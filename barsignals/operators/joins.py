@@ -80,17 +80,17 @@ def trimmed(versions: DataFrame, rows: DataFrame, at: str = "ts") -> DataFrame:
     return checkpoint(aggregate(known, [key, "greatest(_at, _first) AS _at"], **greatest))
 
 
-def asof_join(rows: DataFrame, *histories: DataFrame, at: str = "ts") -> DataFrame:
-    """Add the values of each :func:`history` that were in force at the row's instant ``at``.
+def asof_join(rows: DataFrame, versions: DataFrame, at: str = "ts") -> DataFrame:
+    """Add the values of a :func:`history` that were in force at each row's instant ``at``.
 
     A version of that very instant counts; a value is null before its first version. Rows and
     versions are merged into one timeline, so they are never paired with each other.
     """
-    key = histories[0].columns[0]
-    timeline = with_columns(rows, _at=at, _is_row="true", _spread=_row_hash(rows))
-    for versions in histories:
-        marked = with_columns(versions, _is_row="false", _spread=_row_hash(versions))
-        timeline = timeline.unionByName(marked, allowMissingColumns=True)
+    key, _, *values = versions.columns
+    timeline = with_columns(rows, _at=at, _is_row="true", _spread=_row_hash(rows)).unionByName(
+        with_columns(versions, _is_row="false", _spread=_row_hash(versions)),
+        allowMissingColumns=True,
+    )
     ordering = Ordering([key], ["_at", "_is_row", "_spread"], period_no("_at", DAY))
-    values = {name: running_max(name) for versions in histories for name in versions.columns[2:]}
-    return ordering.scan(timeline, **values).where("_is_row").drop("_at", "_is_row", "_spread")
+    filled = ordering.scan(timeline, **{name: running_max(name) for name in values})
+    return filled.where("_is_row").drop("_at", "_is_row", "_spread")

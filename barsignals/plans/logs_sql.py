@@ -176,14 +176,16 @@ WHERE finding IS NOT NULL
 """
 
 CALIBRATION = f"""
-WITH bars AS ({NUMBERED_BARS}), judged AS (
-    SELECT l.symbol, buy_probability, least(floor(10 * buy_probability), 9)::INTEGER AS bucket,
-        (later.close > current_price * (1 + margin))::INTEGER AS outcome
+WITH bars AS ({NUMBERED_BARS}), forecasts AS MATERIALIZED (
+    SELECT l.*, now.n + horizon AS deciding
     FROM (SELECT * FROM ({_LOG})
           WHERE ts IS NOT NULL AND current_price IS NOT NULL AND horizon >= 1
               AND buy_probability BETWEEN 0 AND 1) l
         ASOF JOIN bars now ON now.symbol = l.symbol AND timezone('UTC', l.ts) >= now.ts
-        JOIN bars later ON later.symbol = l.symbol AND later.n = now.n + horizon
+), judged AS (
+    SELECT f.symbol, buy_probability, least(floor(10 * buy_probability), 9)::INTEGER AS bucket,
+        (later.close > current_price * (1 + margin))::INTEGER AS outcome
+    FROM forecasts f JOIN bars later ON later.symbol = f.symbol AND later.n = deciding
 )
 SELECT symbol, bucket, count(*) AS n_rows, sum(outcome)::BIGINT AS n_positive,
     avg(outcome) AS hit_rate, avg(buy_probability) AS mean_probability,

@@ -80,10 +80,11 @@ QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC)
 """
 
 _OUTCOMES = f"""
-WITH bars AS ({NUMBERED_BARS})
+WITH bars AS ({NUMBERED_BARS}), scored AS MATERIALIZED (
+    SELECT s.*, n + horizon AS deciding FROM ({SCORED_FEATURES}) s JOIN bars USING (symbol, ts)
+)
 SELECT s.*, (later.close > s.close * (1 + margin_milli / 1000))::INTEGER AS label
-FROM ({SCORED_FEATURES}) s JOIN bars now ON now.symbol = s.symbol AND now.ts = s.ts
-    LEFT JOIN bars later ON later.symbol = s.symbol AND later.n = now.n + horizon
+FROM scored s LEFT JOIN bars later ON later.symbol = s.symbol AND later.n = deciding
 """
 
 POSITIVE_POINTS = f"""
