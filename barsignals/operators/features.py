@@ -10,7 +10,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from barsignals.functions.sql import is_finite
+from barsignals.functions.sql import aggregate, is_finite, struct
 from barsignals.operators.bars import BAR_KEY
 from barsignals.operators.smoothers import Atr, Ema, Macd, Obv, Rsi, Series, Smoother, ratio
 from barsignals.operators.smoothing import add_smoothed
@@ -94,3 +94,20 @@ def ensure_features(bars_or_features: DataFrame) -> DataFrame:
     if set(FEATURES) <= set(bars_or_features.columns):
         return bars_or_features.where(IS_COMPLETE).select(*FEATURE_COLUMNS)
     return feature_table(bars_or_features)
+
+
+def latest_rows(every_bar: DataFrame) -> DataFrame:
+    """Per symbol, from :func:`add_features`: its newest bar and its newest complete features.
+
+    The bar gives ``as_of`` and ``current_price``. ``feature_ts`` is earlier if the series ends
+    flat, and null, like the features, if it has no complete row. ``n_bars`` counts all bars.
+    """
+    row = struct(["ts AS feature_ts", *FEATURES])
+    return aggregate(
+        every_bar,
+        ["symbol"],
+        as_of="max(ts)",
+        current_price="max_by(close, ts)",
+        n_bars="count(*)",
+        row=f"max_by({row}, ts) FILTER (WHERE {IS_COMPLETE})",
+    ).select("symbol", "as_of", "current_price", "n_bars", "row.*")

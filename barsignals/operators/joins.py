@@ -24,7 +24,7 @@ def attach(
     """Join ``rows`` with a table that has one row, of about ``row_bytes``, per key.
 
     The lookup is counted and broadcast if it is small. Otherwise both sides are shuffled,
-    with the rows of hot keys salted over many tasks.
+    after one more pass over ``rows`` has found the hot keys, which are salted over many tasks.
     """
     lookup, size = measured_checkpoint(lookup, rows="count(*)")
     return attach_sized(rows, lookup, keys, how, size["rows"] * row_bytes)

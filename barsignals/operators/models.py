@@ -9,7 +9,7 @@ from barsignals.functions import scoring, trading
 from barsignals.functions.scoring import FEATURE_NAMES, MODEL_MARGIN
 from barsignals.functions.sql import aggregate, array, double, is_finite, struct, with_columns
 from barsignals.operators.bars import BAR_KEY
-from barsignals.operators.features import IS_COMPLETE, add_features, ensure_features
+from barsignals.operators.features import IS_COMPLETE, add_features, ensure_features, latest_rows
 from barsignals.operators.joins import asof_join, attach, history
 from barsignals.operators.labels import with_future_price
 from barsignals.operators.splits import newest_fifth
@@ -84,15 +84,10 @@ def latest_probability(
     bars: DataFrame, models: DataFrame, rules: TradingRules = TradingRules()
 ) -> DataFrame:
     """Per symbol, the newest price, and the probability of the newest complete feature row."""
-    newest = aggregate(
-        add_features(bars),
-        ["symbol"],
-        ts="max(ts)",
-        current_price="max_by(close, ts)",
-        row=f"max_by({struct(['ts AS feature_ts', *FEATURES])}, ts) FILTER (WHERE {IS_COMPLETE})",
-    ).select(*BAR_KEY, "current_price", "row.*")
+    newest = latest_rows(add_features(bars))
     return with_prediction(newest.join(models, "symbol", "left")).selectExpr(
-        *BAR_KEY,
+        "symbol",
+        "as_of AS ts",
         "current_price",
         "feature_ts",
         "model_id",

@@ -14,6 +14,7 @@ import numpy as np
 from barsignals.settings import CONSTANT_TOLERANCE, FEATURES, SIGNAL_THRESHOLD
 
 _MAX_STEPS = 200
+# Beyond this the odds would overflow, and the loss grows linearly.
 _MAX_LOG_ODDS = 700.0
 
 # A model's parameters are its weights, then its intercept. Hessians are symmetric, so they
@@ -78,13 +79,17 @@ class _Loss:
         # This is the hot loop of a search, so its arrays are reused in place.
         odds = theta[chosen] @ self.design
         odds *= signs
-        np.exp(np.minimum(odds, _MAX_LOG_ODDS, out=odds), out=odds)
+        excess = 0.0
+        if odds.max(initial=0) > _MAX_LOG_ODDS:
+            excess = (weights * np.maximum(odds - _MAX_LOG_ODDS, 0)).sum(axis=1)
+            np.minimum(odds, _MAX_LOG_ODDS, out=odds)
+        np.exp(odds, out=odds)
         right = np.reciprocal(1 + odds)
         wrong = np.multiply(odds, right, out=odds)
         wrong *= weights
         hessian = self._hessians(wrong * right)
         gradient = np.multiply(wrong, signs, out=wrong) @ self.design.T
-        loss = -np.einsum("ij,ij->i", weights, np.log(right, out=right))
+        loss = excess - np.einsum("ij,ij->i", weights, np.log(right, out=right))
         return np.concatenate([loss[:, None], gradient, hessian], axis=1)
 
 
@@ -93,7 +98,8 @@ class Fit:
     """The progress of one training set. Arrays have one row per margin, unless per feature.
 
     Its phases are: ``count`` the classes and take the means, measure the features' ``spread``,
-    ``descend`` until no model is ``active``, ``score`` the test rows, and ``done``.
+    ``descend`` until no model is ``active``, ``score`` the test rows, and ``done``. ``spec`` is
+    the set's row, as :func:`fitting.fit_models` describes it. Counts are kept per label, 0 and 1.
     """
 
     spec: dict

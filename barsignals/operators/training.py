@@ -20,17 +20,15 @@ from barsignals.settings import HORIZON, MARGIN, SPAN_DAYS, SPLIT_SEED
 
 
 def _fit_rows(rows: DataFrame, place: str, features: str = FEATURE_VECTOR) -> DataFrame:
+    """Labelled rows in the form that :func:`fit_models` takes."""
     return with_columns(rows, place=place, features=features, future_prices="array(future_price)")
 
 
 def fit_per_symbol(bars: DataFrame, margin: float = MARGIN, horizon: int = HORIZON) -> DataFrame:
     """A balanced and an unweighted model for each symbol that has both labels."""
     rows = checkpoint(labels.training_rows(bars, margin, horizon))
-    sets = with_columns(
-        rows.select("symbol").distinct(),
-        margins=margin_list(margin),
-        balanced="explode(array(true, false))",
-    )
+    symbols = with_columns(rows.select("symbol").distinct(), margins=margin_list(margin))
+    sets = symbols.selectExpr("*", "posexplode(array(true, false)) AS (set_no, balanced)")
     fitted = fit_models(_fit_rows(rows, "bar_no"), sets, Workload(sets=2))
     return fitted.where("coef IS NOT NULL").selectExpr(
         "symbol",

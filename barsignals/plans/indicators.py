@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barsignals.jobs import ingest
 from barsignals.operators import windows
 from barsignals.operators.bars import BAR_KEY
-from barsignals.operators.features import FEATURE_COLUMNS
+from barsignals.operators.features import FEATURE_COLUMNS, add_features, latest_rows
 from barsignals.operators.joins import attach
 from barsignals.operators.smoothers import Atr, Ema, Macd, Obv, Rsi, Smoother
 from barsignals.operators.smoothing import add_smoothed
@@ -86,6 +86,11 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(inputs.features(spark, folder), new_work_folder(spark, "features"))
 
 
+def latest_row(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's newest price and newest complete features: what a model would be asked."""
+    return latest_rows(add_features(inputs.clean_bars(spark, folder)))
+
+
 def feature_table_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The stored features after the broker's answers, and which rows had to be recomputed."""
     output = new_work_folder(spark, "refresh")

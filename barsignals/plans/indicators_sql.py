@@ -86,6 +86,16 @@ MOMENTUM = _per_bar("momentum_10")
 
 FEATURE_TABLE = features_of(CLEAN_BARS)
 
+LATEST_ROWS = f"""
+SELECT * FROM (
+    SELECT symbol, max(ts) AS as_of, arg_max(close, ts) AS current_price, count(*) AS n_bars
+    FROM ({CLEAN_BARS}) GROUP BY symbol
+) LEFT JOIN (
+    SELECT symbol, ts AS feature_ts, {FEATURE_LIST} FROM ({FEATURE_TABLE})
+    QUALIFY ts = max(ts) OVER (PARTITION BY symbol)
+) USING (symbol)
+"""
+
 REFRESHED_FEATURES = f"""
 SELECT f.*, coalesce(ts >= first_change, false) AS refreshed
 FROM ({features_of(MERGED_BARS)}) f LEFT JOIN (

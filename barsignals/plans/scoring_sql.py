@@ -1,7 +1,7 @@
 """The queries on stored models, in DuckDB's SQL."""
 
-from barsignals.plans.bars_sql import CLEAN_BARS, HOURLY_BARS
-from barsignals.plans.indicators_sql import FEATURE_NAMES, FEATURE_TABLE, features_of
+from barsignals.plans.bars_sql import HOURLY_BARS
+from barsignals.plans.indicators_sql import FEATURE_NAMES, FEATURE_TABLE, LATEST_ROWS, features_of
 from barsignals.plans.training_sql import GRID_LABELS, NUMBERED_BARS
 from barsignals.settings import FEATURES
 
@@ -61,16 +61,9 @@ FROM ({FEATURE_TABLE}) f ASOF LEFT JOIN versions v ON f.symbol = v.symbol AND ts
 """
 
 LATEST_PROBABILITY = f"""
-WITH prices AS (
-    SELECT symbol, max(ts) AS ts, arg_max(close, ts) AS current_price
-    FROM ({CLEAN_BARS}) GROUP BY symbol
-), newest AS (
-    SELECT * RENAME (ts AS feature_ts) FROM ({FEATURE_TABLE})
-    QUALIFY ts = max(ts) OVER (PARTITION BY symbol)
-)
-SELECT symbol, ts, current_price, feature_ts, model_id, {_PROBABILITY} AS probability,
+SELECT symbol, as_of AS ts, current_price, feature_ts, model_id, {_PROBABILITY} AS probability,
     coalesce(probability >= 0.7, false) AS confident
-FROM prices LEFT JOIN newest USING (symbol) LEFT JOIN ({CURRENT_MODELS}) USING (symbol)
+FROM ({LATEST_ROWS}) LEFT JOIN ({CURRENT_MODELS}) USING (symbol)
 """
 
 BUY_SIGNALS = f"""

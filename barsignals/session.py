@@ -96,7 +96,7 @@ def available_tasks(spark: SparkSession) -> int:
 
 def spread(df: DataFrame, keys: Sequence[str], useful_tasks: float = math.inf) -> DataFrame:
     """Partition for work that is heavy for its bytes, which adaptive execution would merge."""
-    tasks = max(int(min(useful_tasks, available_tasks(df.sparkSession))), 1)
+    tasks = max(int(min(useful_tasks, available_tasks(df.sparkSession))), 2)
     # Fresh column identities let two frames of the same origin be cogrouped.
     return df.toDF(*df.columns).repartition(tasks, *keys)
 

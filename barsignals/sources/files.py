@@ -26,8 +26,8 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
-    def count(self, pattern: str) -> int:
-        return len(self._fs.globStatus(self._child(pattern)) or ())
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
 
     def read(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -44,7 +44,7 @@ class Folder:
             stream.write(content.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self.has(name) or not self._fs.rename(draft, target):
             raise FileExistsError(f"another writer has published {self.uri}/{name}")
 
     def _child(self, name: str):

@@ -5,12 +5,14 @@ from hypothesis import strategies as st
 from barsignals.operators.newton import Fit, Sample, Shard
 
 
-def fitted(features: np.ndarray, labels: np.ndarray, balanced: bool, n_shards: int = 1) -> Fit:
+def fitted(features, labels, balanced: bool, n_shards: int = 1, start: float = 0.0) -> Fit:
     spec = {"future_no": 0, "margins": [0.0], "balanced": balanced, "rescale": True}
     fit = Fit(spec | {"train_places": [0, len(labels)], "test_places": [1, 0]})
     rows = (np.arange(len(labels)), features, np.ones(len(labels)), 2.0 * labels[:, None])
     shards = [Shard(*(column[i::n_shards] for column in rows)) for i in range(n_shards)]
     while not fit.done:
+        if fit.phase == "spread":
+            fit.theta += start
         fit.advance(sum(fit.measure(Sample(shard, fit.spec)) for shard in shards))
     return fit
 
@@ -42,3 +44,11 @@ def test_features_that_overflow_give_no_model_and_no_error():
     with np.errstate(all="ignore"):
         fit = fitted(np.full((16, 16), 1e308), np.arange(16) > 7, balanced=False)
     assert not fit.converged.any()
+
+
+def test_a_start_far_from_the_minimum_still_reaches_it():
+    draw = np.random.default_rng(0)
+    features, labels = draw.standard_cauchy((400, 16)), draw.random(400) < 0.3
+    near, far = fitted(features, labels, False), fitted(features, labels, False, start=60.0)
+    assert far.converged[0]
+    np.testing.assert_allclose(far.theta, near.theta, atol=1e-6)
