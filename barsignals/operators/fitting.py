@@ -28,6 +28,7 @@ from barsignals.operators.newton import Fit, Sample, Shard, fit_locally
 from barsignals.session import (
     MAX_BROADCAST_BYTES,
     MAX_FIT_ROWS,
+    available_tasks,
     checkpoint,
     measured_checkpoint,
     spread,
@@ -54,9 +55,9 @@ _PROGRESS = "_group STRING, fits BINARY, done BOOLEAN"
 _SHARD_KEY = ["_group", "_shard"]
 
 _SHARD_ROWS = 8192
-# Rows times models: the most that one group brings to a task, and the least worth a task.
-_MAX_WORK = 3_000_000
-_MIN_WORK = 30_000
+# Rows times models: the least work that is worth a part of a group, and a task.
+_PART_WORK = 3_000_000
+_TASK_WORK = 30_000
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,9 @@ def fit_models(
     )
     total, largest = size["total"] or 0, size["largest"] or 0
     limit = MAX_FIT_ROWS.of(rows.sparkSession)
-    part_rows = max(_MAX_WORK // workload.models, 1)
+    # Each part gets a copy of the rows, so a group is dealt out only if it would hold up a task.
+    fair_share = total // (2 * available_tasks(rows.sparkSession))
+    part_rows = max(_PART_WORK // workload.models, fair_share, 1)
     light = min(limit, part_rows)
     heavy = with_columns(counts.where(f"_rows > {light}"), _group=f"to_json({struct(keys)})")
 
@@ -122,7 +125,7 @@ def fit_models(
         with_columns(sets.where(small), _part=f"pmod(set_no, {parts})"),
         [*keys, "_part"],
         workload,
-        useful_tasks=total * workload.models / _MIN_WORK,
+        useful_tasks=total * workload.models / _TASK_WORK,
     )
     if largest > limit:
         sharded = _fit_across_tasks(rows.where(large), sets.where(large), workload, total)
@@ -200,7 +203,7 @@ def _packed_shards(rows: DataFrame, workload: Workload, n_rows: int) -> DataFram
 
     size = min(_SHARD_ROWS, MAX_FIT_ROWS.of(rows.sparkSession))
     dealt = with_columns(rows, _shard=f"pmod(xxhash64(place, close), ceil(_rows / {size}))")
-    useful_tasks = min(2 * n_rows / size, n_rows * workload.models / _MIN_WORK)
+    useful_tasks = min(2 * n_rows / size, n_rows * workload.models / _TASK_WORK)
     grouped = spread(dealt, _SHARD_KEY, useful_tasks).groupBy(*_SHARD_KEY)
     return checkpoint(grouped.applyInArrow(pack, "_group STRING, _shard BIGINT, shard BINARY"))
 

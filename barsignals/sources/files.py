@@ -54,6 +54,8 @@ class Folder:
 def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
     """Write each file's ``text`` pieces, sorted by ``order``, to its ``path`` within ``folder``.
 
+    Without an order, each row is a whole file and nothing is shuffled.
+
     Spark's writers choose their own file names, so the executors stream these files out through
     Arrow. A file has one writer, which never holds more than a batch of it. It is moved into
     place when complete, which makes a retried task harmless.
@@ -75,8 +77,9 @@ def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ())
             system.move(draft, f"{root}/{path}")
         return iter(())
 
-    ordered = pieces.repartition("path").sortWithinPartitions("path", *order)
-    written = ordered.select("path", "text").mapInArrow(write, "path STRING")
+    if order:
+        pieces = pieces.repartition("path").sortWithinPartitions("path", *order)
+    written = pieces.select("path", "text").mapInArrow(write, "path STRING")
     written.write.format("noop").mode("append").save()
 
 
