@@ -1,8 +1,8 @@
 """The feature table: all 16 indicators of every bar, in one pass.
 
 Half of the features are recursive and need the bars as arrays anyway. The other half are taken
-from the same arrays rather than from :mod:`windows`, which makes the table about four times
-cheaper than stacking window operators. The tests hold both forms to the same values.
+from the same arrays rather than from :mod:`windows`, which makes the pass about three times
+faster than stacking window operators. The tests hold both forms to the same values.
 """
 
 import numpy as np

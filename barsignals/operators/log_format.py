@@ -73,14 +73,13 @@ def decode(lines: DataFrame) -> DataFrame:
 
 
 def encode(decided: DataFrame) -> DataFrame:
-    """Add the nine fields and the ``file_name`` to decisions; numbers stay numbers.
+    """Add the nine fields to decisions; numbers stay numbers.
 
-    The decisions need their ``run_started_at`` and their model's ``model_weights`` text. A line
-    shows the state after the action.
+    The decisions need their model's ``model_weights`` text. A line shows the state after the
+    action.
     """
     return with_columns(
         decided,
-        file_name=file_name("run_started_at"),
         logged_at=utc_text("ts"),
         parameters=f"concat('(', {MODEL_MARGIN}, ', ', horizon, ')')",
         model_weights="IF(action = 'STOP_LOSS', NULL, model_weights)",

@@ -132,6 +132,11 @@ FROM (SELECT * RENAME (ts AS traded_at),
 GROUP BY symbol, start
 """
 
+CLOSED_HOURLY_BARS = f"""
+SELECT * FROM ({HOURLY_BARS})
+WHERE ts + INTERVAL 1 HOUR <= (SELECT max(ts) FROM ({VALID_TICKS})) - INTERVAL 72 HOUR
+"""
+
 ROLLED_UP_BARS = f"""
 SELECT symbol, bar_interval, start AS ts, arg_min(open, bar_ts) AS open, max(high) AS high,
     min(low) AS low, arg_max(close, bar_ts) AS close, sum(volume) AS volume, count(*) AS n_bars

@@ -263,11 +263,11 @@ def _log_files(draw: random.Random) -> list[tuple]:
         ("a.csv", content(usual, "\r\n") + "\r\n"),
         ("a.csv", "\n\n" + content(usual[::-1], "\n\n")),
         ("_b é+%20:*.csv", content([0, 1, 1, 5], "\r")),
-        (".c.csv", content(usual, "\n")[:-70]),
+        (".csv", content(usual, "\n")[:-70]),
         ("quotes.csv", odd_quotes),
         ("header.csv", ",".join(titles)),
         ("empty.csv", ""),
-        *((name, content(usual, "\n")) for name in ("a.CSV", "a.txt", "a.csv.bak")),
+        *((name, content(usual, "\n")) for name in ("a.CSV", "a.txt", "a.csv.bak", "")),
     ]
     symbols = (BUSY, " é/ü%=+ ", "", "..")
     return _numbered([(1, symbol, *file) for symbol in symbols for file in files])
