@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsignals.functions.sql import aggregate, quoted, with_columns
+from barsignals.functions.sql import aggregate, with_columns
 from barsignals.functions.times import DAY, period_no
 from barsignals.operators.ordered import Ordering, running_max
 from barsignals.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, checkpoint, measured_checkpoint
@@ -13,6 +13,10 @@ from barsignals.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, checkpoint,
 # A key is hot if it has over one part in this many of all rows, so fewer keys than this are.
 _MAX_HOT_KEYS = 10_000
 
+# Keeps a hot key as spread out as it came. Unlike a hash of the row, it parts identical copies
+# and needs no columns; unlike a random number, it is the same in a retried task.
+_ORIGIN = "spark_partition_id()"
+
 
 def attach(
     rows: DataFrame,
@@ -49,16 +53,11 @@ def attach_sized(
         marked = df.join(F.broadcast(hot), F.expr(f"{key_hash} = _hot"), "left")
         return with_columns(marked, _salt=salt).drop("_hot", "_salts")
 
-    spread = salted(rows, f"pmod({_row_hash(rows)}, coalesce(_salts, 1))")
+    spread = salted(rows, f"pmod({_ORIGIN}, coalesce(_salts, 1))")
     copies = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _row_hash(df: DataFrame) -> str:
-    """Spreads rows like a random number, but a retried task gets the same one."""
-    return f"xxhash64({', '.join(quoted(df.columns))})"
-
-
 def history(versions: DataFrame, key: str, since: str, /, **values: str) -> DataFrame:
     """Versions of some values, each known from the instant ``since``; null ones are skipped.
 
@@ -87,10 +86,9 @@ def asof_join(rows: DataFrame, versions: DataFrame, at: str = "ts") -> DataFrame
     versions are merged into one timeline, so they are never paired with each other.
     """
     key, _, *values = versions.columns
-    timeline = with_columns(rows, _at=at, _is_row="true", _spread=_row_hash(rows)).unionByName(
-        with_columns(versions, _is_row="false", _spread=_row_hash(versions)),
-        allowMissingColumns=True,
+    timeline = with_columns(rows, _at=at, _is_row="true", _origin=_ORIGIN).unionByName(
+        with_columns(versions, _is_row="false", _origin=_ORIGIN), allowMissingColumns=True
     )
-    ordering = Ordering([key], ["_at", "_is_row", "_spread"], period_no("_at", DAY))
+    ordering = Ordering([key], ["_at", "_is_row", "_origin"], period_no("_at", DAY))
     filled = ordering.scan(timeline, **{name: running_max(name) for name in values})
-    return filled.where("_is_row").drop("_at", "_is_row", "_spread")
+    return filled.where("_is_row").drop("_at", "_is_row", "_origin")

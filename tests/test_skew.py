@@ -64,7 +64,7 @@ def test_a_long_series_has_small_blocks_and_one_owner_per_bar(cramped):
 
 def test_a_lookup_is_broadcast_only_if_small_and_otherwise_salted(spark, cramped):
     def joined(session):
-        rows = session.range(3000).selectExpr("id", "IF(id < 1500, 7, NULL) AS key")
+        rows = session.range(0, 3000, 1, 30).selectExpr("id", "IF(id < 1500, 7, NULL) AS key")
         lookup = session.range(20).selectExpr("int(id) AS key", "-id AS value")
         return joins.attach(rows, lookup, ["key"], "left")
 
@@ -74,6 +74,17 @@ def test_a_lookup_is_broadcast_only_if_small_and_otherwise_salted(spark, cramped
     assert tuples(tasks.groupBy("key").count(), "key", "*") == [(None, 2), (7, 2)]
 
 
+def test_copies_of_one_row_do_not_meet_in_one_task(cramped):
+    copies = cramped.range(0, 1200, 1, 24).selectExpr("0L AS key", "timestamp_seconds(5) AS ts")
+    copies = copies.checkpoint()
+    versions = values(cramped, "key, since, v", "0L, timestamp_seconds(5), 1")
+    looked_up = joins.attach(copies, versions, ["key"])
+    as_of = joins.asof_join(copies, joins.history(versions, "key", "since", v="v"))
+    for joined in (looked_up, as_of):
+        placed = joined.selectExpr("v", "spark_partition_id() AS task").toPandas()
+        assert placed.v.sum() == 1200 and placed.task.value_counts().max() < 1000
+
+
 def test_a_trimmed_history_is_short_and_gives_the_same_answers(spark):
     rows = values(spark, "key, ts", "0L, timestamp_seconds(900)", "0L, timestamp_seconds(905)")
     versions = spark.range(1000).selectExpr("id", "id % 2 AS key", "timestamp_seconds(id) AS ts")
@@ -107,6 +118,11 @@ def test_a_log_summary_reads_only_the_fields_that_it_uses(spark, small_tables):
     assert "logged_at" in scan and "model_weights" not in scan and "parameters" not in scan
 
 
+def test_a_salted_join_reads_only_the_fields_that_it_uses(cramped, awkward_tables):
+    plan = plan_of(logs.log_buy_actions(cramped, awkward_tables))
+    assert "_salt" in plan and "model_weights" not in plan
+
+
 def test_the_days_of_a_read_reach_the_scan(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["ts"], time="ts")
     for _ in range(2):
