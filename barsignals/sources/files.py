@@ -11,6 +11,16 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
 
+def for_path(name: str) -> str:
+    """SQL that percent-encodes a name, so that any file system and any locale can hold it."""
+    return f"replace(url_encode({name}), '+', '%20')"
+
+
+def from_path(name: str) -> str:
+    """SQL that undoes :func:`for_path`. A name that was never encoded stays as it is."""
+    return f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name})"
+
+
 class Folder:
     """Small metadata files in one folder, through the session's Hadoop file systems."""
 
