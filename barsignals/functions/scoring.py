@@ -9,6 +9,7 @@ MODEL_MARGIN = "margin_milli / 1000D"
 
 
 def profit_threshold(close: str, margin: str) -> str:
+    """The price that a later close must exceed."""
     return f"{close} * (1 + {margin})"
 
 
@@ -39,6 +40,7 @@ def probability() -> str:
 
 
 def is_signal(probability: str) -> str:
+    """True if the probability is strictly above the threshold, so an even chance is not."""
     return f"({probability} > {double(SIGNAL_THRESHOLD)})"
 
 

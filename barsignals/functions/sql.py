@@ -34,6 +34,7 @@ def is_finite(value: str) -> str:
 
 
 def named(expressions: Mapping[str, str]) -> list[Column]:
+    """A column for each name and expression."""
     return [F.expr(f"{text} AS `{name}`") for name, text in expressions.items()]
 
 

@@ -23,6 +23,7 @@ def is_number(text: str) -> str:
 
 
 def number(text: str) -> str:
+    """The double that the text spells, if :func:`is_number` accepts it."""
     return f"IF({is_number(text)}, try_cast({text} AS DOUBLE), NULL)"
 
 
@@ -32,6 +33,7 @@ def is_instant(text: str) -> str:
 
 
 def instant(text: str) -> str:
+    """The timestamp that the text spells, if :func:`is_instant` accepts it."""
     return f"IF({is_instant(text)}, try_cast({text} AS TIMESTAMP_LTZ), NULL)"
 
 

@@ -60,12 +60,13 @@ def first_passage(
     )
     for width in reversed(widths[:-1]):
         level = nodes.where(f"width = {width}").drop("width")
-        descending = with_columns(found, node=f"IF(width > {width}, child, NULL)")
+        descending = with_columns(checkpoint(found), node=f"IF(width > {width}, child, NULL)")
         found = with_columns(
             attach_sized(descending, level, [*keys, "node"], "left", level_bytes[width]),
             child=f"coalesce(array_min(filter(children, c -> {reaching}).child), child)",
         ).drop("node", "children")
-    matched = attach_sized(found, quotes, [*keys, "child"], "left", size["quotes"] * _QUOTE_BYTES)
+    quote_bytes = size["quotes"] * _QUOTE_BYTES
+    matched = attach_sized(checkpoint(found), quotes, [*keys, "child"], "left", quote_bytes)
     return matched.select(*keys, "watch", "quote")
 
 

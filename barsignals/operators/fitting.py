@@ -74,6 +74,7 @@ class Workload:
 
 
 def margin_list(*margins: float) -> str:
+    """The ``margins`` of a training set, as SQL."""
     return array(map(double, margins))
 
 

@@ -36,6 +36,7 @@ def run_id(started_at: str) -> str:
 
 
 def file_name(started_at: str) -> str:
+    """The name of the log file that was started at this instant."""
     return f"concat('trading_log_', {run_id(started_at)}, '.csv')"
 
 

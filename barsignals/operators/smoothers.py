@@ -64,6 +64,7 @@ def _accumulate(sums: np.ndarray, decays: Sequence[float]) -> np.ndarray:
 
 
 def ratio(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
+    """The quotient, or NaN where the divisor is 0."""
     return dividend / np.where(divisor == 0, np.nan, divisor)
 
 

@@ -6,6 +6,7 @@ DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def number(text: str) -> str:
+    """The finite decimal number in the text, or null."""
     value = f"try_cast(trim({text}) AS DOUBLE)"
     readable = f"regexp_full_match({text}, ' *{DECIMAL} *') AND isfinite({value})"
     return f"(CASE WHEN {readable} THEN {value} END)"

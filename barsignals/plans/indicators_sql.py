@@ -64,6 +64,7 @@ def indicators_of(bars: str) -> str:
 
 
 def features_of(bars: str) -> str:
+    """The bars on which all features have a value."""
     return f"""SELECT symbol, ts, close, {FEATURE_LIST} FROM ({indicators_of(bars)})
     WHERE {" + ".join(FEATURES)} IS NOT NULL"""
 
