@@ -8,7 +8,7 @@ from barsignals.operators import decisions as rules
 from barsignals.plans import inputs
 from barsignals.session import new_work_folder
 from barsignals.settings import BOT
-from barsignals.sources.tables import read_table
+from barsignals.sources.tables import concurrently, read_table
 
 _HOLDINGS = ("bot_polls", "position_snapshots")
 _HOLDINGS_AND_FUNDS = (*_HOLDINGS, "account_snapshots")
@@ -20,8 +20,12 @@ def _positions(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> Dat
 
 def _decided(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> DataFrame:
     models = inputs.current_models(spark, folder)
-    scored = rules.scored_bars(inputs.clean_bars(spark, folder), models)
-    return rules.decide(_positions(spark, folder, tables), scored)
+    positions, scored = concurrently(
+        spark,
+        lambda: _positions(spark, folder, tables),
+        lambda: rules.scored_bars(inputs.clean_bars(spark, folder), models),
+    )
+    return rules.decide(positions, scored)
 
 
 def positions_scan(spark: SparkSession, folder: str) -> DataFrame:
