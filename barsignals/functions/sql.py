@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 
 def double(value: float) -> str:
@@ -33,6 +34,25 @@ def is_finite(value: str) -> str:
     return f"(abs({value}) < double('Infinity'))"
 
 
+def table_bytes(df: DataFrame, condition: str = "true") -> str:
+    """An aggregate of the memory that the rows take, counting their strings and arrays."""
+    fields = map(_value_bytes, quoted(df.columns), (field.dataType for field in df.schema))
+    return f"coalesce(sum(IF({condition}, 24L + {' + '.join(fields)}, 0L)), 0L)"
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"12 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        fields = (f"{value}.{name}" for name in quoted(kind.names))
+        return " + ".join(["16", *map(_value_bytes, fields, (field.dataType for field in kind))])
+    if isinstance(kind, ArrayType):
+        each = _value_bytes("_item", kind.elementType)
+        summed = f"aggregate({value}, 0L, (_total, _item) -> _total + {each})"
+        return f"24 + coalesce({f'{each}L * size({value})' if each.isdigit() else summed}, 0)"
+    return "8"
+
+
 def named(expressions: Mapping[str, str]) -> list[Column]:
     """A column for each name and expression."""
     return [F.expr(f"{text} AS `{name}`") for name, text in expressions.items()]

@@ -61,7 +61,7 @@ def research_job(
     )
     won = winners.where("horizon IS NOT NULL")
     labelled = with_columns(
-        attach(study.features, won.select(*search.CELL), ["symbol"], row_bytes=48),
+        attach(study.features, won.select(*search.CELL), ["symbol"]),
         label=profit_label("get(future_prices, horizon - 1)", "close", MODEL_MARGIN),
     )
     write_tables(

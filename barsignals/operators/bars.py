@@ -95,7 +95,7 @@ def clean_bars(records: DataFrame) -> DataFrame:
 def trailing_span(bars: DataFrame, days: int = SPAN_DAYS) -> DataFrame:
     """The rows less than ``days`` older than their symbol's newest, whose time is ``as_of``."""
     newest = aggregate(bars, ["symbol"], as_of="max(ts)")
-    dated = attach(bars, newest, ["symbol"], row_bytes=64)
+    dated = attach(bars, newest, ["symbol"])
     return dated.where(f"unix_seconds(ts) > unix_seconds(as_of) - {days * DAY}")
 
 
@@ -111,7 +111,7 @@ def rejects(records: DataFrame) -> DataFrame:
     timed = checkpoint(with_columns(counted, ts=text.instant("begins_at")))
     supplied = valid_records(records).selectExpr(*BAR_KEY, "true AS covered").distinct()
     covered = supplied.join(timed.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
-    checked = attach(timed, covered, BAR_KEY, "left", row_bytes=64)
+    checked = attach(timed, covered, BAR_KEY, "left")
     return with_columns(checked, covered="covered IS NOT NULL").drop("ts")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from barsignals.functions.sql import aggregate, with_columns
 from barsignals.operators.bars import BAR_ORDER
-from barsignals.operators.joins import attach_sized
+from barsignals.operators.joins import Lookup
 from barsignals.operators.ordered import previous, row_number
 from barsignals.session import MAX_SERIES_ROWS, checkpoint, measured_checkpoint, spread
 
@@ -55,8 +55,8 @@ class Blocks:
 
 def _short_and_long(bars: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
     lengths = aggregate(bars, ["symbol"], _length="count(*)").where(f"_length > {limit}")
-    lengths, long = measured_checkpoint(lengths, symbols="count(*)")
-    if not long["symbols"]:
+    long = Lookup.of(lengths, ["symbol"], load="_length")
+    if not long.size:
         return bars, None
-    marked = attach_sized(bars, lengths, ["symbol"], "left", 48 * long["symbols"])
+    marked = long.join(bars, "left")
     return tuple(marked.where(f"_length IS {c}").drop("_length") for c in ("NULL", "NOT NULL"))

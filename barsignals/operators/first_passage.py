@@ -10,14 +10,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from barsignals.functions.sql import aggregate, array, with_columns
-from barsignals.operators.joins import attach_sized
+from barsignals.functions.sql import aggregate, array, table_bytes, with_columns
+from barsignals.operators.joins import Lookup
 from barsignals.operators.ordered import Ordering, running_count
 from barsignals.session import checkpoint, measured_checkpoint
 
 _CHILDREN = 128
-_CHILD_BYTES = 64
-_QUOTE_BYTES = 128
 
 
 def first_passage(
@@ -31,8 +29,9 @@ def first_passage(
     """
     keys = list(ordering.keys)
     counted = ordering.scan(events, seen=running_count("quote IS NOT NULL"))
+    counted = counted.select(*keys, "seen", "quote", "watch")
     counted, size = measured_checkpoint(
-        counted.select(*keys, "seen", "quote", "watch"), longest="max(seen)", quotes="count(quote)"
+        counted, longest="max(seen)", quotes=table_bytes(counted.drop("watch"), "quote IS NOT NULL")
     )
     # A level is named by its width: the number of quotes under each of its children.
     widths = [1]
@@ -50,7 +49,7 @@ def first_passage(
         node=f"seen DIV (width * {_CHILDREN})",
         first_child="seen DIV width + int(width > 1)",
     )
-    looks = attach_sized(looks, nodes, [*keys, "width", "node"], "left", sum(level_bytes.values()))
+    looks = Lookup(nodes, [*keys, "width", "node"], sum(level_bytes.values())).join(looks, "left")
     hit = f"array_min(filter(children, c -> c.child >= first_child AND ({reaching})).child)"
     found = aggregate(
         with_columns(looks, hit=hit),
@@ -62,11 +61,10 @@ def first_passage(
         level = nodes.where(f"width = {width}").drop("width")
         descending = with_columns(checkpoint(found), node=f"IF(width > {width}, child, NULL)")
         found = with_columns(
-            attach_sized(descending, level, [*keys, "node"], "left", level_bytes[width]),
+            Lookup(level, [*keys, "node"], level_bytes[width]).join(descending, "left"),
             child=f"coalesce(array_min(filter(children, c -> {reaching}).child), child)",
         ).drop("node", "children")
-    quote_bytes = size["quotes"] * _QUOTE_BYTES
-    matched = attach_sized(checkpoint(found), quotes, [*keys, "child"], "left", quote_bytes)
+    matched = Lookup(quotes, [*keys, "child"], size["quotes"]).join(checkpoint(found), "left")
     return matched.select(*keys, "watch", "quote")
 
 
@@ -80,12 +78,12 @@ def _tree(
         low="min(quote.price)",
         high="max(quote.price)",
     )
+    nodes = aggregate(
+        extremes,
+        [*keys, "width", f"child DIV {_CHILDREN} AS node"],
+        children="collect_list(struct(child, low, high))",
+    )
     nodes, size = measured_checkpoint(
-        aggregate(
-            extremes,
-            [*keys, "width", f"child DIV {_CHILDREN} AS node"],
-            children="collect_list(struct(child, low, high))",
-        ),
-        **{f"w{w}": f"sum(IF(width = {w}, size(children) + 1, 0))" for w in widths},
+        nodes, **{f"w{width}": table_bytes(nodes, f"width = {width}") for width in widths}
     )
-    return nodes, {width: (size[f"w{width}"] or 0) * _CHILD_BYTES for width in widths}
+    return nodes, {width: size[f"w{width}"] for width in widths}

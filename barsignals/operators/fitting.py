@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barsignals.functions.sql import aggregate, array, double, struct, with_columns
-from barsignals.operators.joins import attach_sized
+from barsignals.functions.sql import aggregate, array, double, struct, table_bytes, with_columns
+from barsignals.operators.joins import Lookup
 from barsignals.operators.newton import Fit, Sample, Shard, fit_locally
 from barsignals.session import (
     MAX_BROADCAST_BYTES,
@@ -102,8 +102,9 @@ def fit_models(
     ``fp``. The last five are null if a model cannot be fitted, as when a class is missing.
     """
     rows = rows.select(*keys, *_ROW_COLUMNS)
+    counts = aggregate(rows, keys, _rows="count(*)", _group=f"to_json({struct(keys)})")
     counts, size = measured_checkpoint(
-        aggregate(rows, keys, _rows="count(*)"), total="sum(_rows)", largest="max(_rows)"
+        counts, total="sum(_rows)", largest="max(_rows)", bytes=table_bytes(counts)
     )
     total, largest = size["total"] or 0, size["largest"] or 0
     limit = MAX_FIT_ROWS.of(rows.sparkSession)
@@ -111,12 +112,12 @@ def fit_models(
     fair_share = total // (2 * available_tasks(rows.sparkSession))
     part_rows = max(_PART_WORK // workload.models, fair_share, 1)
     light = min(limit, part_rows)
-    heavy = with_columns(counts.where(f"_rows > {light}"), _group=f"to_json({struct(keys)})")
+    heavy = Lookup(counts.where(f"_rows > {light}"), keys, size["bytes"], load="_rows")
 
     def sized(df: DataFrame) -> DataFrame:
         if largest <= light:
             return with_columns(df, _rows="0L")
-        return attach_sized(df, heavy, keys, "left", 96 * total // light).fillna({"_rows": 0})
+        return heavy.join(df, "left").fillna({"_rows": 0})
 
     rows, sets = sized(rows), sized(_with_defaults(sets))
     small, large = f"_rows <= {limit}", f"_rows > {limit}"

@@ -1,11 +1,12 @@
 """Lookup and as-of joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsignals.functions.sql import aggregate, with_columns
+from barsignals.functions.sql import aggregate, table_bytes, with_columns
 from barsignals.functions.times import DAY, period_no
 from barsignals.operators.ordered import Ordering, running_max
 from barsignals.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, checkpoint, measured_checkpoint
@@ -18,44 +19,58 @@ _MAX_HOT_KEYS = 10_000
 _ORIGIN = "spark_partition_id()"
 
 
-def attach(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    row_bytes: int = 600,
-) -> DataFrame:
-    """Join ``rows`` with a table that has one row, of about ``row_bytes``, per key.
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table with one row per key, whose ``size`` in bytes has been measured.
 
-    The lookup is counted and broadcast if it is small. Otherwise both sides are shuffled,
-    after one more pass over ``rows`` has found the hot keys, which are salted over many tasks.
+    ``load`` may name a column that says how many rows will be joined with each key.
     """
-    lookup, size = measured_checkpoint(lookup, rows="count(*)")
-    return attach_sized(rows, lookup, keys, how, size["rows"] * row_bytes)
 
+    table: DataFrame
+    keys: Sequence[str]
+    size: int
+    load: str | None = None
 
-def attach_sized(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, lookup_bytes: int
-) -> DataFrame:
-    """:func:`attach` for a lookup whose size has been measured already."""
-    keys = list(keys)
-    if lookup_bytes <= MAX_BROADCAST_BYTES.of(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), keys, how)
-
-    key_hash = f"xxhash64({', '.join(keys)})"
-    counts, size = measured_checkpoint(
-        aggregate(rows, [f"{key_hash} AS _hot"], n="count(*)"), total="sum(n)"
-    )
-    per_salt = max(MAX_GROUP_ROWS.of(rows.sparkSession), (size["total"] or 0) // _MAX_HOT_KEYS)
-    hot = counts.where(f"n > {per_salt}").selectExpr("_hot", f"ceil(n / {per_salt}) AS _salts")
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str], load: str | None = None) -> "Lookup":
+        table, measured = measured_checkpoint(table, size=table_bytes(table))
+        return cls(table, keys, measured["size"], load)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Broadcast the table if it is small. Otherwise shuffle both sides, with hot keys salted.
+
+        Without a ``load``, finding the hot keys takes one more pass over ``rows``.
+        """
+        keys = list(self.keys)
+        if self.size <= MAX_BROADCAST_BYTES.of(rows.sparkSession):
+            return rows.join(F.broadcast(self.table), keys, how)
 
-    def salted(df: DataFrame, salt: str) -> DataFrame:
-        marked = df.join(F.broadcast(hot), F.expr(f"{key_hash} = _hot"), "left")
-        return with_columns(marked, _salt=salt).drop("_hot", "_salts")
+        key_hash = f"xxhash64({', '.join(keys)})"
+        loads = with_columns(self.table if self.load else rows, _load=self.load or "1")
+        counts, size = measured_checkpoint(
+            aggregate(loads, [f"{key_hash} AS _hot"], n="sum(_load)").where("n > 1"), total="sum(n)"
+        )
+        per_salt = max(MAX_GROUP_ROWS.of(rows.sparkSession), (size["total"] or 0) // _MAX_HOT_KEYS)
+        hot = counts.where(f"n > {per_salt}").selectExpr("_hot", f"ceil(n / {per_salt}) AS _salts")
 
-    spread = salted(rows, f"pmod({_ORIGIN}, coalesce(_salts, 1))")
-    copies = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+        def salted(df: DataFrame, salt: str) -> DataFrame:
+            marked = df.join(F.broadcast(hot), F.expr(f"{key_hash} = _hot"), "left")
+            return with_columns(marked, _salt=salt).drop("_hot", "_salts")
+
+        spread = salted(rows, f"pmod({_ORIGIN}, coalesce(_salts, 1))")
+        copies = salted(self.table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+        return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def attach(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    load: str | None = None,
+) -> DataFrame:
+    """Join ``rows`` with a table that has one row per key, by way of a :class:`Lookup`."""
+    return Lookup.of(lookup, keys, load).join(rows, how)
 
 
 def history(versions: DataFrame, key: str, since: str, /, **values: str) -> DataFrame:
@@ -74,7 +89,7 @@ def trimmed(versions: DataFrame, rows: DataFrame, at: str = "ts") -> DataFrame:
     """
     key, _, *values = versions.columns
     needed = aggregate(rows, [key], _first=f"min({at})", _last=f"max({at})")
-    known = attach(versions, needed, [key], row_bytes=56).where("_at <= _last")
+    known = attach(versions, needed, [key]).where("_at <= _last")
     greatest = {name: f"max({name})" for name in values}
     return checkpoint(aggregate(known, [key, "greatest(_at, _first) AS _at"], **greatest))
 

@@ -95,7 +95,7 @@ def with_segment(log: DataFrame, gap_seconds: int = SEGMENT_GAP_SECONDS) -> Data
     rows = with_columns(timed(log), period=_period(gap_seconds))
     extents = aggregate(rows, keys, first_ts="min(ts)", last_ts="max(ts)")
     segments = _numbered(extents, gap_seconds).select(*keys, "segment")
-    return attach(rows, segments, keys, row_bytes=64).drop("period")
+    return attach(rows, segments, keys).drop("period")
 
 
 def with_gaps(log: DataFrame, gap_seconds: int = SEGMENT_GAP_SECONDS) -> DataFrame:

@@ -69,7 +69,7 @@ def _block_states(blocks: Blocks, kernel: "_Kernel", start: DataFrame | None) ->
     rows = with_columns(blocks.long, block=f"(bar_no - 1) DIV {blocks.size}")
     if start is not None:
         rows = with_columns(
-            attach(rows, start.drop("block", "sums"), ["symbol"], "left", row_bytes=56),
+            attach(rows, start.drop("block", "sums"), ["symbol"], "left"),
             bar_no="bar_no + coalesce(n_before, 0)",
             previous_close="coalesce(previous_close, close_before)",
         )

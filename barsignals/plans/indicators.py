@@ -102,5 +102,5 @@ def feature_table_refresh(spark: SparkSession, folder: str) -> DataFrame:
     responses = read_table(spark, folder, "fetch_responses")
     bars.merge(ingest.load_responses(responses, f"{output}/responses"))
     features.refresh(bars)
-    dated = attach(features.read(), bars.changes_after(start), ["symbol"], "left", row_bytes=48)
+    dated = attach(features.read(), bars.changes_after(start), ["symbol"], "left")
     return dated.selectExpr(*FEATURE_COLUMNS, "(ts >= first_change) IS TRUE AS refreshed")

@@ -3,7 +3,8 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from barsignals.functions.sql import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -88,6 +90,20 @@ def measure(df: DataFrame, **measures: str) -> dict:
     return observation.get
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have each action inside free its shuffle files as it ends, for results that are stored.
+
+    Otherwise they stay on the executors' disks until the next garbage collection.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def available_tasks(spark: SparkSession) -> int:
     """Enough tasks for the session's data size, and for a few waves on its cores."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

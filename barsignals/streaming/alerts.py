@@ -73,7 +73,7 @@ class StopLossAlerts(StreamJob):
     def _store_snapshots(self, arrived: DataFrame, stored: DataFrame, batch: int) -> DataFrame:
         """Store and return the new snapshots and those whose expiry they may move."""
         bounds = aggregate(arrived, ["account_id"], earliest="min(ts)")
-        same_account = attach(stored, bounds, ["account_id"], row_bytes=32)
+        same_account = attach(stored, bounds, ["account_id"])
         affected = same_account.where("until IS NULL OR until >= earliest").drop("earliest")
         expiring = holdings.with_expiry(arrived.unionByName(affected))
         retimed = checkpoint(with_columns(expiring, first_until="coalesce(first_until, until)"))
@@ -98,5 +98,5 @@ def _traded_during(watches: DataFrame, ticks: DataFrame) -> DataFrame:
     """The watches whose time in force overlaps that of their symbol's ticks."""
     bounds = aggregate(ticks, ["symbol"], earliest="min(ts)", latest="max(ts)")
     overlapping = "since <= latest AND (until IS NULL OR until > earliest)"
-    bounded = attach(watches, bounds, ["symbol"], row_bytes=48)
+    bounded = attach(watches, bounds, ["symbol"])
     return bounded.where(overlapping).drop("earliest", "latest")

@@ -97,7 +97,7 @@ class Retraining(StreamJob):
         spans, days = checkpoint_with_days(self._changed_spans(trained_until), "span_start")
         if days.is_empty and trained_until >= 0:
             return
-        recent = attach(self.bars.read(days.onwards()), spans, ["symbol"], row_bytes=48)
+        recent = attach(self.bars.read(days.onwards()), spans, ["symbol"])
         study = search.GridSearch.of_bars(recent.where("ts > span_start"), search.LIVE, self.grid)
         self.models.write(study.refit_best().drop("current_price"), batch)
 
