@@ -50,7 +50,7 @@ _RESULT_FIELDS = """
     n_train BIGINT, n_test BIGINT, mean ARRAY<DOUBLE>, scale ARRAY<DOUBLE>,
     models ARRAY<STRUCT<
         margin_no: INT, train_positives: BIGINT, test_positives: BIGINT, tp: BIGINT, fp: BIGINT,
-        objective: DOUBLE, coef: ARRAY<DOUBLE>, intercept: DOUBLE>>"""
+        objective: DOUBLE, coef: ARRAY<DOUBLE>, intercept: DOUBLE, failure: STRING>>"""
 _PROGRESS = "_group STRING, fits BINARY, done BOOLEAN"
 _SHARD_KEY = ["_group", "_shard"]
 
@@ -99,7 +99,7 @@ def fit_models(
 
     The result adds ``margin_no``, ``n_train``, ``n_test``, ``train_positives``,
     ``test_positives``, ``mean``, ``scale``, ``coef``, ``intercept``, ``objective``, ``tp`` and
-    ``fp``. The last five are null if a model cannot be fitted, as when a class is missing.
+    ``fp``. The last five are null if a model cannot be fitted, and ``failure`` then says why.
     """
     rows = rows.select(*keys, *_ROW_COLUMNS)
     counts = aggregate(rows, keys, _rows="count(*)", _group=f"to_json({struct(keys)})")
@@ -282,6 +282,7 @@ def _result(fit: Fit) -> dict:
     for i, theta in enumerate(fit.theta.tolist()):
         model = {
             "margin_no": i,
+            "failure": fit.failure(i),
             "train_positives": int(fit.train_classes[i, 1]),
             "test_positives": int(fit.test_classes[i, 1]),
         }

@@ -13,6 +13,9 @@ import numpy as np
 
 from barsignals.settings import CONSTANT_TOLERANCE, FEATURES, SIGNAL_THRESHOLD
 
+ONE_CLASS = "one class"
+
+# Fits need about ten steps. One that is not done after this many is reported as a failure.
 _MAX_STEPS = 200
 # Beyond this the odds would overflow, and the loss grows linearly.
 _MAX_LOG_ODDS = 700.0
@@ -120,6 +123,14 @@ class Fit:
     def done(self) -> bool:
         return self.phase == "done"
 
+    def failure(self, model: int) -> str | None:
+        """Why a finished fit has no result for this model, or None if it has one."""
+        if self.converged[model]:
+            return None
+        if not self.train_classes[model].all():
+            return ONE_CLASS
+        return f"no convergence in {self.steps} steps" if model in self.active else "overflow"
+
     def measure(self, sample: Sample) -> np.ndarray:
         """The sums over ``sample`` that the current phase needs."""
         if self.phase == "count":

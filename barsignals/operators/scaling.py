@@ -18,17 +18,19 @@ _QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 def fit_scaler(rows: DataFrame) -> DataFrame:
     """Per symbol, the features' ``mean`` and population deviation (``scale``), as arrays.
 
-    A constant feature gets scale 1.
+    A feature is ``constant`` if its deviation is lost in the rounding of its mean. It then gets
+    scale 1, and z-scores of exactly 0.
     """
     moments = aggregate(
         rows,
         ["symbol"],
         n_rows="count(*)",
-        mean=array(f"avg({name})" for name in FEATURES),
+        mean=array(f"least(greatest(avg({f}), min({f})), max({f}))" for f in FEATURES),
         scale=array(f"stddev_pop({name})" for name in FEATURES),
     )
-    guarded = f"(m, s) -> IF(s <= {double(CONSTANT_TOLERANCE)} * abs(m), 1D, s)"
-    return with_columns(moments, scale=f"zip_with(mean, scale, {guarded})")
+    is_constant = f"zip_with(mean, scale, (m, s) -> s <= {double(CONSTANT_TOLERANCE)} * abs(m))"
+    flagged = with_columns(moments, constant=is_constant)
+    return with_columns(flagged, scale="zip_with(constant, scale, (c, s) -> IF(c, 1D, s))")
 
 
 def scaler_by_feature(scaler: DataFrame) -> DataFrame:
@@ -42,6 +44,10 @@ def _with_scaler(rows: DataFrame, scaler: DataFrame | None) -> DataFrame:
     if scaler is None:
         rows = checkpoint(rows)
         scaler = fit_scaler(rows)
+    if "constant" in scaler.columns:
+        # Dividing by infinity also removes what rounding has left of a constant's offsets.
+        divisors = "zip_with(constant, scale, (c, s) -> IF(c, double('Infinity'), s))"
+        scaler = with_columns(scaler, scale=divisors)
     return attach(rows, scaler.select("symbol", "mean", "scale"), ["symbol"])
 
 

@@ -13,11 +13,14 @@ from barsignals.operators.features import IS_COMPLETE
 from barsignals.operators.fitting import Workload, fit_models, fit_one_group, margin_list
 from barsignals.operators.joins import attach
 from barsignals.operators.models import MODEL_COLUMNS, with_prediction
+from barsignals.operators.newton import ONE_CLASS
 from barsignals.operators.scaling import fit_scaler, standardize
 from barsignals.operators.splits import fifth, holdout_split
 from barsignals.session import checkpoint, measured_checkpoint
 from barsignals.settings import HORIZON, MARGIN, SPAN_DAYS, SPLIT_SEED
 
+_HAS_BOTH_CLASSES = f"failure IS DISTINCT FROM '{ONE_CLASS}'"
+
 
 def _fit_rows(rows: DataFrame, place: str, features: str = FEATURE_VECTOR) -> DataFrame:
     """Labelled rows in the form that :func:`fit_models` takes."""
@@ -25,18 +28,19 @@ def _fit_rows(rows: DataFrame, place: str, features: str = FEATURE_VECTOR) -> Da
 
 
 def fit_per_symbol(bars: DataFrame, margin: float = MARGIN, horizon: int = HORIZON) -> DataFrame:
-    """A balanced and an unweighted model for each symbol that has both labels."""
+    """A balanced and an unweighted model, or its ``failure``, for each symbol with both labels."""
     rows = checkpoint(labels.training_rows(bars, margin, horizon))
     symbols = with_columns(rows.select("symbol").distinct(), margins=margin_list(margin))
     sets = symbols.selectExpr("*", "posexplode(array(true, false)) AS (set_no, balanced)")
     fitted = fit_models(_fit_rows(rows, "bar_no"), sets, Workload(sets=2))
-    return fitted.where("coef IS NOT NULL").selectExpr(
+    return fitted.where(_HAS_BOTH_CLASSES).selectExpr(
         "symbol",
         "balanced",
         "n_train AS n_rows",
         "train_positives AS n_positive",
         "objective",
         *MODEL_COLUMNS,
+        "failure",
     )
 
 
@@ -52,19 +56,20 @@ def fit_pooled(bars: DataFrame, margin: float = MARGIN, horizon: int = HORIZON)
     )
     pooled = _fit_rows(standardize(rows, scaler), "bar_no", "z")
     fitted = fit_one_group(pooled, sets, size["rows"] or 0)
-    return fitted.where("coef IS NOT NULL").selectExpr(
+    return fitted.where(_HAS_BOTH_CLASSES).selectExpr(
         "n_symbols",
         "n_train AS n_rows",
         "train_positives AS n_positive",
         "objective",
         "coef",
         "intercept",
+        "failure",
     )
 
 
 @dataclass(frozen=True)
 class Holdout:
-    """The models of the trainable symbols, and every labelled row with its prediction."""
+    """Each trainable symbol's model or ``failure``, and every labelled row with its prediction."""
 
     models: DataFrame
     predictions: DataFrame
@@ -86,7 +91,7 @@ def train_holdout(
     )
     fitted = fit_models(_fit_rows(standardize(rows, scaler), "place", "z"), sets)
     models = checkpoint(
-        fitted.where("coef IS NOT NULL").select("symbol", "scaler.*", "coef", "intercept")
+        fitted.where(_HAS_BOTH_CLASSES).select("symbol", "scaler.*", "coef", "intercept", "failure")
     )
     scored = with_prediction(attach(rows, models, ["symbol"], "left"))
     return Holdout(models, scored.select(*BAR_KEY, "label", "is_test", "probability", "predicted"))

@@ -72,12 +72,13 @@ def time_ordered_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def logreg_fit(spark: SparkSession, folder: str) -> DataFrame:
     """A balanced and an unweighted model on each symbol's whole history."""
-    return training.fit_per_symbol(inputs.clean_bars(spark, folder)).drop("mean", "scale")
+    models = training.fit_per_symbol(inputs.clean_bars(spark, folder))
+    return models.drop("mean", "scale", "failure")
 
 
 def logreg_fit_pooled(spark: SparkSession, folder: str) -> DataFrame:
     """One balanced model on all symbols together."""
-    return training.fit_pooled(inputs.clean_bars(spark, folder))
+    return training.fit_pooled(inputs.clean_bars(spark, folder)).drop("failure")
 
 
 def walk_forward_predict(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +115,7 @@ def score_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def refit_best(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's winning definition, refitted on its whole month and applied to its last bar."""
     stored = jobs.refit_job(read_table(spark, folder, "raw_bars"), new_work_folder(spark, "refit"))
-    return stored.drop("as_of", "current_price", "n_bars")
+    return stored.drop("as_of", "current_price", "n_bars", "failure")
 
 
 def holdout_train_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from barsignals.operators import newton
 from barsignals.operators.newton import Fit, Sample, Shard
 
 
@@ -38,12 +39,19 @@ def test_one_class_gives_no_model():
     fit = fitted(np.eye(16), np.ones(16, dtype=bool), balanced=True)
     assert not fit.converged.any()
     assert fit.train_classes.tolist() == [[0, 16]]
+    assert fit.failure(0) == newton.ONE_CLASS
 
 
 def test_features_that_overflow_give_no_model_and_no_error():
     with np.errstate(all="ignore"):
         fit = fitted(np.full((16, 16), 1e308), np.arange(16) > 7, balanced=False)
-    assert not fit.converged.any()
+    assert fit.failure(0) == "overflow"
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(monkeypatch):
+    monkeypatch.setattr(newton, "_MAX_STEPS", 2)
+    fit = fitted(np.eye(16), np.arange(16) > 7, balanced=False)
+    assert fit.failure(0) == "no convergence in 2 steps"
 
 
 def test_a_start_far_from_the_minimum_still_reaches_it():

@@ -9,14 +9,15 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
 from barsignals.jobs import training as jobs
-from barsignals.operators import search
-from barsignals.operators.training import walk_forward
+from barsignals.operators import labels, scaling, search
+from barsignals.operators.training import fit_per_symbol, walk_forward
 from barsignals.plans import inputs, training
 from barsignals.plans.bars_sql import CLEAN_BARS, TRAILING_SPAN
 from barsignals.settings import FEATURES, Grid
 from barsignals.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_same_table
+from tests.rows import bars_of
 
 GRID = Grid(margins_milli=(20, 39, 120), horizons=(3, 17, 68))
 
@@ -53,6 +54,22 @@ def test_each_symbol_gets_the_exact_minimum(request, session, awkward_tables, hi
         assert_same_model(row, model)
 
 
+def test_a_fit_that_fails_is_reported_and_not_left_out(spark):
+    closes = 100 + np.random.default_rng(0).normal(size=200).cumsum()
+    fitted = fit_per_symbol(bars_of(spark, closes, [1.7e308] + [0] * 199)).collect()
+    assert [(row.coef, row.failure) for row in fitted] == [(None, "overflow")] * 2
+
+
+@pytest.mark.parametrize("later_volume", [0, 1e-4], ids=["constant", "within rounding"])
+def test_a_large_constant_feature_has_z_scores_of_zero(spark, later_volume):
+    closes = 100 + np.random.default_rng(0).normal(size=1500).cumsum()
+    bars = bars_of(spark, closes, [98765432109.87] + [later_volume] * 1499)
+    rows = labels.training_rows(bars).checkpoint()
+    standardized = scaling.standardize(rows).selectExpr(f"z[{FEATURES.index('obv')}] AS z")
+    overlaid = scaling.indicator_overlay(rows).where("feature = 'obv'").select("z")
+    assert [row.z for row in standardized.union(overlaid).collect()] == [0.0] * 2 * 1439
+
+
 def test_pooled_model_agrees_with_mllib(spark, awkward_tables):
     (row,) = training.logreg_fit_pooled(spark, awkward_tables).collect()
     rows = training.standardize(spark, awkward_tables).coalesce(1).checkpoint()
