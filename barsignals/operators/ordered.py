@@ -79,6 +79,15 @@ def running_count(condition: str) -> Running:
     )
 
 
+def running_sum(column: str) -> Running:
+    """The total of the non-null values up to and including this row."""
+    return Running(
+        f"sum({column})",
+        f"sum({{summary}}) OVER ({{slices}} {EARLIER})",
+        f"coalesce({{carry}}, 0) + coalesce(sum({column}) OVER ({{rows}} {SO_FAR}), 0)",
+    )
+
+
 def running_max(column: str, include_current: bool = True) -> Running:
     """The greatest non-null value so far."""
     frame = SO_FAR if include_current else EARLIER
@@ -131,19 +140,19 @@ class Ordering:
         sliced = with_columns(df, _slice=self.slice_by)
         if self.bounded:
             return sliced
-        longest, total = _group_sizes(df, self.keys)
-        if longest <= MAX_SERIES_ROWS.of(df.sparkSession):
+        slices = aggregate(sliced, [*self.keys, "_slice"], n="count(*)")
+        size = measure(
+            aggregate(slices, self.keys, n="sum(n)", burst="max(n)"),
+            longest="coalesce(max(n), 0)",
+            total="sum(n)",
+            burst="max(burst)",
+        )
+        if size["longest"] <= MAX_SERIES_ROWS.of(df.sparkSession):
             return None
         limit = MAX_GROUP_ROWS.of(df.sparkSession)
-        if longest <= limit or _group_sizes(sliced, [*self.keys, "_slice"])[0] <= limit:
+        if size["burst"] <= limit:
             return sliced
         # Range bounds are sampled, so they are fixed by a checkpoint before anything uses them.
         sort_key = map(F.expr, [*self.keys, *self.order])
-        ranged = df.repartitionByRange(math.ceil(2 * total / limit), *sort_key)
+        ranged = df.repartitionByRange(math.ceil(2 * size["total"] / limit), *sort_key)
         return checkpoint(with_columns(ranged, _slice="spark_partition_id()"))
-
-
-def _group_sizes(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
-    """The rows of the largest group, and of all groups."""
-    sizes = measure(aggregate(df, keys, n="count(*)"), largest="max(n)", total="sum(n)")
-    return sizes["largest"] or 0, sizes["total"] or 0
