@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsignals.jobs import ingest, logs, trading, training
 from barsignals.operators import search
-from barsignals.operators.retraining import Schedule
+from barsignals.operators.retraining import Retrainer
 from barsignals.plans import catalog, inputs
 from barsignals.session import build_session
 from barsignals.settings import HORIZON, MARGIN, SEGMENT_GAP_SECONDS, SPAN_DAYS, Grid, TradingRules
@@ -66,8 +66,6 @@ def _parser() -> argparse.ArgumentParser:
     streaming = options(
         every={"help": "keep running at this interval, such as '10 seconds'; else catch up once"},
         bar_store={"help": "the trader's bars: 'bars' in the output of another stream"},
-        search_seconds=setting(Schedule.search_seconds, "how often the trader searches the grid"),
-        refit_seconds=setting(Schedule.refit_seconds, "how often the trader refits"),
     )
 
     parser = argparse.ArgumentParser(prog="python -m barsignals")
@@ -85,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     research.add_argument("--time-ordered", action="store_true", help="test on later data only")
     trade = command("trade", "one pass of the trader", data, symbols, rules, grid, span)
     trade.add_argument("--pass-no", type=int, required=True, help="higher for each new pass")
+    command("backtest", "replay the rules on the stored models", data, symbols, rules)
     analyse = command("logs", "build the segmented timeline of a log folder", gap)
     analyse.add_argument("log_folder")
     stream = command("stream", "run a streaming job", data, streaming, rules, grid, span, gap)
@@ -122,6 +121,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
             names = ("raw_bars", "position_snapshots", "account_snapshots", "bot_polls")
             strategy = _settings(TradingRules, args), _settings(Grid, args), args.span_days
             return trading.decision_pass(*map(table, names), output, args.pass_no, *strategy)
+        case "backtest":
+            tables = table("raw_bars"), table("stored_models")
+            return trading.backtest_job(*tables, output, _settings(TradingRules, args))
     job, stream = _stream_job(spark, args, table)
     if args.every:
         job.start(stream, args.every).awaitTermination()
@@ -152,8 +154,8 @@ def _stream_job(
             return job, stream("bot_polls")
         case "sessions":
             return LogSessions(spark, output, args.gap_seconds), stream("decision_log")
-    schedule = Schedule(args.search_seconds, args.refit_seconds, args.span_days, grid)
-    trader = Trader(spark, output, BarStore(spark, args.bar_store), table, rules, schedule)
+    retrainer = Retrainer(grid, args.span_days)
+    trader = Trader(spark, output, BarStore(spark, args.bar_store), table, rules, retrainer)
     return trader, stream("bot_polls")
 
 

@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from barsignals.functions import text
 from barsignals.functions.sql import with_columns
 from barsignals.operators import log_format, log_reports, log_segments
-from barsignals.session import checkpoint
 from barsignals.settings import BOT, SEGMENT_GAP_SECONDS
 from barsignals.sources.log_folder import FILE, read_log_folder, split_log_files
 from barsignals.sources.stored_table import StoredTable
-from barsignals.sources.tables import write_tables
+from barsignals.sources.tables import write_table, write_tables
 
 
 def analyse_logs(
@@ -20,7 +19,7 @@ def analyse_logs(
     Writes and returns ``timeline``, whose files are sorted by bot and time. Also writes
     ``buy_points``, and the lines without a readable time to ``quarantine``.
     """
-    lines = checkpoint(read_log_folder(spark, log_folder))
+    lines = read_log_folder(spark, log_folder)
     timeline = log_segments.with_segment(log_format.decode(lines), gap_seconds).selectExpr(
         *BOT,
         "file_name",
@@ -32,12 +31,13 @@ def analyse_logs(
         "in_position",
         "action <=> 'BUY' AS is_buy",
     )
-    return write_tables(
+    timeline = write_table(timeline.sortWithinPartitions(*BOT, "ts"), f"{output}/timeline")
+    write_tables(
         output,
-        timeline=timeline.sortWithinPartitions(*BOT, "ts"),
         buy_points=log_reports.buy_actions(timeline).select(*BOT, "segment", "ts", "current_price"),
         quarantine=lines.where(f"{text.wall_time('logged_at')} IS NULL"),
-    )["timeline"]
+    )
+    return timeline
 
 
 def archive_logs(archived: DataFrame, files: DataFrame, output: str) -> DataFrame:

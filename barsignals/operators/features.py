@@ -84,6 +84,15 @@ def add_features(bars: DataFrame, *more: Smoother) -> DataFrame:
     return add_smoothed(bars, *FEATURE_SMOOTHERS, *more)
 
 
+def feature_matrix(series: Series) -> np.ndarray:
+    """Bars by features, for a whole series that is in memory. Missing values are NaN."""
+    values = {}
+    for each in FEATURE_SMOOTHERS:
+        sums = each.sums(series, np.zeros(len(each.decays)))
+        values.update(zip(each.outputs, each.values(series, sums[:, 1:])))
+    return np.column_stack([values[name] for name in FEATURES])
+
+
 def feature_table(bars: DataFrame) -> DataFrame:
     """The bars on which all 16 features have a value."""
     return add_features(bars).where(IS_COMPLETE).select(*FEATURE_COLUMNS)

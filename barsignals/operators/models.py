@@ -76,7 +76,7 @@ def predict_asof(features: DataFrame, versions: DataFrame) -> DataFrame:
     usable = checkpoint(usable_versions(versions))
     in_force = history(usable, "symbol", "trained_at", version="struct(trained_at, model_id)")
     paired = asof_join(checkpoint(features), in_force).select(*features.columns, "version.model_id")
-    weights = usable.select("model_id", *MODEL_COLUMNS)
+    weights = usable.select("model_id", "margin_milli", *MODEL_COLUMNS)
     return with_prediction(attach(paired, weights, ["model_id"], "left"))
 
 

@@ -22,6 +22,20 @@ class Series(NamedTuple):
     volume: np.ndarray
     previous_close: np.ndarray
 
+    @classmethod
+    def of(
+        cls,
+        high: np.ndarray,
+        low: np.ndarray,
+        close: np.ndarray,
+        volume: np.ndarray,
+        n_before: int = 0,
+        close_before: float | None = None,
+    ) -> "Series":
+        previous_close = np.append(np.nan if close_before is None else close_before, close[:-1])
+        bar_no = n_before + np.arange(1, len(close) + 1)
+        return cls(bar_no, high, low, close, volume, previous_close)
+
     def from_bar(self, first: int, values: np.ndarray) -> np.ndarray:
         return np.where(self.bar_no >= first, values, np.nan)
 

@@ -154,6 +154,5 @@ class _Kernel:
 
 
 def _series(rows: pa.Table, n_before: int, close_before: float | None) -> Series:
-    high, low, close, volume = (rows[name].to_numpy() for name in INPUT_COLUMNS[len(BAR_KEY) :])
-    previous_close = np.append(np.nan if close_before is None else close_before, close[:-1])
-    return Series(n_before + np.arange(1, len(rows) + 1), high, low, close, volume, previous_close)
+    numbers = (rows[name].to_numpy() for name in INPUT_COLUMNS[len(BAR_KEY) :])
+    return Series.of(*numbers, n_before, close_before)

@@ -123,19 +123,23 @@ SELECT DISTINCT tick_id, symbol, ts, price, quantity FROM price_ticks
 WHERE symbol <> '' AND ts IS NOT NULL AND isfinite(price) AND isfinite(quantity)
 """
 
-HOURLY_BARS = f"""
+_TIMELY_TICKS = f"{VALID_TICKS} AND received_at >= ts AND received_at < ts + INTERVAL 72 HOUR"
+
+_HOURLY_BARS_OF = """
 SELECT symbol, start AS ts, first(price ORDER BY traded_at, tick_id) AS open, max(price) AS high,
     min(price) AS low, last(price ORDER BY traded_at, tick_id) AS close,
     sum(quantity) AS volume, count(*) AS n_ticks
 FROM (SELECT * RENAME (ts AS traded_at),
           timezone('UTC', date_trunc('hour', timezone('UTC', ts))) AS start
-      FROM ({VALID_TICKS}))
+      FROM ({ticks}))
 GROUP BY symbol, start
 """
 
+HOURLY_BARS = _HOURLY_BARS_OF.format(ticks=VALID_TICKS)
+
 CLOSED_HOURLY_BARS = f"""
-SELECT * FROM ({HOURLY_BARS})
-WHERE ts + INTERVAL 1 HOUR <= (SELECT max(ts) FROM ({VALID_TICKS})) - INTERVAL 72 HOUR
+SELECT * FROM ({_HOURLY_BARS_OF.format(ticks=_TIMELY_TICKS)})
+WHERE ts + INTERVAL 1 HOUR <= (SELECT max(ts) FROM ({_TIMELY_TICKS})) - INTERVAL 72 HOUR
 """
 
 ROLLED_UP_BARS = f"""

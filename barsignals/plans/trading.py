@@ -112,3 +112,9 @@ def live_decision_job(spark: SparkSession, folder: str) -> DataFrame:
         "amount",
         "limit_price",
     )
+
+
+def strategy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The trades that the rules would have made on the stored models, and what they earned."""
+    tables = (read_table(spark, folder, name) for name in ("raw_bars", "stored_models"))
+    return jobs.backtest_job(*tables, new_work_folder(spark, "backtest"))

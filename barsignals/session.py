@@ -34,6 +34,8 @@ MAX_GROUP_ROWS = Limit("spark.barsignals.maxGroupRows", 1_000_000)
 MAX_BROADCAST_BYTES = Limit("spark.barsignals.maxBroadcastBytes", 32 << 20)
 # Models on more rows are fitted across tasks.
 MAX_FIT_ROWS = Limit("spark.barsignals.maxFitRows", 100_000)
+# A stored table's folder with more rows is partitioned.
+MAX_PARTITION_ROWS = Limit("spark.barsignals.maxPartitionRows", 500_000)
 
 
 def build_session(

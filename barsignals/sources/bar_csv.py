@@ -1,11 +1,11 @@
-"""The bar history as headed CSV files in ``<folder>/bars_csv/symbol=<percent-encoded>``."""
+"""The bar history as headed CSV files in ``<folder>/bars_csv/symbol=<encoded name>``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignals.functions.sql import with_columns
 from barsignals.operators.bars import BAR_KEY, OHLCV
 from barsignals.session import checkpoint
-from barsignals.sources.files import for_path, from_path
+from barsignals.sources.names import for_path, remember_names, restore_names
 
 _OPTIONS = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX", "timeZone": "UTC"}
 _SCHEMA = ", ".join(["ts TIMESTAMP", *(f"{name} DOUBLE" for name in OHLCV), "symbol STRING"])
@@ -13,13 +13,14 @@ _SCHEMA = ", ".join(["ts TIMESTAMP", *(f"{name} DOUBLE" for name in OHLCV), "sym
 
 def write_bars_csv(bars: DataFrame, folder: str) -> None:
     """Replace the export. A long series is cut into files of consecutive bars."""
-    encoded = with_columns(bars.select(*BAR_KEY, *OHLCV), symbol=for_path("symbol"))
-    ranged = checkpoint(encoded).repartitionByRange(*BAR_KEY)
+    bars = checkpoint(bars.select(*BAR_KEY, *OHLCV))
+    ranged = with_columns(bars, symbol=for_path("symbol")).repartitionByRange(*BAR_KEY)
     writer = ranged.sortWithinPartitions(*BAR_KEY).write.partitionBy("symbol").mode("overwrite")
     writer.options(partitionOverwriteMode="static", **_OPTIONS).csv(f"{folder}/bars_csv")
+    remember_names(bars.select("symbol").distinct(), f"{folder}/bars_csv", "symbol")
 
 
 def read_bars_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The exported bars, with exactly the values that were written."""
     stored = spark.read.schema(_SCHEMA).options(**_OPTIONS).csv(f"{folder}/bars_csv")
-    return with_columns(stored, symbol=from_path("symbol")).select(*BAR_KEY, *OHLCV)
+    return restore_names(stored, f"{folder}/bars_csv", "symbol").select(*BAR_KEY, *OHLCV)

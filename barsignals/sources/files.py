@@ -2,23 +2,16 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
-
-def for_path(name: str) -> str:
-    """SQL that percent-encodes a name, so that any file system and any locale can hold it."""
-    return f"replace(url_encode({name}), '+', '%20')"
-
-
-def from_path(name: str) -> str:
-    """SQL that undoes :func:`for_path`. A name that was never encoded stays as it is."""
-    return f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name})"
+_BUFFER = 1 << 16
 
 
 class Folder:
@@ -57,6 +50,10 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, target):
             raise FileExistsError(f"another writer has published {self.uri}/{name}")
 
+    def remove(self, name: str) -> None:
+        """Remove a draft that the caller has just written."""
+        self._fs.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._root.suffix(f"/{name}")
 
@@ -70,29 +67,66 @@ def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ())
     Arrow. A file has one writer, which never holds more than a batch of it. It is moved into
     place when complete, which makes a retried task harmless.
     """
+    _for_each_file(pieces, folder, ["path"], order, _replace_file)
+
+
+def append_text_files(pieces: DataFrame, folder: str, order: Sequence[str]) -> None:
+    """Like :func:`write_text_files`, but a file's pieces follow its first ``start`` bytes.
+
+    Whatever an earlier attempt has appended already is skipped, so that a retry completes the file
+    and repeats nothing. A store that cannot append gets an extended copy instead.
+    """
+    _for_each_file(pieces, folder, ["path", "start"], order, _extend_file)
+
+
+def _for_each_file(
+    pieces: DataFrame, folder: str, file: Sequence[str], order: Sequence[str], write: Callable
+) -> None:
     target = Folder(pieces.sparkSession, folder)
     target.create()
     uri = target.uri
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _arrow_file_system(uri)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for path, texts in groupby(rows, key=itemgetter(0)):
-            parent = posixpath.dirname(f"{root}/{path}")
-            draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-            system.create_dir(parent)
-            with system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as file:
-                for _, text in texts:
-                    file.write(text.encode())
-            system.move(draft, f"{root}/{path}")
+        for (path, *details), texts in groupby(rows, key=itemgetter(slice(-1))):
+            write(system, f"{root}/{path}", (row[-1].encode() for row in texts), *details)
         return iter(())
 
     if order:
         pieces = pieces.repartition("path").sortWithinPartitions("path", *order)
-    written = pieces.select("path", "text").mapInArrow(write, "path STRING")
+    written = pieces.select(*file, "text").mapInArrow(write_all, "path STRING")
     written.write.format("noop").mode("append").save()
 
 
+def _replace_file(system: pafs.FileSystem, path: str, content: Iterable[bytes]) -> None:
+    parent = posixpath.dirname(path)
+    draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+    system.create_dir(parent)
+    with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER) as file:
+        for piece in content:
+            file.write(piece)
+    system.move(draft, path)
+
+
+def _extend_file(system: pafs.FileSystem, path: str, content: Iterable[bytes], start: int) -> None:
+    size = system.get_file_info(path).size
+    if (size or 0) < start:
+        raise OSError(f"{path} has lost some of the {start} bytes that were written to it")
+    if size is None:
+        return _replace_file(system, path, content)
+    try:
+        file = system.open_append_stream(path, compression=None, buffer_size=_BUFFER)
+    except NotImplementedError:
+        with system.open_input_file(path) as old:
+            earlier = iter(partial(old.get_stream(0, start).read, _BUFFER), b"")
+            return _replace_file(system, path, chain(earlier, content))
+    with file:
+        for piece in content:
+            file.write(piece[max(size - start, 0) :])
+            start += len(piece)
+
+
 def _arrow_file_system(uri: str) -> tuple[pafs.FileSystem, str]:
     scheme, _, path = uri.partition(":")
     if scheme == "file":

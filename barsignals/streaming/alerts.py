@@ -7,7 +7,8 @@ from barsignals.operators import holdings
 from barsignals.operators.joins import attach
 from barsignals.session import checkpoint
 from barsignals.settings import TradingRules
-from barsignals.sources.stored_table import StoredTable, checkpoint_with_days
+from barsignals.sources.cells import Batch
+from barsignals.sources.stored_table import StoredTable
 from barsignals.sources.tables import concurrently
 from barsignals.streaming.bars import TickStore
 from barsignals.streaming.job import StreamJob
@@ -36,7 +37,7 @@ class StopLossAlerts(StreamJob):
         super().__init__(spark, output)
         self.rules = rules
         self.ticks = TickStore(spark, f"{output}/ticks")
-        self.alerts = StoredTable(spark, f"{output}/alerts", _ALERT_KEY, time="since")
+        self.alerts = StoredTable(spark, f"{output}/alerts", _ALERT_KEY, "since", "symbol")
         # A replaced snapshot is filed under its first expiry, which can only move earlier. A batch
         # thus skips all snapshots that had expired before its own earliest row.
         self.newest = StoredTable(spark, f"{output}/newest_snapshots", ["account_id"])
@@ -47,24 +48,24 @@ class StopLossAlerts(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         if self.alerts.batch >= batch:
             return
-        rows, days = checkpoint_with_days(rows, "coalesce(snapshot.ts, tick.ts)")
-        listed = holdings.with_holdings(rows.select("snapshot.*"))
-        arrived, snapshot_days = checkpoint_with_days(
-            listed.selectExpr(*holdings.SNAPSHOT_KEY, "holdings", *_NO_EXPIRY)
-        )
+        events = Batch.of(rows, "coalesce(snapshot.ts, tick.ts)", key=None)
+        listed = holdings.with_holdings(events.rows.select("snapshot.*"))
+        arrived = checkpoint(listed.selectExpr(*holdings.SNAPSHOT_KEY, "holdings", *_NO_EXPIRY))
         stored = self.newest.read(before=batch, like=arrived).unionByName(
-            self.replaced.read(days.onwards(), before=batch, like=arrived)
+            self.replaced.read(events.cells.onwards(), before=batch, like=arrived)
         )
         new_ticks, retimed = concurrently(
             self.spark,
-            lambda: self.ticks.add(rows.select("tick.*"), batch),
+            lambda: self.ticks.add(events.rows.select("tick.*"), batch),
             lambda: self._store_snapshots(arrived, stored, batch),
         )
         watches, ticks = holdings.stop_watches(retimed), new_ticks
         if self.alerts.batch >= 0:
             others = holdings.stop_watches(stored.join(retimed, "snapshot_id", "left_anti"))
             watches = watches.unionByName(_traded_during(others, new_ticks))
-            ticks = ticks.unionByName(self.ticks.read(snapshot_days.onwards(), before=batch))
+            opened = Batch.of(holdings.stop_watches(arrived).select("symbol", "since"), "since")
+            since = opened.cells.onwards()
+            ticks = ticks.unionByName(self.ticks.read_for(opened, ["symbol"], since, before=batch))
         self._update_alerts(watches, ticks, batch)
 
     def result(self) -> DataFrame:
@@ -82,13 +83,14 @@ class StopLossAlerts(StreamJob):
         return retimed
 
     def _update_alerts(self, watches: DataFrame, ticks: DataFrame, batch: int) -> None:
-        watches, days = checkpoint_with_days(watches, "since")
-        found = holdings.stop_loss_alerts(watches, ticks, self.rules)
+        watched = Batch.of(watches, "since")
+        found = holdings.stop_loss_alerts(watched.rows, ticks, self.rules)
         if self.alerts.batch < 0:
             self.alerts.write(found, batch)
             return
-        raised = self.alerts.read(days).select(*_ALERT_KEY, "tick_id", "ts", "price")
-        raised = checkpoint(watches.join(raised, _ALERT_KEY))
+        stored = self.alerts.read_for(watched, _ALERT_KEY)
+        hits = stored.select(*_ALERT_KEY, "tick_id", "ts", "price")
+        raised = checkpoint(watched.rows.join(hits, _ALERT_KEY))
         candidates = found.unionByName(raised.where("until IS NULL OR ts < until"))
         first = checkpoint(greatest_per_key(candidates, _ALERT_KEY, _EARLIEST))
         self.alerts.write(first, batch, deleted=raised.join(first, _ALERT_KEY, "left_anti"))

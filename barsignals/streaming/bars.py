@@ -7,10 +7,10 @@ from barsignals.functions.times import DAY
 from barsignals.jobs import ingest
 from barsignals.operators import bars, search
 from barsignals.operators.bars import BAR_KEY
-from barsignals.operators.joins import attach
 from barsignals.settings import SPAN_DAYS, Grid
 from barsignals.sources.bar_store import BarStore, FeatureStore
-from barsignals.sources.stored_table import StoredTable, checkpoint_with_days
+from barsignals.sources.cells import Batch
+from barsignals.sources.stored_table import StoredTable
 from barsignals.streaming.job import StreamJob
 
 
@@ -18,13 +18,13 @@ class TickStore(StoredTable):
     """Every valid tick that has arrived, once."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, time="ts")
+        super().__init__(spark, path, time="ts", bucket_by="symbol")
 
     def add(self, ticks: DataFrame, batch: int) -> DataFrame:
-        """Store a batch's unseen ticks and return them. A copy has its original's time."""
-        valid, days = checkpoint_with_days(bars.valid_ticks(ticks))
-        seen = self.read(days, before=batch, like=valid)
-        unseen = valid.join(seen, "tick_id", "left_anti")
+        """Store a batch's unseen ticks and return them. A copy lies in its original's cell."""
+        valid = Batch.of(bars.valid_ticks(ticks))
+        seen = self.read_for(valid, ["tick_id"], before=batch)
+        unseen = valid.rows.join(seen, "tick_id", "left_anti")
         self.write(with_columns(unseen, batch=f"{batch}L"), batch)
         return self.read_recent(batch - 1).where(f"batch = {batch}")
 
@@ -36,14 +36,13 @@ class BarsFromTicks(StreamJob):
         super().__init__(spark, output)
         self.interval = interval
         self.ticks = TickStore(spark, f"{output}/ticks")
-        self.bars = StoredTable(spark, f"{output}/bars", BAR_KEY, time="ts")
+        self.bars = StoredTable(spark, f"{output}/bars", BAR_KEY, time="ts", bucket_by="symbol")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         fragments = bars.tick_fragments(self.ticks.add(rows, batch), self.interval)
-        arrived, days = checkpoint_with_days(bars.merge_fragments(fragments))
-        stored = self.bars.read(days, before=batch, like=arrived)
-        touched = stored.join(arrived, BAR_KEY, "left_semi")
-        self.bars.write(bars.merge_fragments(arrived.unionByName(touched)), batch)
+        arrived = Batch.of(bars.merge_fragments(fragments))
+        touched = self.bars.read_for(arrived, BAR_KEY, before=batch)
+        self.bars.write(bars.merge_fragments(arrived.rows.unionByName(touched)), batch)
 
     def result(self) -> DataFrame:
         return self.bars.read().drop("first_tick", "last_tick")
@@ -94,10 +93,11 @@ class Retraining(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         ingest.merge_records(self.bars, rows, self.batch_folder(batch), batch)
         trained_until = self.models.batch
-        spans, days = checkpoint_with_days(self._changed_spans(trained_until), "span_start")
-        if days.is_empty and trained_until >= 0:
+        spans = Batch.of(self._changed_spans(trained_until), "span_start")
+        if not spans.size and trained_until >= 0:
             return
-        recent = attach(self.bars.read(days.onwards()), spans, ["symbol"])
+        stored = self.bars.read_for(spans, ["symbol"], spans.cells.onwards())
+        recent = spans.lookup(["symbol"], "span_start").join(stored)
         study = search.GridSearch.of_bars(recent.where("ts > span_start"), search.LIVE, self.grid)
         self.models.write(study.refit_best().drop("current_price"), batch)
 

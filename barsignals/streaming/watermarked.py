@@ -1,20 +1,40 @@
 """Final bars for readers that cannot take revisions, from Spark's own windowed state.
 
 Unlike :class:`bars.BarsFromTicks`, this waits a fixed time for late trades, emits each bar once
-and then forgets it, so its state stays bounded. Trades that come later still are left out.
+and then forgets it, so its state stays bounded.
+
+Whether a trade counts is judged by its own ``received_at``, and so does not depend on batches. One
+that came too late, or is dated after its arrival and would push the watermark ahead of all the
+others, goes to the table ``set_aside``. While files land in the order of arrival, no trade that
+counts can then be behind the watermark.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from barsignals.functions.sql import aggregate
+from barsignals.functions.sql import aggregate, with_columns
+from barsignals.functions.times import DAY
 from barsignals.operators.bars import IS_VALID_TICK, OHLCV
 
 
-def closed_bars(ticks: DataFrame, lateness: str = "3 days", length: str = "1 hour") -> DataFrame:
-    """A stream of the bars that ended at least ``lateness`` before the newest trade."""
-    valid = ticks.where(IS_VALID_TICK).withWatermark("ts", lateness)
-    return aggregate(
-        valid.dropDuplicates(["tick_id", "ts"]),
+def append_closed_bars(
+    ticks: DataFrame, output: str, lateness_seconds: int = 3 * DAY, length: str = "1 hour"
+) -> DataFrame:
+    """Work off the stream's backlog into ``<output>/bars`` exactly once, and return all bars.
+
+    A bar is closed once it ended ``lateness_seconds`` before the newest trade. If files landed so
+    far out of order that Spark had to ignore trades, this raises an error instead of hiding it.
+    """
+    delay = "unix_micros(received_at) - unix_micros(ts)"
+    judged = with_columns(
+        ticks,
+        reason=f"""CASE WHEN ({IS_VALID_TICK}) IS NOT TRUE THEN 'invalid'
+            WHEN {delay} < 0 THEN 'dated after its arrival'
+            WHEN {delay} >= {lateness_seconds * 1_000_000}L THEN 'too late' END""",
+    )
+    timely = judged.where("reason IS NULL").withWatermark("ts", f"{lateness_seconds} seconds")
+    bars = aggregate(
+        timely.dropDuplicates(["tick_id", "ts"]),
         ["symbol", f"window(ts, '{length}') AS period"],
         open="min_by(price, struct(ts, tick_id))",
         high="max(price)",
@@ -24,13 +44,18 @@ def closed_bars(ticks: DataFrame, lateness: str = "3 days", length: str = "1 hou
         n_ticks="count(*)",
     ).selectExpr("symbol", "period.start AS ts", *OHLCV, "n_ticks")
 
+    _append(judged.where("reason IS NOT NULL"), output, "set_aside")
+    batches = _append(bars, output, "bars").recentProgress
+    if missed := sum(state.numRowsDroppedByWatermark for b in batches for state in b.stateOperators):
+        raise RuntimeError(f"{missed} trades landed out of order and are in no bar of {output}")
+    return ticks.sparkSession.read.schema(bars.schema).parquet(f"{output}/bars")
+
 
-def append_backlog(stream: DataFrame, output: str) -> DataFrame:
-    """Append what the stream has ready to ``<output>/rows``, exactly once, and return all rows."""
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{output}/offsets")
-    query = writer.trigger(availableNow=True).start(f"{output}/rows")
+def _append(stream: DataFrame, output: str, name: str) -> StreamingQuery:
+    writer = stream.writeStream.option("checkpointLocation", f"{output}/offsets/{name}")
+    query = writer.trigger(availableNow=True).start(f"{output}/{name}", "parquet")
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    return stream.sparkSession.read.schema(stream.schema).parquet(f"{output}/rows")
+    return query

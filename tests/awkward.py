@@ -19,6 +19,8 @@ START = datetime(2024, 3, 1, tzinfo=UTC)
 HOUR = timedelta(hours=1)
 BUSY = "BUSY"
 LENGTHS = {BUSY: 640, "busy": 130, " é/ü%=+ ": 120, "007": 50, "_x": 49, "FLAT": 70, "FALL": 90}
+# Too long for a file name once it is percent-encoded.
+LONG_NAME = "長" * 30
 NO_NUMBERS = [None, "", "NaN", "Infinity", "1,204.50", "1d", "0x1p3", "1e999", "\t5", "5\n", "٣"]
 NO_TIMES = [None, "2024-02-30T00:00:00Z", "2024-03-01", "2024-03-01T24:00:00Z", "soon"]
 
@@ -41,6 +43,7 @@ def tables() -> dict[str, list[tuple]]:
     """The rows of every input table, shuffled."""
     draw = random.Random(7)
     bars = {symbol: _bars(draw, symbol, length) for symbol, length in LENGTHS.items()}
+    bars[LONG_NAME] = _bars(random.Random(8), LONG_NAME, 2)
     rows = {
         "raw_bars": _raw_bars(draw, bars),
         "price_ticks": _ticks(draw),
@@ -201,6 +204,7 @@ def _polls(draw: random.Random) -> list[tuple]:
         rows += [(*bot, started, started + timedelta(minutes=40 * n)) for n in range(4)]
     crowded = START + HOUR * 220
     rows += [(1, BUSY, crowded + timedelta(microseconds=n % 2), crowded) for n in range(120)]
+    rows.append((1, LONG_NAME, START, crowded))
     rows = _numbered(rows)
     return rows + draw.sample(rows, 30)
 
@@ -267,7 +271,9 @@ def _log_files(draw: random.Random) -> list[tuple]:
         ("quotes.csv", odd_quotes),
         ("header.csv", ",".join(titles)),
         ("empty.csv", ""),
+        ("marked.csv", "\ufeff" + content(usual, "\n")),
+        *((LONG_NAME + ending, content(usual, "\n")) for ending in (".csv", ".txt")),
         *((name, content(usual, "\n")) for name in ("a.CSV", "a.txt", "a.csv.bak", "")),
     ]
-    symbols = (BUSY, " é/ü%=+ ", "", "..")
+    symbols = (BUSY, " é/ü%=+ ", "", "..", LONG_NAME * 20)
     return _numbered([(1, symbol, *file) for symbol in symbols for file in files])

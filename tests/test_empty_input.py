@@ -21,6 +21,7 @@ QUERIES = [
     scoring.classification_report,
     trading.live_decision_job,
     trading.decision_log_write,
+    trading.strategy_backtest,
     logs.log_analysis_job,
     logs.log_union,
     logs.log_buy_outcomes,

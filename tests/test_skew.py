@@ -10,7 +10,8 @@ from barsignals.operators import first_passage, joins, ordered
 from barsignals.operators.blocks import BLOCK_KEY, Blocks
 from barsignals.operators.ordered import Ordering, Running
 from barsignals.plans import logs
-from barsignals.sources.stored_table import Days, StoredTable
+from barsignals.sources.cells import ALL_BUCKETS, Cells
+from barsignals.sources.stored_table import StoredTable
 from tests.compare import assert_same_table
 from tests.rows import bars_of, tuples, values
 
@@ -126,6 +127,6 @@ def test_a_salted_join_reads_only_the_fields_that_it_uses(cramped, awkward_table
 def test_the_days_of_a_read_reach_the_scan(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["ts"], time="ts")
     for _ in range(2):
-        table.write(values(spark, "ts", "timestamp_seconds(0)"))
-    scans = re.findall(r"PushedFilters: .*", plan_of(table.read(Days(3, 4))))
+        table.write(values(spark, "ts", "timestamp_seconds(0)", "timestamp_seconds(300000)"))
+    scans = re.findall(r"PushedFilters: .*", plan_of(table.read(Cells(((3, 4, ALL_BUCKETS),)))))
     assert scans and all("GreaterThanOrEqual(_day,3)" in scan for scan in scans)

@@ -16,9 +16,10 @@ from barsignals.operators import bars, decisions, holdings, log_format
 from barsignals.plans import bars_sql, indicators_sql, inputs, logs_sql, scoring_sql
 from barsignals.sources.bar_csv import read_bars_csv, write_bars_csv
 from barsignals.sources.bar_store import BarStore, FeatureStore
-from barsignals.sources.files import Folder
+from barsignals.sources.cells import ALL_BUCKETS, Cells
+from barsignals.sources.files import Folder, append_text_files
 from barsignals.sources.log_folder import read_log_folder, split_log_files
-from barsignals.sources.stored_table import Days, StoredTable
+from barsignals.sources.stored_table import StoredTable
 from barsignals.sources.tables import read_files, read_table
 from tests import awkward
 from tests.compare import assert_same_table, run_sql
@@ -52,7 +53,7 @@ def test_a_repeated_or_stopped_write_leaves_no_trace(spark, tmp_path):
     assert tuples(table.read(), "n", "n") == [(1,)]
     table.write(second, 1)
     assert tuples(table.read(), "n", "n") == [(1,), (2,)]
-    assert tuples(table.read(Days(2, 9)), "n", "n") == [(2,)]
+    assert tuples(table.read(Cells(((2, 9, ALL_BUCKETS),))), "n", "n") == [(2,)]
     assert tuples(table.read_recent(0), "n", "n") == [(2,)]
 
 
@@ -199,6 +200,14 @@ def test_written_logs_read_back_as_the_decisions(spark, awkward_tables, tmp_path
     )
 
 
+def test_an_append_that_stopped_inside_a_character_is_completed(spark, tmp_path):
+    pieces = values(spark, "path, start, text", "'log', 4L, 'bé'", "'log', 4L, 'aé'")
+    (tmp_path / "log").write_bytes("old aébé".encode()[:-1])
+    for _ in range(2):
+        append_text_files(pieces, str(tmp_path), ["text"])
+        assert (tmp_path / "log").read_bytes() == "old aébé".encode()
+
+
 def test_a_large_file_in_a_plain_folder_is_read_in_splits(spark, tmp_path):
     Path(tmp_path, "one.csv").write_text("\nBuy Price,Action\n" + "1,Action\n2,HOLD\n" * 500)
     splitting = spark.newSession()

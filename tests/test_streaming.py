@@ -112,16 +112,22 @@ def test_retraining_follows_the_span_of_changed_symbols(spark, awkward_tables, t
     assert_same_table(models, expected.drop("current_price"))
 
 
-def test_closed_bars_wait_for_late_trades_and_come_once(spark, tmp_path):
-    def closed_after(*ticks: tuple[int, float, float]) -> list[tuple]:
+def test_closed_bars_wait_for_late_trades_and_lose_none(spark, tmp_path):
+    def closed_after(*ticks: tuple[int, float, float, float]) -> list[tuple]:
         start, hour = awkward.START, awkward.HOUR
-        rows = [(n, "A", start + hours * hour, price, 1.0, start) for n, hours, price in ticks]
+        rows = [(n, "A", start + at * hour, p, 1.0, start + got * hour) for n, at, got, p in ticks]
         deliver(tmp_path, "price_ticks", rows)
-        bars = watermarked.closed_bars(stream_table(spark, str(tmp_path), "price_ticks"), "2 hours")
-        stored = watermarked.append_backlog(bars, str(tmp_path / "out"))
+        stream = stream_table(spark, str(tmp_path), "price_ticks")
+        stored = watermarked.append_closed_bars(stream, str(tmp_path / "out"), 2 * 3600)
         return tuples(stored, "ts", "hour(ts)", "open", "high", "low", "close", "n_ticks")
 
-    assert closed_after((1, 0.5, 10.0), (2, 0.75, 12.0), (3, 2.25, 20.0)) == []
+    early, future_dated = (1, 0.5, 0.5, 10.0), (8, 900, 1, 5.0)
+    assert closed_after(early, (2, 0.75, 1, 12.0), future_dated, (3, 2.25, 2.25, 20.0)) == []
     first = [(0, 11, 12, 10, 12, 3)]
-    assert closed_after((1, 0.5, 10.0), (4, 0.3, 11.0), (5, 3.5, 30.0)) == first
-    assert closed_after((6, 0.9, 99.0), (7, 5.5, 1.0)) == [*first, (2, 20, 20, 20, 20, 1)]
+    assert closed_after(early, (4, 0.3, 2.25, 11.0), (5, 3.5, 3.5, 30.0)) == first
+    assert closed_after((6, 0.9, 5, 99.0), (7, 5.5, 5.5, 1.0)) == [*first, (2, 20, 20, 20, 20, 1)]
+    set_aside = spark.read.parquet(str(tmp_path / "out/set_aside"))
+    assert tuples(set_aside, "tick_id", "tick_id", "reason") == [
+        (6, "too late"),
+        (8, "dated after its arrival"),
+    ]
