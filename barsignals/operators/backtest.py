@@ -18,7 +18,7 @@ from barsignals.operators.first_passage import first_passage
 from barsignals.operators.joins import Lookup
 from barsignals.operators.models import predict_asof
 from barsignals.operators.ordered import running_count, running_sum
-from barsignals.session import MAX_SERIES_ROWS, checkpoint, measured_checkpoint
+from barsignals.session import MAX_SERIES_ROWS, checkpoint, materialize, measured_checkpoint
 from barsignals.settings import TradingRules
 
 _STEP = ["symbol", "step"]
@@ -80,10 +80,10 @@ def follow_chain(steps: DataFrame) -> DataFrame:
         jumps = Lookup.of(jumps.drop("block"), _STEP)
         while jumps.size:
             landed = jumps.join(entered).selectExpr("symbol", "target AS step")
-            entered = checkpoint(entered.union(landed).repartition(*_STEP))
+            entered = materialize(entered.union(landed))
             onward = jumps.table.selectExpr("symbol", "step AS origin", "target AS step")
             doubled = jumps.join(onward).selectExpr("symbol", "origin AS step", "target")
-            jumps = Lookup.of(doubled, _STEP)
+            jumps = Lookup.of(materialize(doubled), _STEP)
     marked = links.join(with_columns(entered, is_entered="true"), _STEP, "left")
     visited = marked.groupBy("symbol", "block").applyInArrow(_visit, "symbol STRING, step BIGINT")
     return steps.join(visited, _STEP, "left_semi").select(steps.columns)

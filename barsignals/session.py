@@ -79,6 +79,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, of which a reader loads only the columns it needs.
+
+    Loops of joins need this too. A checkpoint keeps its plan's estimated size, which every join
+    multiplies, until the planner does nothing but multiply huge numbers. Files have a true size.
+    """
+    path = new_work_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def measured_checkpoint(df: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
     """Checkpoint ``df`` and take aggregates of it in the same pass."""
     observation = Observation()
