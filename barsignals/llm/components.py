@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from barsignals.functions.sql import aggregate
 from barsignals.operators.joins import Lookup
-from barsignals.session import checkpoint
+from barsignals.session import materialize
 
 # The end of an edge whose least neighbour is looked up, and the edge that then replaces it.
 _LARGE_STAR = ("low", ["high", "coalesce(least, low) AS low"])
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     for end, moved in cycle([_SMALL_STAR, _LARGE_STAR]):
-        edges = checkpoint(edges.distinct())
+        edges = materialize(edges.distinct())
         ends = edges.selectExpr("explode(array(high, low)) AS node", "low")
         nodes = aggregate(ends, ["node"], least="min(low)", degree="count(*)")
         # In a star, a node with a smaller neighbour has no other.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from barsignals.functions.sql import aggregate, with_columns
 from barsignals.llm.arrays import cut_at, places_within, regroup, utf8_bytes
 from barsignals.llm.rows import ROW_KEY, keep_largest_id
-from barsignals.session import checkpoint, measured_checkpoint, shuffles_released
+from barsignals.session import checkpoint, materialize, measured_checkpoint, shuffles_released
 
 _BATCH_BYTES = 8 << 20
 # A name is its partition's number followed by this many bits of rank inside the partition.
@@ -122,7 +122,7 @@ def _name_keys(items: DataFrame) -> tuple[DataFrame, int]:
     )
     schema = ordered.withColumnRenamed("lead", "name").schema.toNullable()
     ranked, found = measured_checkpoint(ordered.mapInArrow(_rank_keys, schema), widest="max(width)")
-    renames = (
+    renames = materialize(
         ranked.where("key IS NOT NULL")
         .selectExpr("name", "min(name) OVER (PARTITION BY key) AS shared_name")
         .where("name != shared_name")

@@ -11,8 +11,7 @@ from barsignals.functions.sql import aggregate, double
 from barsignals.llm.rows import ROW_KEY, Passengers
 from barsignals.llm.text import WORD, let, lines, words
 from barsignals.operators.joins import attach
-from barsignals.session import new_work_folder
-from barsignals.sources.tables import write_table
+from barsignals.session import materialize
 
 
 @dataclass(frozen=True)
@@ -44,9 +43,8 @@ def remove_frequent_lines(
     )
     normalised = "regexp_replace(lower(line), '[0-9]+', '0')"
     summary = let("w", words(normalised), "named_struct('hash', xxhash64(w), 'words', size(w))")
-    hashed = write_table(
-        keyed.selectExpr("row_key", "host", f"transform({lines('text')}, line -> {summary}) AS l"),
-        new_work_folder(docs.sparkSession, "lines"),
+    hashed = materialize(
+        keyed.selectExpr("row_key", "host", f"transform({lines('text')}, line -> {summary}) AS l")
     )
     losses = _losses(hashed, _frequent_lines(hashed, limits))
     marked = attach(keyed, losses, ["row_key", "host"], "left", load="repeats")

@@ -20,8 +20,7 @@ from barsignals.llm.corpus import Chunk, Corpus
 from barsignals.llm.key_table import Answers, Columns, KeyTable
 from barsignals.llm.rows import ROW_KEY
 from barsignals.llm.weighted_minhash import Sampler
-from barsignals.session import new_work_folder
-from barsignals.sources.tables import write_table
+from barsignals.session import materialize
 
 
 @dataclass(frozen=True)
@@ -68,7 +67,7 @@ def shingle_vectors(docs: DataFrame, similarity: Similarity) -> DataFrame:
             number BIGINT, fingerprint BINARY, total DOUBLE, rarity DOUBLE,
             shingles ARRAY<BIGINT>, weights ARRAY<FLOAT>, n_shingles BIGINT, bands ARRAY<BIGINT>""",
     )
-    return write_table(vectors, new_work_folder(docs.sparkSession, "vectors"))
+    return materialize(vectors)
 
 
 def _shingles(size: int, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
