@@ -51,10 +51,30 @@ def is_run_start(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative 64-bit keys in order, and the place that each came from.
+
+    A plain sort is several times faster than an indirect one. So each key's place is sorted along
+    in its low bits, and whatever the lost bits would have decided is put right afterwards.
+    """
+    bits = len(keys).bit_length()
+    tagged = (keys - keys.min(initial=keys.max(initial=0))).view(np.uint64)
+    tagged >>= max(int(tagged.max(initial=0)).bit_length() + bits - 64, 0)
+    tagged <<= bits
+    tagged |= np.arange(len(keys), dtype=np.uint32)
+    tagged.sort()
+    tagged &= (1 << bits) - 1
+    order = tagged.view(np.int64)
+    ordered = keys.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        repair = np.argsort(ordered, kind="stable")
+        return ordered.take(repair), order.take(repair)
+    return ordered, order
+
+
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and each key's place among them."""
-    order = np.argsort(keys)
-    ordered = keys[order]
+    ordered, order = sort_keys(keys)
     is_new = is_run_start(ordered)
     places = np.empty(len(keys), np.int32)
     places[order] = np.cumsum(is_new, dtype=np.int32) - 1

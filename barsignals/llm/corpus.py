@@ -47,10 +47,10 @@ class Chunk:
 
     def ngrams(self, order: int) -> np.ndarray:
         """The hash of the ``order`` tokens up to each token, or of all that there are since START."""
-        keys = tokens = self.vocabulary.take(self.codes)
+        tokens = self.vocabulary.take(self.codes)
+        keys = tokens.copy()
         for _ in range(order - 1):
-            keys = scramble(np.roll(keys, 1))
-            keys += tokens
+            np.add(scramble(keys[:-1]), tokens[1:], out=keys[1:])
             keys[self.starts] = START
         return keys
 
@@ -84,6 +84,8 @@ class Corpus:
 
     def map(self, work: Callable[[Chunk], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Workers are reused, and Arrow would sit on what an earlier task took to split texts.
+            pa.default_memory_pool().release_unused()
             for batch in batches:
                 for at in range(len(batch)):
                     yield from work(Chunk(batch.slice(at, 1)))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from barsignals.llm.arrays import distinct, is_run_start
 from barsignals.llm.corpus import Chunk, Corpus
-from barsignals.llm.key_table import Answers, Columns, KeyTable, combine
+from barsignals.llm.key_table import Answers, Columns, KeyTable
 
 # Larger counts are reliable, and Katz leaves them as they are.
 MAX_DISCOUNTED_COUNT = 5
@@ -33,7 +33,6 @@ MIN_DISCOUNT = 0.01
 
 _SCORES = """doc_id BIGINT, is_training BOOLEAN, n_tokens BIGINT, n_known BIGINT,
     unigram_score DOUBLE, score DOUBLE"""
-_CONTEXT_MERGES = (np.add, np.add, np.add, np.maximum)
 
 
 @dataclass(frozen=True)
@@ -51,12 +50,16 @@ class Statistics:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``counts[k]`` has the k-grams, and ``weights[k]`` the backoff weights of their entries."""
+    """``counts[k]`` has the k-grams, and ``weights[k]`` the backoff weights of their entries.
+
+    Fitting has to look up the counts for its ``corpus``, so they are kept for scoring it.
+    """
 
     statistics: Statistics
     counts: dict[int, KeyTable]
     weights: dict[int, KeyTable]
-    fitted: Corpus
+    corpus: Corpus
+    corpus_counts: dict[int, DataFrame]
 
     def score(self, docs: DataFrame | None = None) -> DataFrame:
         """Score ``docs``, by default all those given to :func:`fit_katz`, one row for each row.
@@ -66,15 +69,21 @@ class KatzModel:
         null text is empty, so its end is its only token. A model that has learned nothing knows
         only the unknown word, and scores every text 0. Other columns are ignored.
         """
-        corpus = self.fitted
+        corpus, seen = self.corpus, self.corpus_counts
         if docs is not None:
             corpus = _corpus(docs, "false")
-            corpus = corpus.beside(*_look_up_counts(corpus, self.counts).values())
+            seen = _look_up_counts(corpus, self.counts)
         weights = [
-            table.look_up(corpus, partial(_contexts_to_leave, order), f"weights_{order}", False)
-            for order, table in self.weights.items()
+            table.look_up(
+                corpus.beside(seen[k], seen[k + 1]),
+                partial(_contexts_to_leave, k),
+                f"weights_{k}",
+                is_bulky=False,
+            )
+            for k, table in self.weights.items()
         ]
-        return corpus.beside(*weights).map(partial(_score, self.statistics), _SCORES)
+        informed = corpus.beside(*seen.values(), *weights)
+        return informed.map(partial(_score, self.statistics), _SCORES)
 
 
 def fit_katz(docs: DataFrame, training: str = "true", order: int = 3) -> KatzModel:
@@ -92,12 +101,11 @@ def fit_katz(docs: DataFrame, training: str = "true", order: int = 3) -> KatzMod
         k: KeyTable.gather(
             corpus.beside(*(seen[near] for near in (k - 1, k, k + 1) if near)),
             partial(_context_sums, statistics, k),
-            _CONTEXT_MERGES,
             _backoff_weights,
         )
         for k in orders[:-1]
     }
-    return KatzModel(statistics, counts, weights, corpus.beside(*seen.values()))
+    return KatzModel(statistics, counts, weights, corpus, seen)
 
 
 def good_turing_discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -122,7 +130,13 @@ def _corpus(docs: DataFrame, training: str) -> Corpus:
 
 def _look_up_counts(corpus: Corpus, counts: dict[int, KeyTable]) -> dict[int, DataFrame]:
     return {
-        order: table.look_up(corpus, partial(_distinct_ngrams, order), f"counts_{order}", order > 1)
+        order: table.look_up(
+            corpus,
+            partial(_distinct_ngrams, order),
+            f"counts_{order}",
+            is_bulky=order > 1,
+            with_entries=order < len(counts),
+        )
         for order, table in counts.items()
     }
 
@@ -161,39 +175,50 @@ def _counted(chunk: Chunk, order: int) -> tuple[Answers, np.ndarray]:
 def _context_sums(statistics: Statistics, order: int, chunk: Chunk) -> Columns:
     """The chunk's part of four figures for each context of ``order`` tokens.
 
-    Summed over the context's distinct followers, they are its count, what the discounts take from
-    that, and the followers' discounted counts after the shorter context. The fourth is the shorter
-    context's count. Each follower is reported by just one of the chunks that have it.
+    They are the context's count, what the discounts take from its followers, those followers'
+    discounted counts after the shorter context, and the shorter context's count. Each context and
+    each follower is reported by just one of the chunks that have it.
     """
-    longer, longer_at = _counted(chunk, order + 1)
-    token = np.empty(len(longer.value), np.int32)
-    token[longer_at] = np.arange(len(longer_at), dtype=np.int32)
-    longer.is_first[longer_at[0]] = False
-    token, count = token[longer.is_first], longer.value[longer.is_first]
-
-    own, own_at = _counted(chunk, order)
-    shorter_count = own.value[own_at[token]]
-    shorter_total = np.full(len(token), statistics.n_tokens)
+    tokens, counts = _own_ngrams(*_counted(chunk, order + 1))
+    follows = ~np.isin(tokens, chunk.starts, kind="table")
+    tokens, counts = tokens[follows], counts[follows]
+
+    known, known_at = _counted(chunk, order)
+    context, shorter_counts = known_at[tokens - 1], known.value[known_at[tokens]]
+    kept = shorter_counts - statistics.discount(order, shorter_counts)
+    freed = np.bincount(context, statistics.discount(order + 1, counts), len(known.value))
+    covered = np.bincount(context, kept, len(known.value))
+
+    shorter_total = known.is_first * statistics.n_tokens
     if order > 1:
         shorter, shorter_at = _counted(chunk, order - 1)
-        shorter_total = shorter.value[shorter_at[token - 1]]
-    freed = statistics.discount(order + 1, count)
-    covered = shorter_count - statistics.discount(order, shorter_count)
-    context = own.entry[own_at[token - 1]]
-    return combine(context, [count, freed, covered, shorter_total], _CONTEXT_MERGES)
+        tokens, _ = _own_ngrams(known, known_at)
+        shorter_total[known.is_first] = shorter.value[shorter_at[tokens]]
+    reported = np.flatnonzero(known.is_first | (freed > 0))
+    total = known.value[reported] * known.is_first[reported]
+    sums = (column[reported].astype(float) for column in (freed, covered))
+    return known.entry[reported], total, *sums, shorter_total[reported]
+
+
+def _own_ngrams(known: Answers, known_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each n-gram that this chunk reports, a token that it ends at, and its count."""
+    tokens = np.empty(len(known.value), np.int32)
+    tokens[known_at] = np.arange(len(known_at), dtype=np.int32)
+    return tokens[known.is_first], known.value[known.is_first]
 
 
 def _backoff_weights(contexts, total, freed, covered, shorter_total) -> Columns:
     """The mass that a context frees, over the mass that the shorter one gives to its unseen words."""
-    uncovered = np.maximum(shorter_total - covered, MIN_DISCOUNT) / shorter_total
-    return contexts, (freed / total / uncovered).astype(np.float32)
+    uncovered = np.maximum(shorter_total - covered, MIN_DISCOUNT)
+    return contexts, (freed / total * shorter_total / uncovered).astype(np.float32)
 
 
 def _backoffs(
     counts: np.ndarray, contexts: Answers, context_at: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens that are new after a known context, those contexts' entries, and whose is which."""
-    tokens = 1 + np.flatnonzero((counts[1:] == 0) & (contexts.value[context_at[:-1]] > 0))
+    tokens = np.flatnonzero(counts == 0)
+    tokens = tokens[contexts.value[context_at[tokens - 1]] > 0]
     return tokens, *distinct(contexts.entry[context_at[tokens - 1]])
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barsignals.functions.sql import aggregate
-from barsignals.llm.arrays import find, is_run_start
+from barsignals.llm.arrays import find, is_run_start, sort_keys
 from barsignals.llm.corpus import CHUNK_BYTES, Chunk, Corpus
 from barsignals.llm.packed import pack, pack_sorted, store_bucketed, unpack, unpack_sorted
 
@@ -28,21 +28,24 @@ _LOOKUP_TURNS = 2
 
 @dataclass(frozen=True)
 class Answers:
-    """What a table has for each of the keys that one chunk asked about, in their order."""
+    """What a table has for each of the keys that one chunk asked about, in their order.
 
-    value: np.ndarray  # 0 for a key that the table lacks
-    is_first: np.ndarray  # true in just one of all the chunks that asked for a key in the table
-    entry: np.ndarray  # a further key for one in the table; these lie close and so pack tightly
+    ``value`` is 0 for a key that the table lacks. For one that it has, ``is_first`` is true in just
+    one of all the chunks that asked. On request such a key also gets an ``entry``, which is a
+    further key for it; entries lie close together and so pack tightly.
+    """
+
+    value: np.ndarray
+    is_first: np.ndarray | None = None
+    entry: np.ndarray | None = None
 
     @classmethod
     def of(cls, chunk: Chunk, name: str) -> "Answers":
         """Read the column that :meth:`KeyTable.look_up` made."""
-        cells = [unpack(cell) for cell in chunk.row[name].flatten().to_pylist()]
-        if not cells:
-            return cls(np.zeros(0, np.int64), np.zeros(0, bool), np.zeros(0, np.uint64))
-        value, is_first, gaps = zip(*cells)
-        entry = [np.cumsum(each) for each in gaps]
-        return cls(*map(np.concatenate, (value, is_first, entry)))
+        cells = [unpack(cell.as_py()) for cell in chunk.row[name].flatten()]
+        for gaps in (gaps for cell in cells for gaps in cell[2:]):
+            np.cumsum(gaps, out=gaps)
+        return cls(*map(np.concatenate, zip(*cells))) if cells else cls(np.zeros(0, np.int64))
 
 
 @dataclass(frozen=True)
@@ -58,13 +61,11 @@ class KeyTable:
         cls,
         corpus: Corpus,
         emit: Callable[[Chunk], Columns],
-        merges: Sequence[np.ufunc] = (np.add,),
         finish: Callable[..., Columns] = lambda keys, value: (keys, value),
     ) -> "KeyTable":
-        """Aggregate what ``emit`` gives for each chunk: distinct sorted keys and value columns.
+        """Sum up by key what ``emit`` gives for each chunk: distinct sorted keys and value columns.
 
-        ``merges`` combine each column's values for a key, and ``finish`` turns the keys and the
-        combined columns into the keys and the one column to store.
+        ``finish`` turns the keys and their sums into the keys and the one column to store.
         """
         spark = corpus.chunks.sparkSession
         needed = math.ceil(corpus.n_tokens * _BYTES_PER_TOKEN / CHUNK_BYTES.of(spark))
@@ -74,7 +75,10 @@ class KeyTable:
         def merge(sent: pa.Table) -> pa.Table:
             cells = map(unpack_sorted, sent.sort_by("chunk")["cell"].to_pylist())
             keys, *values = map(np.concatenate, zip(*cells))
-            cell = pack_sorted(*finish(*combine(keys, values, merges)))
+            keys, order = sort_keys(keys)
+            starts = np.flatnonzero(is_run_start(keys))
+            sums = (np.add.reduceat(column.take(order), starts) for column in values)
+            cell = pack_sorted(*finish(keys[starts], *sums))
             return pa.table({"shard": sent["shard"][:1], "cell": [cell]})
 
         sent = corpus.map(lambda chunk: _deal(chunk, emit(chunk), range(n_shards)), _CELLS)
@@ -83,7 +87,13 @@ class KeyTable:
         return cls(store_bucketed([merged], "shard", buckets), n_shards, buckets)
 
     def look_up(
-        self, corpus: Corpus, ask: Callable[[Chunk], np.ndarray], name: str, is_bulky: bool = True
+        self,
+        corpus: Corpus,
+        ask: Callable[[Chunk], np.ndarray],
+        name: str,
+        *,
+        is_bulky: bool = True,
+        with_entries: bool = False,
     ) -> DataFrame:
         """Answer the distinct sorted keys that each chunk asks for, in the column ``name``.
 
@@ -103,10 +113,13 @@ class KeyTable:
             asked, cells = asked.sort_by("chunk"), []
             for cell in asked["cell"].to_pylist():
                 place, found = find(keys, *unpack_sorted(cell))
-                gaps = np.diff(first_key + place.astype(np.uint64), prepend=np.uint64(0))
-                place[~found] = len(keys)
-                cells.append(pack(values[place], unasked[place], gaps))
-                unasked[place] = False
+                known = np.where(found, place, len(keys))
+                columns = [values[known], unasked[known]]
+                unasked[known] = False
+                if with_entries:
+                    entries = first_key + place.view(np.uint64)
+                    columns.append(np.diff(entries, prepend=np.uint64(0)))
+                cells.append(pack(*columns))
             return asked.drop_columns("cell").append_column("cell", pa.array(cells))
 
         def one_turn(turn: int) -> DataFrame:
@@ -133,14 +146,6 @@ class KeyTable:
         return np.array([totals.get(value, 0) for value in range(ceiling + 1)])
 
 
-def combine(keys: np.ndarray, values: Columns, merges: Sequence[np.ufunc]) -> list[np.ndarray]:
-    """The distinct keys in order, and each column merged by key."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(is_run_start(keys))
-    return [keys[starts], *(f.reduceat(column[order], starts) for f, column in zip(merges, values))]
-
-
 def _first_keys(n_shards: int, shards: int | np.ndarray) -> np.ndarray:
     return np.uint64(shards) * np.uint64((2**64 - 1) // n_shards)
 

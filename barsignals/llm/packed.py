@@ -23,26 +23,35 @@ _PARQUET_OPTIONS = {
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress equally long columns. Integers go by byte planes, as their high bytes are alike."""
-    planes = []
+    """Compress equally long columns.
+
+    Integers go by byte planes, as their high bytes are alike, and planes of zeros are left out.
+    """
+    planes, layout = [], []
     for column in map(np.ascontiguousarray, columns):
-        width = 1 if column.dtype.kind == "f" else column.itemsize
-        planes.extend(np.ascontiguousarray(column.view(np.uint8).reshape(-1, width).T))
+        own = [column.view(np.uint8)]
+        if column.dtype.kind != "f":
+            used = (int(column.view(f"u{column.itemsize}").max(initial=0)).bit_length() + 7) // 8
+            own = [own[0][at :: column.itemsize].copy() for at in range(used)]
+        planes += own
+        layout.append(f"{column.dtype.char}{len(own)}")
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, planes)))
     blocks = [stream.compress(p) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for p in planes]
-    types = "".join(column.dtype.char for column in columns)
-    return b"".join([types.encode(), b":", *blocks, stream.flush()])
+    header = " ".join([str(len(columns[0])), *layout])
+    return b"".join([header.encode(), b":", *blocks, stream.flush()])
 
 
 def unpack(cell: bytes) -> list[np.ndarray]:
-    types, _, compressed = cell.partition(b":")
-    dtypes = list(map(np.dtype, types.decode()))
-    data = np.frombuffer(zstandard.decompress(compressed), np.uint8)
-    ends = np.cumsum([dtype.itemsize for dtype in dtypes])
-    columns = []
-    for dtype, planes in zip(dtypes, np.split(data, ends[:-1] * (len(data) // ends[-1]))):
-        width = 1 if dtype.kind == "f" else dtype.itemsize
-        columns.append(np.stack(np.split(planes, width), axis=1).ravel().view(dtype))
+    header, _, compressed = cell.partition(b":")
+    length, *layout = header.decode().split()
+    data, columns = np.frombuffer(zstandard.decompress(compressed), np.uint8), []
+    for kind, n_planes in layout:
+        column = np.zeros(int(length), kind)
+        stride = 1 if column.dtype.kind == "f" else column.itemsize
+        for at in range(int(n_planes)):
+            plane = column.view(np.uint8)[at::stride]
+            plane[:], data = data[: len(plane)], data[len(plane) :]
+        columns.append(column)
     return columns
 
 
