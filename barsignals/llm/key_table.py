@@ -3,24 +3,33 @@
 Keys are dealt into shards by range. A chunk sends each of its keys once, however often it has it,
 so even a word that makes up a third of the corpus costs its shard only one entry per chunk. The
 number of shards grows with the corpus, so each holds about as much as a chunk does.
+
+With very many shards, a chunk would have only a few keys for each. Its keys then go by way of
+relays, each of which merges many senders' keys for a range of shards and deals them on more finely.
+So every shuffled row holds thousands of keys at any size, and answers come back the same way.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
-from barsignals.functions.sql import aggregate
+from barsignals.functions.sql import aggregate, with_columns
 from barsignals.llm.arrays import find, is_run_start, sort_keys
 from barsignals.llm.corpus import CHUNK_BYTES, Chunk, Corpus
 from barsignals.llm.packed import pack, pack_sorted, store_bucketed, unpack, unpack_sorted
+from barsignals.session import Limit
 
 Columns = Sequence[np.ndarray]
 
-_CELLS = "chunk BIGINT, shard BIGINT, cell BINARY"
+# A chunk or relay deals its keys into at most this many cells.
+MAX_FAN_OUT = Limit("spark.barsignals.llm.maxFanOut", 256)
+
+_CELLS = "sender BIGINT, shard BIGINT, cell BINARY"
 _BYTES_PER_TOKEN = 8
 # Lookups go through the shards in this many turns, which divides their shuffle space.
 _LOOKUP_TURNS = 2
@@ -42,10 +51,73 @@ class Answers:
     @classmethod
     def of(cls, chunk: Chunk, name: str) -> "Answers":
         """Read the column that :meth:`KeyTable.look_up` made."""
-        cells = [unpack(cell.as_py()) for cell in chunk.row[name].flatten()]
-        for gaps in (gaps for cell in cells for gaps in cell[2:]):
+        return cls.unpacked(chunk.row[name].flatten())
+
+    @classmethod
+    def unpacked(cls, cells: Iterable[pa.BinaryScalar]) -> "Answers":
+        parts = [unpack(cell.as_py()) for cell in cells]
+        for gaps in (gaps for part in parts for gaps in part[2:]):
             np.cumsum(gaps, out=gaps)
-        return cls(*map(np.concatenate, zip(*cells))) if cells else cls(np.zeros(0, np.int64))
+        return cls(*map(np.concatenate, zip(*parts))) if parts else cls(np.zeros(0, np.int64))
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to the shards. On each hop a cell spans ``widths[hop]`` of them, at last just one."""
+
+    n_shards: int
+    widths: Sequence[int]
+    buckets: int
+
+    @classmethod
+    def of(cls, corpus: Corpus) -> "Route":
+        spark = corpus.chunks.sparkSession
+        needed = math.ceil(corpus.n_tokens * _BYTES_PER_TOKEN / CHUNK_BYTES.of(spark))
+        n_shards, most = max(needed, _LOOKUP_TURNS), max(MAX_FAN_OUT.of(spark), 2)
+        hops = next(hops for hops in count(1) if most**hops >= n_shards)
+        fan_out = math.ceil(n_shards ** (1 / hops))
+        widths = [fan_out**hop for hop in reversed(range(hops))]
+        return cls(n_shards, widths, min(n_shards, corpus.buckets))
+
+    def first_key(self, shard: int | np.ndarray) -> np.ndarray:
+        return np.uint64(shard) * np.uint64((2**64 - 1) // self.n_shards)
+
+    def send(
+        self, corpus: Corpus, emit: Callable[[Chunk], Columns], ranges: slice = slice(None)
+    ) -> tuple[GroupedData, list[GroupedData]]:
+        """The cells at their shards and at each relay before, for ``ranges`` of the first hop."""
+        everything = range(0, self.n_shards, self.widths[0])
+        cells = corpus.map(
+            lambda chunk: self._deal(chunk.number, emit(chunk), everything, ranges).to_batches(),
+            _CELLS,
+        )
+        relays = []
+        for width, narrower in pairwise(self.widths):
+            addressed = with_columns(cells, relay=f"shard + pmod(xxhash64(sender), {width})")
+            relays.append(addressed.repartition(self.buckets, "relay").groupBy("relay"))
+            cells = relays[-1].applyInArrow(self._forwarder(width, narrower), _CELLS)
+        return cells.repartition(self.buckets, "shard").groupBy("shard"), relays
+
+    def _forwarder(self, width: int, narrower: int) -> Callable[[pa.Table], pa.Table]:
+        def forward(cells: pa.Table) -> pa.Table:
+            first = cells["shard"][0].as_py()
+            shards = range(first, min(first + width, self.n_shards), narrower)
+            return self._deal(cells["relay"][0].as_py(), _sum_by_key(cells), shards)
+
+        return forward
+
+    def _deal(
+        self, sender: int, columns: Columns, shards: range, ranges: slice = slice(None)
+    ) -> pa.Table:
+        """Cut sorted columns into cells that begin at ``shards``."""
+        cuts = [*np.searchsorted(columns[0], self.first_key(np.array(shards))), len(columns[0])]
+        cells = [
+            (sender, shard, pack_sorted(*(column[start:stop] for column in columns)))
+            for shard, (start, stop) in list(zip(shards, pairwise(cuts)))[ranges]
+            if start < stop
+        ]
+        fields = {"sender": pa.int64(), "shard": pa.int64(), "cell": pa.binary()}
+        return pa.Table.from_struct_array(pa.array(cells, pa.struct(fields)))
 
 
 @dataclass(frozen=True)
@@ -53,8 +125,7 @@ class KeyTable:
     """A number for each 64-bit key. ``cells`` has one row per ``shard`` and is bucketed by it."""
 
     cells: DataFrame
-    n_shards: int
-    buckets: int
+    route: Route
 
     @classmethod
     def gather(
@@ -67,24 +138,14 @@ class KeyTable:
 
         ``finish`` turns the keys and their sums into the keys and the one column to store.
         """
-        spark = corpus.chunks.sparkSession
-        needed = math.ceil(corpus.n_tokens * _BYTES_PER_TOKEN / CHUNK_BYTES.of(spark))
-        n_shards = max(needed, _LOOKUP_TURNS)
-        buckets = min(n_shards, corpus.buckets)
-
-        def merge(sent: pa.Table) -> pa.Table:
-            cells = map(unpack_sorted, sent.sort_by("chunk")["cell"].to_pylist())
-            keys, *values = map(np.concatenate, zip(*cells))
-            keys, order = sort_keys(keys)
-            starts = np.flatnonzero(is_run_start(keys))
-            sums = (np.add.reduceat(column.take(order), starts) for column in values)
-            cell = pack_sorted(*finish(keys[starts], *sums))
-            return pa.table({"shard": sent["shard"][:1], "cell": [cell]})
-
-        sent = corpus.map(lambda chunk: _deal(chunk, emit(chunk), range(n_shards)), _CELLS)
-        grouped = sent.repartition(buckets, "shard").groupBy("shard")
-        merged = grouped.applyInArrow(merge, "shard BIGINT, cell BINARY")
-        return cls(store_bucketed([merged], "shard", buckets), n_shards, buckets)
+
+        def merge(cells: pa.Table) -> pa.Table:
+            cell = pack_sorted(*finish(*_sum_by_key(cells)))
+            return pa.table({"shard": cells["shard"][:1], "cell": [cell]})
+
+        route = Route.of(corpus)
+        merged = route.send(corpus, emit)[0].applyInArrow(merge, "shard BIGINT, cell BINARY")
+        return cls(store_bucketed([merged], "shard", route.buckets), route)
 
     def look_up(
         self,
@@ -99,35 +160,29 @@ class KeyTable:
 
         The result is stored, ready for :meth:`Corpus.beside` and :meth:`Answers.of`.
         """
-        n_shards, turns = self.n_shards, _LOOKUP_TURNS if is_bulky else 1
+        route, turns = self.route, _LOOKUP_TURNS if is_bulky else 1
 
-        def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        def from_shard(asked: pa.Table, stored: pa.Table) -> pa.Table:
             if not len(asked):
                 return asked
             keys, values = np.zeros(0, np.uint64), np.zeros(0, np.int64)
             if len(stored):
                 keys, values = unpack_sorted(stored["cell"][0].as_py())
-            values = np.append(values, values.dtype.type(0))
-            unasked = np.arange(len(values)) < len(keys)
-            first_key = _first_keys(n_shards, asked["shard"][0].as_py())
-            asked, cells = asked.sort_by("chunk"), []
-            for cell in asked["cell"].to_pylist():
-                place, found = find(keys, *unpack_sorted(cell))
-                known = np.where(found, place, len(keys))
-                columns = [values[known], unasked[known]]
-                unasked[known] = False
-                if with_entries:
-                    entries = first_key + place.view(np.uint64)
-                    columns.append(np.diff(entries, prepend=np.uint64(0)))
-                cells.append(pack(*columns))
-            return asked.drop_columns("cell").append_column("cell", pa.array(cells))
+            first = route.first_key(asked["shard"][0].as_py())
+            entries = first + np.arange(len(keys) + 1, dtype=np.uint64) if with_entries else None
+            return _reply(asked, keys, Answers(values, np.ones(len(keys), bool), entries))
+
+        def from_relay(asked: pa.Table, answered: pa.Table) -> pa.Table:
+            known = Answers.unpacked(answered.sort_by("shard")["cell"])
+            return _reply(asked, *_sum_by_key(asked), known)
 
         def one_turn(turn: int) -> DataFrame:
-            shards = range(turn, n_shards, turns)
-            asked = corpus.map(lambda chunk: _deal(chunk, [ask(chunk)], shards), _CELLS)
-            stored = self.cells.where(f"shard % {turns} = {turn}").groupBy("shard")
-            paired = asked.repartition(self.buckets, "shard").groupBy("shard").cogroup(stored)
-            return paired.applyInArrow(answer, _CELLS).repartition(corpus.buckets, "chunk")
+            asked, relays = route.send(corpus, lambda chunk: [ask(chunk)], slice(turn, None, turns))
+            stored = self.cells.where(f"shard DIV {route.widths[0]} % {turns} = {turn}")
+            answers = asked.cogroup(stored.groupBy("shard")).applyInArrow(from_shard, _CELLS)
+            for relay in reversed(relays):
+                answers = relay.cogroup(answers.groupBy("sender")).applyInArrow(from_relay, _CELLS)
+            return answers.withColumnRenamed("sender", "chunk").repartition(corpus.buckets, "chunk")
 
         answers = store_bucketed(map(one_turn, range(turns)), "chunk", corpus.buckets)
         in_key_order = "sort_array(collect_list(struct(shard, cell))).cell"
@@ -136,27 +191,35 @@ class KeyTable:
     def histogram(self, ceiling: int) -> np.ndarray:
         """How many keys have each value from 0 to ``ceiling``, which stands for all larger ones."""
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for cell in (cell for batch in batches for cell in batch["cell"]):
                 keys = np.bincount(np.minimum(unpack(cell.as_py())[1], ceiling))
                 yield pa.record_batch({"value": np.arange(len(keys)), "keys": keys})
 
-        partial = self.cells.mapInArrow(count, "value BIGINT, keys BIGINT")
+        partial = self.cells.mapInArrow(tally, "value BIGINT, keys BIGINT")
         totals = dict(aggregate(partial, ["value"], keys="sum(keys)").collect())
         return np.array([totals.get(value, 0) for value in range(ceiling + 1)])
 
 
-def _first_keys(n_shards: int, shards: int | np.ndarray) -> np.ndarray:
-    return np.uint64(shards) * np.uint64((2**64 - 1) // n_shards)
-
-
-def _deal(chunk: Chunk, columns: Columns, shards: range) -> Iterator[pa.RecordBatch]:
-    """Cut sorted columns into a cell for each of ``shards``, whose stop is the number of all."""
-    first_keys = _first_keys(shards.stop, np.arange(shards.stop))
-    cuts = np.append(np.searchsorted(columns[0], first_keys), len(columns[0]))
-    filled = [shard for shard in np.flatnonzero(np.diff(cuts)).tolist() if shard in shards]
-    if filled:
-        cells = [pack_sorted(*(c[cuts[at] : cuts[at + 1]] for c in columns)) for at in filled]
-        yield pa.record_batch(
-            {"chunk": [chunk.number] * len(cells), "shard": filled, "cell": cells}
-        )
+def _sum_by_key(cells: pa.Table) -> list[np.ndarray]:
+    """The cells' distinct keys in order, and the sums of any values, added in a fixed order."""
+    unpacked = map(unpack_sorted, cells.sort_by("sender")["cell"].to_pylist())
+    keys, *values = map(np.concatenate, zip(*unpacked))
+    keys, order = sort_keys(keys)
+    starts = np.flatnonzero(is_run_start(keys))
+    return [keys[starts], *(np.add.reduceat(column.take(order), starts) for column in values)]
+
+
+def _reply(asked: pa.Table, keys: np.ndarray, known: Answers) -> pa.Table:
+    """A cell of answers for each cell of questions, from what is ``known`` of the sorted keys."""
+    values, unasked = np.pad(known.value, (0, 1)), np.append(known.is_first, False)
+    asked, cells = asked.sort_by("sender"), []
+    for cell in asked["cell"].to_pylist():
+        place, found = find(keys, *unpack_sorted(cell))
+        at = np.where(found, place, len(keys))
+        columns = [values[at], unasked[at]]
+        unasked[at] = False
+        if known.entry is not None:
+            columns.append(np.diff(known.entry[place], prepend=np.uint64(0)))
+        cells.append(pack(*columns))
+    return asked.select(["sender", "shard"]).append_column("cell", pa.array(cells))

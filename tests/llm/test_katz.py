@@ -9,8 +9,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from barsignals.llm import queries
+from barsignals.llm.arrays import distinct
 from barsignals.llm.corpus import CHUNK_BYTES
 from barsignals.llm.katz import MIN_DISCOUNT, fit_katz, good_turing_discounts
+from barsignals.llm.key_table import MAX_FAN_OUT
 from barsignals.llm.packed import pack_sorted, unpack_sorted
 from barsignals.llm.tables import read_documents
 from tests.llm.corpora import documents, odd_rows, prose
@@ -59,10 +61,12 @@ class PlainKatz:
 
 @pytest.fixture(scope="module")
 def chunked(spark):
-    """A session in which a small corpus has many chunks and shards."""
-    spark.conf.set(CHUNK_BYTES.setting, "20000")
+    """A session in which a small corpus has several chunks and shards, and needs relays."""
+    spark.conf.set(CHUNK_BYTES.setting, "80000")
+    spark.conf.set(MAX_FAN_OUT.setting, "3")
     yield spark
     spark.conf.unset(CHUNK_BYTES.setting)
+    spark.conf.unset(MAX_FAN_OUT.setting)
 
 
 @given(st.lists(st.integers(0, 2**64 - 1), unique=True))
@@ -73,6 +77,12 @@ def test_cells_round_trip(numbers):
         assert read.dtype == written.dtype and read.tolist() == written.tolist()
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_keys_that_differ_only_in_their_low_bits_stay_distinct(numbers):
+    keys, places = distinct(np.array(numbers, np.uint64))
+    assert keys.tolist() == sorted(set(numbers)) and keys[places].tolist() == numbers
+
+
 def test_discounts_follow_the_formula_and_survive_sparse_counts():
     # Worked by hand: 6 * 2 / 120 = 0.1, and a count of 1 gives up (1 - 2 * 30 / 120) / 0.9.
     regular = good_turing_discounts(np.array([0, 120, 30, 10, 5, 3, 2, 9]))
@@ -86,6 +96,7 @@ def test_scores_of_odd_rows_equal_the_definition(chunked, order):
     rows += [(200, "a " * 9000), (201, "É é A\x0ba\u00a0a"), (202, "a a never seen"), *odd_rows()]
     plain = PlainKatz([text for at, text in rows if at is not None and at % 5 != 2], order)
     model = fit_katz(documents(chunked, rows), "doc_id % 5 != 2", order)
+    assert len(model.counts[1].route.widths) == 3
     found = sorted((str(row.doc_id), row.score) for row in model.score().collect())
     expected = sorted((str(at), plain.score(text)) for at, text in rows)
     assert found == [(at, pytest.approx(score, rel=1e-6)) for at, score in expected]
