@@ -1,6 +1,6 @@
 """Connected components by alternating large and small stars (Kiveris and others 2014).
 
-No step adds edges or lists a node's neighbours, and a long chain takes a logarithmic number of steps.
+No step adds edges or lists a node's neighbours, and even a long chain takes only a few steps.
 """
 
 from itertools import cycle

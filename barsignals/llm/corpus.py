@@ -46,7 +46,7 @@ class Chunk:
         return np.add.reduceat(per_token, self.starts) - per_token[self.starts]
 
     def ngrams(self, order: int) -> np.ndarray:
-        """The hash of the ``order`` tokens up to each token, or of all that there are since START."""
+        """The hash of the ``order`` tokens up to each token, or of all since START if fewer."""
         tokens = self.vocabulary.take(self.codes)
         keys = tokens.copy()
         for _ in range(order - 1):

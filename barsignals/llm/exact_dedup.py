@@ -31,7 +31,7 @@ def find_exact_duplicates(docs: DataFrame, block_bytes: int = 1024) -> DataFrame
     """Group ``docs`` (``doc_id``, ``text``) by their whole text, with A to Z in lower case.
 
     Returns a row for every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``
-    (of the compared text, for reference only), ``identity`` (valid within this result) and the
+    (of the compared text; it decides nothing), ``identity`` (valid within this result) and the
     ``row_key`` that :func:`~barsignals.llm.rows.kept_documents` needs.
 
     Exactly one row of a group is kept: that with the largest id, null being least, and only one of

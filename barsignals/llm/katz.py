@@ -37,7 +37,7 @@ _SCORES = """doc_id BIGINT, is_training BOOLEAN, n_tokens BIGINT, n_known BIGINT
 
 @dataclass(frozen=True)
 class Statistics:
-    """The small part of a model. ``discounts[order][count]`` ends with that of all larger counts."""
+    """The small part of a model. ``discounts[order][count]`` ends with that of large counts."""
 
     n_tokens: int
     n_distinct: int
@@ -208,7 +208,7 @@ def _own_ngrams(known: Answers, known_at: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _backoff_weights(contexts, total, freed, covered, shorter_total) -> Columns:
-    """The mass that a context frees, over the mass that the shorter one gives to its unseen words."""
+    """The mass that a context frees, over what the shorter one gives to its unseen words."""
     uncovered = np.maximum(shorter_total - covered, MIN_DISCOUNT)
     return contexts, (freed / total * shorter_total / uncovered).astype(np.float32)
 
@@ -216,7 +216,7 @@ def _backoff_weights(contexts, total, freed, covered, shorter_total) -> Columns:
 def _backoffs(
     counts: np.ndarray, contexts: Answers, context_at: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens that are new after a known context, those contexts' entries, and whose is which."""
+    """The tokens that are new after a known context, its entries, and which each token has."""
     tokens = np.flatnonzero(counts == 0)
     tokens = tokens[contexts.value[context_at[tokens - 1]] > 0]
     return tokens, *distinct(contexts.entry[context_at[tokens - 1]])

@@ -107,11 +107,10 @@ def identify_languages(
     @F.arrow_udf(_LABEL)
     def label(texts: pa.Array) -> pa.Array:
         tables, fields = shared.value
+        learned = LanguageProfiles(**fields)
+        parts = regroup([pa.record_batch({"text": texts})], _BATCH_BYTES)
         return pa.concat_arrays(
-            [
-                _label(batch["text"].to_pylist(), tables, LanguageProfiles(**fields), switch_penalty)
-                for batch in regroup([pa.record_batch({"text": texts})], _BATCH_BYTES)
-            ]
+            [_label(part["text"].to_pylist(), tables, learned, switch_penalty) for part in parts]
         )
 
     passengers = Passengers(docs)
@@ -133,7 +132,7 @@ def keep_identified(
 
 
 def _ngrams(words: Words) -> list[np.ndarray]:
-    """For each letter, the features of itself, of it and the next, and of it and both neighbours."""
+    """Three features for each letter: alone, with the next, and with both its neighbours."""
     before, letter, after = words.characters[:-2], words.characters[1:-1], words.characters[2:]
     in_word = letter != 0
     features, hashed = [], np.uint32(1)

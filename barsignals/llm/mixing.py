@@ -36,7 +36,7 @@ class Mix:
     quotas: DataFrame
 
     def assignments(self, budget: float = 1.0) -> DataFrame:
-        """Per document its ``size`` and ``copies``, and its ``source_size`` and source's ``target``."""
+        """Each document's ``size`` and ``copies``, with its source's size and ``target``."""
         counted = self._with_copies(self.sizes, budget)
         return counted.select("doc_id", "source", "size", "source_size", "target", "copies")
 

@@ -34,6 +34,7 @@ TILE_TEXTS = Limit("spark.barsignals.llm.tileTexts", 256)
 _SHINGLES_PER_TEXT = 4096
 # A tile has about one hub for this many texts.
 _TEXTS_PER_HUB = 16
+_SEATS_PER_ROW = 1024
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -153,7 +154,9 @@ def _seats_for_outsiders(members: DataFrame, tile_texts: int) -> DataFrame:
 def _verify(seats: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
     """Bring the vectors to their seats, and link the labels of similar texts in each tile."""
     wanted = aggregate(
-        seats, ["node"], seats="collect_list(struct(hood, tile, label, is_probe, is_target))"
+        seats,
+        ["node", f"tile DIV {_SEATS_PER_ROW} AS part"],
+        seats="collect_list(struct(hood, tile, label, is_probe, is_target))",
     )
     stored = vectors.selectExpr("number AS node", "bands", "shingles", "weights", "total")
     seated = attach(stored.where("size(bands) > 0"), wanted, ["node"], load="1")

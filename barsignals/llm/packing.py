@@ -78,7 +78,7 @@ def plan_batches(
 
 
 def fill_batches(plan: DataFrame, docs: DataFrame, token_ids: Column, pad_id: int) -> DataFrame:
-    """The planned batches: ``batch_id``, the padded matrix ``input_ids`` and its rows' ``lengths``."""
+    """The batches: ``batch_id``, the padded matrix ``input_ids`` and its rows' ``lengths``."""
     tokens = docs.select(F.expr(ROW_KEY).alias("row_key"), token_ids.alias("ids"))
     placed = attach(plan.where("n_tokens > 0"), tokens.dropDuplicates(["row_key"]), ["row_key"])
     padding = f"array_repeat({pad_id}, padded_length - n_tokens)"

@@ -25,7 +25,7 @@ from barsignals.session import materialize
 
 @dataclass(frozen=True)
 class Similarity:
-    """What makes near duplicates. With these bands, 1 in 20,000 pairs at the threshold is missed."""
+    """What makes near duplicates. These bands miss 1 in 20,000 pairs right at the threshold."""
 
     shingle_words: int = 5
     threshold: float = 0.8

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from barsignals.functions.sql import aggregate, with_columns
+from barsignals.functions.sql import aggregate
 from barsignals.llm.bloom import BlockedBloomFilter
 from barsignals.llm.rows import Passengers
 from barsignals.llm.text import literal
@@ -64,7 +64,8 @@ def judge_urls(
     )
     probed = bloom.probe(parsed, key)
     suspects = probed.where("possible_hit")
-    confirmed = aggregate(suspects, [key], hits="count(*)").hint("shuffle_hash").join(blocklist, key)
+    suspected = aggregate(suspects, [key], hits="count(*)")
+    confirmed = suspected.hint("shuffle_hash").join(blocklist, key)
     checked = attach(suspects, confirmed, [key], "left", load="hits")
     everything = checked.unionByName(probed.where("NOT possible_hit"), allowMissingColumns=True)
 

@@ -20,7 +20,8 @@ class Sampler:
         random = np.random.default_rng(seed)
         self._shape = (rows, bands)
         self._salts = random.integers(2**64, size=(_UNIFORMS, 1), dtype=np.uint64)
-        self._factors = random.integers(2**32, size=(_UNIFORMS, 1, bands * rows), dtype=np.uint32) | 1
+        self._factors = random.integers(2**32, size=(_UNIFORMS, 1, bands * rows), dtype=np.uint32)
+        self._factors |= 1
 
     def samples(self, elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """A hash of each sample, for hashed ``elements`` with positive ``weights``."""
@@ -32,7 +33,7 @@ class Sampler:
         for first in range(0, len(elements), _STEP):
             step = slice(first, first + _STEP)
             u = self._uniforms(seeds[:, step])
-            # Both r and c follow Gamma(2, 1). The sample is the element with the lowest a, and its t.
+            # r and c follow Gamma(2, 1). The sample is the element with the lowest a, and its t.
             r, c, beta = -np.log(u[0] * u[1]), -np.log(u[2] * u[3]), u[4]
             t = np.floor(log_weights[step] / r + beta)
             log_a = np.log(c) - r * (t - beta + 1)

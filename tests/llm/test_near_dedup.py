@@ -61,7 +61,8 @@ def test_samples_agree_as_often_as_the_weights_overlap(size):
         elements = draw.integers(2**64, size=size, dtype=np.uint64)
         a = draw.uniform(1, 9, size)
         b = a * draw.uniform(0.5, 2, size)
-        agreement.append(np.mean(sampler.samples(elements, a) == sampler.samples(elements[1:], b[1:])))
+        agreeing = sampler.samples(elements, a) == sampler.samples(elements[1:], b[1:])
+        agreement.append(agreeing.mean())
         similarity.append(np.minimum(a, b)[1:].sum() / (a[0] + np.maximum(a, b)[1:].sum()))
     errors = np.subtract(agreement, similarity)
     # Five hundred independent samples have a standard error of at most 0.023.

@@ -44,7 +44,8 @@ def test_encoding_by_distinct_words_equals_encoding_whole_texts(spark, encode):
     texts = [None, "<|endoftext|>", *("".join(draw.choice(alphabet, n % 30)) for n in range(600))]
     tokenizer = Tokenizer(spark)
     docs = documents(spark, list(enumerate(texts)))
-    for text, ids, count in docs.select("text", tokenizer.ids("text"), tokenizer.count("text")).collect():
+    encoded = docs.select("text", tokenizer.ids("text"), tokenizer.count("text"))
+    for text, ids, count in encoded.collect():
         assert (ids, count) == (encode(text), len(encode(text)))
 
 

@@ -15,7 +15,8 @@ def urls(spark, values):
 def test_canonical_urls(spark):
     # The addresses, with their user and password, are made up for the test.
     expected = {
-        "HTTPS://user:secret@WWW.A.test.:443/x//y/./z/../?b=2&utm_id=7&a=1#top": "a.test/x/y?a=1&b=2",
+        "HTTPS://user:secret@WWW.A.test.:443/x//y/./z/../": "a.test/x/y",
+        "http://a.test/x?b=2&utm_id=7&a=1#top": "a.test/x?a=1&b=2",
         "http://a.test": "a.test/",
         "http://a.test:8080/../%41%2f%7e%?ref=x": "a.test:8080/A%2F~%",
         "http://awww.test?referee=http://b.test/": "awww.test/?referee=http://b.test/",
