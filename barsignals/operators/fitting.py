@@ -10,6 +10,7 @@ definitions for each of thousands of symbols. Here each group is placed by its c
   scan of the shards, and only sums of gradients and Hessians are shuffled.
 """
 
+import math
 import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -52,9 +53,11 @@ _RESULT_FIELDS = """
         margin_no: INT, train_positives: BIGINT, test_positives: BIGINT, tp: BIGINT, fp: BIGINT,
         objective: DOUBLE, coef: ARRAY<DOUBLE>, intercept: DOUBLE, failure: STRING>>"""
 _PROGRESS = "_group STRING, fits BINARY, done BOOLEAN"
+_SUMS = "_group STRING, sums BINARY"
 _SHARD_KEY = ["_group", "_shard"]
 
 _SHARD_ROWS = 8192
+_SUMS_PER_TASK = 128
 # Rows times models: the least work that is worth a part of a group, and a task.
 _PART_WORK = 3_000_000
 _TASK_WORK = 30_000
@@ -182,6 +185,8 @@ def _fit_across_tasks(
 
     shards = _packed_shards(rows, workload, n_rows)
     progress = sets.groupBy("_group").applyInArrow(_begin, _PROGRESS)
+    # With many partitions, a group's sums are added up in two levels.
+    lanes = math.ceil(shards.rdd.getNumPartitions() / _SUMS_PER_TASK)
     finished = []
     while True:
         progress, size = measured_checkpoint(
@@ -191,9 +196,13 @@ def _fit_across_tasks(
             return reduce(DataFrame.union, finished, progress).mapInArrow(results, schema)
         if size["done"]:
             finished.append(progress.where("done"))
-        work = _paired(shards, progress.where("NOT done"), size["open_bytes"])
-        sums = work.mapInArrow(_measure_shards, "_group STRING, fits BINARY, sums BINARY")
-        progress = sums.groupBy("_group").applyInArrow(_advance, _PROGRESS)
+        going = progress.where("NOT done")
+        sums = _paired(shards, going, size["open_bytes"]).mapInArrow(_measure_shards, _SUMS)
+        if lanes > 1:
+            in_lanes = with_columns(sums, _lane=f"spark_partition_id() % {lanes}")
+            sums = in_lanes.groupBy("_group", "_lane").applyInArrow(_add_up, _SUMS)
+        step = sums.unionByName(going, allowMissingColumns=True)
+        progress = step.groupBy("_group").applyInArrow(_advance, _PROGRESS)
 
 
 def _packed_shards(rows: DataFrame, workload: Workload, n_rows: int) -> DataFrame:
@@ -227,21 +236,30 @@ def _measure_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for row in _each_row(batches):
         shard = Shard(*pickle.loads(row["shard"]))
         sums = [fit.measure(Sample(shard, fit.spec)) for fit in _load(row["fits"]) if not fit.done]
-        _, earlier = groups.get(row["_group"], (None, None))
-        groups[row["_group"]] = row["fits"], _add(earlier, sums)
-    for group, (fits, sums) in groups.items():
-        yield pa.record_batch({"_group": [group], "fits": [fits], "sums": [pickle.dumps(sums)]})
+        groups[row["_group"]] = _add(groups.get(row["_group"]), sums)
+    for group, sums in groups.items():
+        yield pa.record_batch({"_group": [group], "sums": [pickle.dumps(sums)]})
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = None
+    for row in _each_row(batches):
+        totals = _add(totals, pickle.loads(row["sums"]))
+    yield pa.record_batch({"_group": [row["_group"]], "sums": [pickle.dumps(totals)]})
 
 
 def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The reduce side of a step: add up a group's sums as they stream in, then move its fits."""
     totals = None
     for row in _each_row(batches):
-        totals = _add(totals, pickle.loads(row["sums"]))
-    fits = _load(row["fits"])
-    for fit, total in zip([fit for fit in fits if not fit.done], totals):
-        fit.advance(total)
-    yield from _progress(row["_group"], fits).to_batches()
+        if row["sums"] is None:
+            fits = _load(row["fits"])
+        else:
+            totals = _add(totals, pickle.loads(row["sums"]))
+    if totals is not None:
+        for fit, total in zip([fit for fit in fits if not fit.done], totals):
+            fit.advance(total)
+        yield from _progress(row["_group"], fits).to_batches()
 
 
 def _add(totals: list[np.ndarray] | None, sums: list[np.ndarray]) -> list[np.ndarray]:
