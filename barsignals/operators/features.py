@@ -14,7 +14,16 @@ from barsignals.functions.sql import aggregate, is_finite, struct
 from barsignals.operators.bars import BAR_KEY
 from barsignals.operators.smoothers import Atr, Ema, Macd, Obv, Rsi, Series, Smoother, ratio
 from barsignals.operators.smoothing import add_smoothed
-from barsignals.settings import BAND_WIDTH, CCI_FACTOR, FEATURES
+from barsignals.settings import (
+    BAND_LENGTH,
+    BAND_WIDTH,
+    CCI_FACTOR,
+    CCI_LENGTH,
+    FEATURES,
+    MOMENTUM_LENGTH,
+    RANGE_LENGTH,
+    RANGE_SMOOTHING,
+)
 
 FEATURE_COLUMNS = [*BAR_KEY, "close", *FEATURES]
 IS_COMPLETE = f"coalesce({is_finite(' + '.join(FEATURES))}, false)"
@@ -33,18 +42,19 @@ class _WindowedFeatures(Smoother):
         "bollinger_lower",
         "stoch",
         "williams_r",
-        "cci_20",
-        "momentum_10",
+        f"cci_{CCI_LENGTH}",
+        f"momentum_{MOMENTUM_LENGTH}",
     )
     lookback = 49
 
     def values(self, series: Series, sums: np.ndarray) -> list:
         close, typical = series.close, (series.high + series.low + series.close) / 3
-        lowest, highest = _last(series.low, 14).min(axis=0), _last(series.high, 14).max(axis=0)
+        lowest = _last(series.low, RANGE_LENGTH).min(axis=0)
+        highest = _last(series.high, RANGE_LENGTH).max(axis=0)
         position = ratio(close - lowest, highest - lowest)
         fast = np.where(highest == lowest, 0.0, 100 * position)
         # Offsets from the current price are exactly 0 in a flat stretch, and so is their spread.
-        closes, typicals = _last(close, 20) - close, _last(typical, 20) - typical
+        closes, typicals = _last(close, BAND_LENGTH) - close, _last(typical, CCI_LENGTH) - typical
         middle, band = close + closes.mean(axis=0), BAND_WIDTH * closes.std(axis=0)
         mean_offset = typicals.mean(axis=0)
         return [
@@ -52,10 +62,10 @@ class _WindowedFeatures(Smoother):
             _last(close, 50).mean(axis=0),
             middle + band,
             middle - band,
-            _last(fast, 3).mean(axis=0),
+            _last(fast, RANGE_SMOOTHING).mean(axis=0),
             100 * (position - 1),
             ratio(-mean_offset, CCI_FACTOR * np.abs(typicals - mean_offset).mean(axis=0)),
-            close - _last(close, 11)[0],
+            close - _last(close, MOMENTUM_LENGTH + 1)[0],
         ]
 
 

@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame
 
 from barsignals.functions.sql import double, quoted, with_columns
 from barsignals.operators.blocks import IN_BLOCK, Blocks
-from barsignals.settings import BAND_WIDTH, CCI_FACTOR
+from barsignals.settings import (
+    BAND_LENGTH,
+    BAND_WIDTH,
+    CCI_FACTOR,
+    CCI_LENGTH,
+    MOMENTUM_LENGTH,
+    RANGE_LENGTH,
+    RANGE_SMOOTHING,
+)
 
 
 @dataclass(frozen=True)
@@ -57,7 +65,7 @@ def sma(length: int) -> Windowed:
     return Windowed({f"sma_{length}": mean}, lookback=length - 1)
 
 
-def bollinger(length: int = 20, width: float = BAND_WIDTH) -> Windowed:
+def bollinger(length: int = BAND_LENGTH, width: float = BAND_WIDTH) -> Windowed:
     """Bands ``width`` population deviations above and below the moving average."""
     deviation = f"stddev_pop(close) OVER {_last(length)}"
     middle = f"IF({deviation} = 0, close, sum(close) OVER {_last(length)} / {length})"
@@ -68,7 +76,7 @@ def bollinger(length: int = 20, width: float = BAND_WIDTH) -> Windowed:
     return Windowed(bands, lookback=length - 1)
 
 
-def stochastic(length: int = 14, smoothing: int = 3) -> Windowed:
+def stochastic(length: int = RANGE_LENGTH, smoothing: int = RANGE_SMOOTHING) -> Windowed:
     """Slow stochastic oscillator. A flat range counts as 0."""
     return Windowed(
         {"stoch": f"avg(_fast) OVER {_last(smoothing)}"},
@@ -77,12 +85,12 @@ def stochastic(length: int = 14, smoothing: int = 3) -> Windowed:
     )
 
 
-def williams_r(length: int = 14) -> Windowed:
+def williams_r(length: int = RANGE_LENGTH) -> Windowed:
     """Williams percent range. A flat range gives null."""
     return Windowed({"williams_r": f"100 * ({_range_position(length)} - 1)"}, lookback=length - 1)
 
 
-def cci(length: int = 20) -> Windowed:
+def cci(length: int = CCI_LENGTH) -> Windowed:
     """Commodity channel index; null where the typical price has not moved."""
     typical, prices, mean = "(high + low + close) / 3", f"_prices_{length}", f"_mean_{length}"
     spread = f"aggregate({prices}, 0D, (total, price) -> total + abs(price - {mean})) / {length}"
@@ -97,7 +105,7 @@ def cci(length: int = 20) -> Windowed:
     )
 
 
-def momentum(length: int = 10) -> Windowed:
+def momentum(length: int = MOMENTUM_LENGTH) -> Windowed:
     """The close minus the close ``length`` bars earlier."""
     change = f"close - lag(close, {length}) OVER ({IN_BLOCK})"
     return Windowed({f"momentum_{length}": change}, lookback=length)

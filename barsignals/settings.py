@@ -22,6 +22,13 @@ FEATURES = (
     "momentum_10",
 )
 
+# Bars in the windows of the bands, of the high-low range and its smoothing, of the channel index,
+# and of momentum.
+BAND_LENGTH = 20
+RANGE_LENGTH, RANGE_SMOOTHING = 14, 3
+CCI_LENGTH = 20
+MOMENTUM_LENGTH = 10
+
 # Bollinger bands lie this many deviations from their middle; the channel index's divisor.
 BAND_WIDTH = 2.0
 CCI_FACTOR = 0.015
