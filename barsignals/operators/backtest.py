@@ -29,7 +29,8 @@ def backtest(
 ) -> DataFrame:
     """One row per trade on the signals of the model version that each bar's time had."""
     scored = predict_asof(add_features(bars), versions)
-    return replay(scored.select(*BAR_KEY, "close", "model_id", "margin_milli", "probability"), rules)
+    signals = scored.select(*BAR_KEY, "close", "model_id", "margin_milli", "probability")
+    return replay(signals, rules)
 
 
 def replay(scored: DataFrame, rules: TradingRules = TradingRules()) -> DataFrame:
@@ -51,7 +52,9 @@ def replay(scored: DataFrame, rules: TradingRules = TradingRules()) -> DataFrame
         return trading.hits_stop("watch.entry_price", price, rules)
 
     ended = first_passage(
-        checkpoint(events), BAR_ORDER, lambda low, high: f"{stops(low)} OR {high} >= watch.limit_price"
+        checkpoint(events),
+        BAR_ORDER,
+        lambda low, high: f"{stops(low)} OR {high} >= watch.limit_price",
     )
     possible = ended.selectExpr(
         "symbol",

@@ -94,8 +94,8 @@ def clean_bars(records: DataFrame) -> DataFrame:
 
 def trailing_span(bars: DataFrame, days: int = SPAN_DAYS) -> DataFrame:
     """The rows less than ``days`` older than their symbol's newest, whose time is ``as_of``."""
-    newest = aggregate(bars, ["symbol"], as_of="max(ts)")
-    dated = attach(bars, newest, ["symbol"])
+    newest = aggregate(bars, ["symbol"], as_of="max(ts)", _bars="count(*)")
+    dated = attach(bars, newest, ["symbol"], load="_bars").drop("_bars")
     return dated.where(f"unix_seconds(ts) > unix_seconds(as_of) - {days * DAY}")
 
 

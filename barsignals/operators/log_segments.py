@@ -93,9 +93,9 @@ def with_segment(log: DataFrame, gap_seconds: int = SEGMENT_GAP_SECONDS) -> Data
     """The timed rows with their ``segment``, which counts the bot's long gaps so far."""
     keys = [*BOT, "period"]
     rows = with_columns(timed(log), period=_period(gap_seconds))
-    extents = aggregate(rows, keys, first_ts="min(ts)", last_ts="max(ts)")
-    segments = _numbered(extents, gap_seconds).select(*keys, "segment")
-    return attach(rows, segments, keys).drop("period")
+    extents = aggregate(rows, keys, first_ts="min(ts)", last_ts="max(ts)", _rows="count(*)")
+    segments = _numbered(extents, gap_seconds).select(*keys, "segment", "_rows")
+    return attach(rows, segments, keys, load="_rows").drop("period", "_rows")
 
 
 def with_gaps(log: DataFrame, gap_seconds: int = SEGMENT_GAP_SECONDS) -> DataFrame:

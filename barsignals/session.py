@@ -1,6 +1,8 @@
 """The Spark session, the shared work folder and the limits that keep tasks small."""
 
+import atexit
 import math
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -55,14 +57,16 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any of them.
 
-    Only a local session that names none gets a temporary one.
+    Only a local session that names none gets a temporary one, which goes when the process ends.
     """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="barsignals-"))
+    temporary = tempfile.mkdtemp(prefix="barsignals-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(temporary)
     return spark.sparkContext.getCheckpointDir()
 
 

@@ -46,7 +46,8 @@ def append_closed_bars(
 
     _append(judged.where("reason IS NOT NULL"), output, "set_aside")
     batches = _append(bars, output, "bars").recentProgress
-    if missed := sum(state.numRowsDroppedByWatermark for b in batches for state in b.stateOperators):
+    states = (state for batch in batches for state in batch.stateOperators)
+    if missed := sum(state.numRowsDroppedByWatermark for state in states):
         raise RuntimeError(f"{missed} trades landed out of order and are in no bar of {output}")
     return ticks.sparkSession.read.schema(bars.schema).parquet(f"{output}/bars")
 

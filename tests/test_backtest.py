@@ -58,7 +58,8 @@ def test_a_long_series_is_replayed_in_blocks(cramped):
 
 def test_the_sample_is_replayed_with_the_model_of_each_time(standard, sample_tables):
     sql = f"""SELECT b.symbol, ts, b.close, model_id, margin_milli, probability
-        FROM ({bars_sql.CLEAN_BARS}) b LEFT JOIN ({scoring_sql.PREDICTIONS_AS_OF}) USING (symbol, ts)
+        FROM ({bars_sql.CLEAN_BARS}) b
+        LEFT JOIN ({scoring_sql.PREDICTIONS_AS_OF}) USING (symbol, ts)
         LEFT JOIN stored_models USING (model_id)"""
     trades = trading.strategy_backtest(standard, sample_tables)
     assert_same_trades(trades, run_sql(sql, sample_tables).to_pandas(), TradingRules())
