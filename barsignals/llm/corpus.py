@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barsignals.llm.arrays import ROW_BYTES, hash_strings, lists, offsets_of, regroup, scramble
 from barsignals.llm.packed import pack, store_bucketed, unpack
@@ -72,7 +73,8 @@ class Corpus:
         """
         spark = docs.sparkSession
         texts = docs.selectExpr(f"{carried} AS doc", f"{decodable('text')} AS text")
-        chunks = texts.mapInArrow(
+        # In a fixed order, a retried task cuts the same chunks however its rows arrive.
+        chunks = texts.sortWithinPartitions(F.xxhash64("doc"), "text").mapInArrow(
             partial(_split, chunk_bytes=CHUNK_BYTES.of(spark), fold_unicode=fold_unicode),
             f"""chunk BIGINT, docs ARRAY<{texts.schema['doc'].dataType.simpleString()}>,
                 n_words ARRAY<BIGINT>, n_tokens BIGINT, vocabulary BINARY, codes BINARY""",
