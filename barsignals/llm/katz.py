@@ -13,17 +13,19 @@ What the unigrams free is the probability of the unknown word, which stands for
 Counts and weights stay in partitioned tables. Only each order's counts of counts are collected.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barsignals.llm.arrays import distinct, is_run_start
 from barsignals.llm.corpus import Chunk, Corpus
 from barsignals.llm.key_table import Answers, Columns, KeyTable
+from barsignals.sources.files import Folder
 
 # Larger counts are reliable, and Katz leaves them as they are.
 MAX_DISCOUNTED_COUNT = 5
@@ -31,6 +33,7 @@ MAX_DISCOUNTED_COUNT = 5
 # free nothing, and one new word after it would make a whole document impossible.
 MIN_DISCOUNT = 0.01
 
+_STATISTICS_FILE = "statistics.json"
 _SCORES = """doc_id BIGINT, is_training BOOLEAN, n_tokens BIGINT, n_known BIGINT,
     unigram_score DOUBLE, score DOUBLE"""
 
@@ -58,8 +61,28 @@ class KatzModel:
     statistics: Statistics
     counts: dict[int, KeyTable]
     weights: dict[int, KeyTable]
-    corpus: Corpus
-    corpus_counts: dict[int, DataFrame]
+    corpus: Corpus | None = None
+    corpus_counts: dict[int, DataFrame] | None = None
+
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder, to score other corpora with later."""
+        for kind, tables in {"counts": self.counts, "weights": self.weights}.items():
+            for order, table in tables.items():
+                table.save(f"{folder}/{kind}/order={order}")
+        summary = json.dumps(vars(self.statistics), default=list)
+        Folder(self.counts[1].cells.sparkSession, folder).publish(_STATISTICS_FILE, summary)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
+        summary = json.loads(Folder(spark, folder).read(_STATISTICS_FILE))
+        discounts = {int(order): np.array(each) for order, each in summary.pop("discounts").items()}
+
+        def tables(kind: str, top: int) -> dict[int, KeyTable]:
+            paths = {order: f"{folder}/{kind}/order={order}" for order in range(1, top + 1)}
+            return {order: KeyTable.load(spark, path) for order, path in paths.items()}
+
+        counts, weights = tables("counts", len(discounts)), tables("weights", len(discounts) - 1)
+        return cls(Statistics(**summary, discounts=discounts), counts, weights)
 
     def score(self, docs: DataFrame | None = None) -> DataFrame:
         """Score ``docs``, by default all those given to :func:`fit_katz`, one row for each row.
@@ -73,6 +96,8 @@ class KatzModel:
         if docs is not None:
             corpus = _corpus(docs, "false")
             seen = _look_up_counts(corpus, self.counts)
+        elif corpus is None:
+            raise ValueError("a loaded model has no documents of its own to score")
         weights = [
             table.look_up(
                 corpus.beside(seen[k], seen[k + 1]),
@@ -90,7 +115,8 @@ def fit_katz(docs: DataFrame, training: str = "true", order: int = 3) -> KatzMod
     """Learn from the rows of ``docs`` (``doc_id``, ``text``) that meet the condition ``training``.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end. Every
-    n-gram of every training row counts, repeated rows included, and none is pruned.
+    n-gram of every training row counts, repeated rows included, and none is pruned. A null text
+    is empty, a row whose condition is null does not train, and the table may be empty.
     """
     corpus = _corpus(docs, training)
     orders = range(1, order + 1)

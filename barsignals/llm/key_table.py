@@ -11,17 +11,24 @@ So every shuffled row holds thousands of keys at any size, and answers come back
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from barsignals.functions.sql import aggregate, with_columns
 from barsignals.llm.arrays import find, is_run_start, sort_keys
 from barsignals.llm.corpus import CHUNK_BYTES, Chunk, Corpus
-from barsignals.llm.packed import pack, pack_sorted, store_bucketed, unpack, unpack_sorted
+from barsignals.llm.packed import (
+    CELL_OPTIONS,
+    pack,
+    pack_sorted,
+    store_bucketed,
+    unpack,
+    unpack_sorted,
+)
 from barsignals.session import Limit
 
 Columns = Sequence[np.ndarray]
@@ -147,6 +154,17 @@ class KeyTable:
         merged = route.send(corpus, emit)[0].applyInArrow(merge, "shard BIGINT, cell BINARY")
         return cls(store_bucketed([merged], "shard", route.buckets), route)
 
+    def save(self, path: str) -> None:
+        """Write the table to a new folder, with its route as the metadata of ``shard``."""
+        described = self.cells.withMetadata("shard", asdict(self.route))
+        described.write.options(**CELL_OPTIONS).parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "KeyTable":
+        """A saved table. Spark no longer knows its buckets, so a lookup shuffles its cells."""
+        cells = spark.read.parquet(path)
+        return cls(cells, Route(**cells.schema["shard"].metadata))
+
     def look_up(
         self,
         corpus: Corpus,

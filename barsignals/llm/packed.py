@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from barsignals.session import new_work_folder, shuffles_released
 
 # Cells are compressed already, and so large that Parquet must check its buffers after each.
-_PARQUET_OPTIONS = {
+CELL_OPTIONS = {
     "compression": "none",
     "parquet.enable.dictionary": "false",
     "parquet.block.size": str(16 << 20),
@@ -77,7 +77,7 @@ def store_bucketed(parts: Iterable[DataFrame], key: str, buckets: int) -> DataFr
     try:
         with shuffles_released(spark):
             for part in parts:
-                writer = part.write.bucketBy(buckets, key).options(path=path, **_PARQUET_OPTIONS)
+                writer = part.write.bucketBy(buckets, key).options(path=path, **CELL_OPTIONS)
                 writer.saveAsTable(name, "parquet", "append")
         return spark.table(name)
     finally:

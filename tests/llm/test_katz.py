@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from barsignals.llm import queries
 from barsignals.llm.arrays import distinct
 from barsignals.llm.corpus import CHUNK_BYTES
-from barsignals.llm.katz import MIN_DISCOUNT, fit_katz, good_turing_discounts
+from barsignals.llm.katz import MIN_DISCOUNT, KatzModel, fit_katz, good_turing_discounts
 from barsignals.llm.key_table import MAX_FAN_OUT
 from barsignals.llm.packed import pack_sorted, unpack_sorted
 from barsignals.llm.tables import read_documents
@@ -102,9 +102,10 @@ def test_scores_of_odd_rows_equal_the_definition(chunked, order):
     assert found == [(at, pytest.approx(score, rel=1e-6)) for at, score in expected]
 
 
-def test_every_distribution_sums_to_one(chunked):
+def test_every_distribution_of_a_saved_model_sums_to_one(chunked, tmp_path):
     texts = [prose(number, 40, 30) for number in range(40)]
-    model = fit_katz(documents(chunked, list(enumerate(texts))))
+    fit_katz(documents(chunked, list(enumerate(texts)))).save(str(tmp_path))
+    model = KatzModel.load(chunked, str(tmp_path))
     words = sorted({word for text in texts for word in text.split()}) + ["unknown"]
     contexts = ["", "e", "e i", "il il", "unknown", "e unknown", "unknown e"]
     # The plain model only divides out what comes before and after the token in question.
