@@ -2,7 +2,8 @@
 
 Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``, where the folder TABLES holds
 ``documents.parquet``. Each stage is written as Parquet to the session's shared folder and read
-again by the next. All but the last return rows of their input, with all its columns.
+again by the next. All but the last return rows of their input, with all its columns. Every stage
+reads whole texts, accepts null ids and further columns of any name, and gives no rows for none.
 """
 
 import argparse
@@ -23,24 +24,33 @@ from barsignals.sources.tables import write_table
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are mostly in one of the languages that the labels teach."""
+    """Keep the documents that are mostly in one of the languages that the labels teach.
+
+    Null, empty and letterless texts go. A null label only keeps its row from teaching.
+    """
     return keep_identified(docs, fit_profiles(docs))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row of each text: that with the largest id, once. Null counts as empty."""
     return kept_documents(docs, find_exact_duplicates(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row of each group in the same way. Null and blank texts are one group."""
     return kept_documents(docs, find_near_duplicates(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source's documents until it has its share of the words."""
+    """Thin out or repeat each source's documents until it has its share of the words.
+
+    A document that is taken twice has two equal rows. Null is a source, and a null text is empty.
+    """
     return plan_mix(docs, source_weights).documents()
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Give every copy's sequences a batch. A null or empty text has one row without a batch."""
     return plan_batches(docs, Tokenizer(spark).count("text")).drop("row_key")
 
 
