@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from itertools import batched
 from typing import NamedTuple
 
 # Zones, from the least to the most likely to hold the main text. LINKS is PLAIN text that is
@@ -15,6 +16,7 @@ _BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre
     section summary table tbody td tfoot th thead tr ul""".split()
 )
+_CONTAINER_TAGS = frozenset("article div main section td".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that the next one of their kind closes.
@@ -48,15 +50,19 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 class Block(NamedTuple):
     text: str
     zone: int
-    parent: int  # the same for blocks that are paragraphs of one element
+    container: int  # the number of the nearest div, section or the like around the block
+    depth: int  # how many such elements are around it
 
 
 class _Element(NamedTuple):
     tag: str
-    zone: int
-    parent: int
+    zone: int = PLAIN
+    container: int = 0
+    depth: int = 0
     # The zone that a heading (in an article's header) or an article (in a form) returns to.
     outer_zone: int = FURNITURE
+    # Furniture inside a line of other text is left out without cutting the line in two.
+    is_muted: bool = False
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -65,14 +71,14 @@ def page_blocks(page: str) -> list[Block]:
     As in a browser, unclosed elements end with their parent and stray end tags are ignored.
     """
     blocks, pieces, linked = [], [], 0
-    owner = _Element("", PLAIN, 0)
+    owner = _Element("")
     stack, is_open = [owner], Counter()
 
     def end_block() -> None:
         nonlocal linked
         if text := " ".join("".join(pieces).split()):
-            mostly_links = owner.zone == PLAIN and 2 * linked > len(text)
-            blocks.append(Block(text, LINKS if mostly_links else owner.zone, owner.parent))
+            zone = LINKS if owner.zone == PLAIN and 2 * linked > len(text) else owner.zone
+            blocks.append(Block(text, zone, owner.container, owner.depth))
         pieces.clear()
         linked = 0
 
@@ -83,10 +89,10 @@ def page_blocks(page: str) -> list[Block]:
             if closed == tag:
                 break
 
-    parts = iter(_MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", page)) + [None, "/", "body", ""])
-    for number, (text, _, is_end, tag, attributes) in enumerate(zip(*[parts] * 5), 1):
-        # Furniture inside a line of the article is left out without cutting the line in two.
-        if text and (stack[-1].zone != FURNITURE or stack[-1].parent >= 0):
+    *parts, tail = _MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", page))
+    steps = [*batched(parts, 1 + _MARKUP.groups), (tail, None, "/", "body", "")]
+    for number, (text, _, is_end, tag, attributes) in enumerate(steps, 1):
+        if text and not stack[-1].is_muted:
             owner = stack[-1]
             pieces.append(html.unescape(text))
             linked += len(text.strip()) if is_open["a"] else 0
@@ -109,21 +115,22 @@ def page_blocks(page: str) -> list[Block]:
 
 
 def _child(outer: _Element, tag: str, attributes: str, number: int) -> _Element:
-    """The element that a start tag opens. Inline furniture gets a negative ``parent``."""
+    """The element that a start tag opens."""
     marked = _marked_zone(tag, attributes)
     if tag not in _BLOCK_TAGS:
-        starts_furniture = marked == FURNITURE and outer.zone != FURNITURE
-        return _Element(tag, FURNITURE, -1) if starts_furniture else outer._replace(tag=tag)
-    parent = number if tag in ("div", "section", "td", "article", "main") else outer.parent
+        if marked == FURNITURE and outer.zone != FURNITURE:
+            return _Element(tag, FURNITURE, is_muted=True)
+        return outer._replace(tag=tag)
+    place = (number, outer.depth + 1) if tag in _CONTAINER_TAGS else (outer.container, outer.depth)
     if marked == FURNITURE:
         heads_article = outer.zone >= MAIN and "header" in f"{tag} {attributes}"
-        return _Element(tag, FURNITURE, parent, outer.zone if heads_article else FURNITURE)
+        return _Element(tag, FURNITURE, *place, outer.zone if heads_article else FURNITURE)
     if tag == "form":
-        return _Element(tag, FURNITURE, parent, min(outer.zone, PLAIN))
+        return _Element(tag, FURNITURE, *place, min(outer.zone, PLAIN))
     if outer.zone != FURNITURE or marked == MAIN:
-        return _Element(tag, max(outer.zone, marked), parent)
+        return _Element(tag, max(outer.zone, marked), *place)
     if marked == ARTICLE and outer.outer_zone or tag in _HEADINGS and outer.outer_zone >= MAIN:
-        return _Element(tag, max(outer.outer_zone, marked), parent)
+        return _Element(tag, max(outer.outer_zone, marked), *place)
     return outer._replace(tag=tag)
 
 

@@ -13,7 +13,7 @@ the host's pages have.
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import compress, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, GroupedData
 
 from barsignals.functions.sql import aggregate, double, with_columns
 from barsignals.llm.arrays import find, is_run_start, offsets_of, regroup
-from barsignals.llm.html_blocks import FURNITURE, MAIN, PLAIN, page_blocks
+from barsignals.llm.html_blocks import FURNITURE, MAIN, PLAIN, Block, page_blocks
 from barsignals.llm.suffix_array import TokenStream
 from barsignals.llm.text import decodable
 from barsignals.llm.urls import host_of
@@ -36,7 +36,7 @@ _SHARD = ["host", "shard"]
 _HOST = ["host", "shards", "repeat_pages", "template_pages", "nominee_pages"]
 _COUNTS = ", ".join(f"{name} BIGINT" for name in [*_HOST, "passage", "pages"])
 _PARSED = """page_id BIGINT, url STRING, host BIGINT, scatter BIGINT,
-    blocks ARRAY<STRING>, zones ARRAY<TINYINT>, parents ARRAY<INT>"""
+    blocks ARRAY<STRING>, zones ARRAY<TINYINT>, containers ARRAY<INT>, depths ARRAY<INT>"""
 _BATCH_BYTES = 4 << 20
 _SHARDS_PER_FAN = 1024
 
@@ -141,7 +141,7 @@ def _per_shard(counts: DataFrame, most_pages: str) -> GroupedData:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = {"blocks": pa.string(), "zones": pa.int8(), "parents": pa.int32()}
+    kinds = dict(blocks=pa.string(), zones=pa.int8(), containers=pa.int32(), depths=pa.int32())
     for batch in regroup(batches, _BATCH_BYTES):
         pages = list(map(page_blocks, batch["text"].to_pylist()))
         batch = batch.drop_columns("text")
@@ -187,48 +187,58 @@ def _extract(shard: pa.Table, repeated: pa.Table, length: int) -> pa.Table:
         in_template = _flat(repeated, "pages") >= shard["template_pages"][0].as_py()
         levels[found] = np.where(in_template, _TEMPLATE, _REPEATED)[at[found]]
     covers = np.split(stream.cover(levels), stream.block_offsets[1:-1])
-    places = _flat(shard, "zones").tolist(), _flat(shard, "parents").tolist()
-    blocks = list(zip(pages.flatten().to_pylist(), *places, covers))
-    bounds = offsets_of(pages.value_lengths().to_numpy())
-    results = [_main_text(blocks[first:stop], length) for first, stop in zip(bounds, bounds[1:])]
+    places = (_flat(shard, name).tolist() for name in ("zones", "containers", "depths"))
+    blocks = list(map(Block, pages.flatten().to_pylist(), *places))
+    bounds = pairwise(offsets_of(pages.value_lengths().to_numpy()))
+    results = [_main_text(blocks[first:stop], covers[first:stop], length) for first, stop in bounds]
     kinds = {"text": pa.string(), "n_repeated_blocks": pa.int64(), "n_marked_blocks": pa.int64()}
     columns = pa.array(results, pa.struct(kinds)).flatten()
     return pa.table([shard["page_id"], shard["url"], *columns], ["page_id", "url", *kinds])
 
 
-def _main_text(blocks: list[tuple], min_run: int) -> tuple[str, int, int]:
-    """A page's text and counts, from each block's text, zone, parent and cover by repeats."""
-    in_article, is_declared = _locate_article(blocks)
-    article = [cover for (*_, cover), inside in zip(blocks, in_article) if inside]
-    # A declared article that is mostly template is a copy of the others, and stays whole.
-    is_copy = is_declared and np.mean(np.concatenate(article) == _TEMPLATE) > 0.8
+def _main_text(blocks: list[Block], covers: list[np.ndarray], min_run: int) -> tuple[str, int, int]:
+    """A page's text and counts, from its blocks and the level of repeats on each of their words."""
+    best_zone = max((block.zone for block in blocks), default=FURNITURE)
+    if best_zone >= MAIN:
+        in_article = may_stay = [block.zone == best_zone for block in blocks]
+        # A declared article that is mostly template is a copy of the others, and stays whole.
+        is_copy = np.mean(np.concatenate([*compress(covers, in_article)]) == _TEMPLATE) > 0.8
+    else:
+        (in_article, may_stay), is_copy = _guess_article(blocks, covers), False
     kept, repeated, marked = [], 0, 0
-    for (text, zone, _, cover), inside in zip(blocks, in_article):
+    for (text, *_), cover, inside, stays in zip(blocks, covers, in_article, may_stay):
         tolerated = _UNIQUE if not inside else _TEMPLATE if is_copy else _REPEATED
         if cover.max() > tolerated:
             text = _unique_runs(text, cover > tolerated, min_run)
             repeated += 1
-        if text and (inside or zone == PLAIN and not is_declared):
+        if text and stays:
             kept.append(text)
         elif text:
             marked += 1
     return "\n".join(kept), repeated, marked
 
 
-def _locate_article(blocks: list[tuple]) -> tuple[list[bool], bool]:
-    """Which blocks are in the article, and whether the markup declares it.
+def _guess_article(blocks: list[Block], covers: list[np.ndarray]) -> tuple[list[bool], list[bool]]:
+    """On a page that declares no article, which blocks are in it, and which may stay if unique.
 
-    If it does not, the article is the element whose paragraphs have the most words of their own.
+    The article is the container with the most words of its own. Other plain text may stay too,
+    unless it is nested more deeply and comes after all at the article's depth, as comments do.
     """
-    best_zone = max((zone for _, zone, _, _ in blocks), default=FURNITURE)
-    if best_zone >= MAIN:
-        return [zone == best_zone for _, zone, _, _ in blocks], True
     worth = Counter()
-    for text, zone, parent, cover in blocks:
-        if zone == PLAIN:
-            worth[parent] += _WORTH[cover[: text.count(" ") + 1]].sum()
-    richest = max(worth, key=worth.get, default=None)
-    return [zone != FURNITURE and parent == richest for _, zone, parent, _ in blocks], False
+    for block, cover in zip(blocks, covers):
+        if block.zone == PLAIN:
+            worth[block.container, block.depth] += _WORTH[cover[: block.text.count(" ") + 1]].sum()
+    container, depth = max(worth, key=worth.get, default=(None, 0))
+    in_article = [block.zone != FURNITURE and block.container == container for block in blocks]
+    beside = [
+        at
+        for at, (block, cover) in enumerate(zip(blocks, covers))
+        if in_article[at] or (block.zone, block.depth, cover.max()) == (PLAIN, depth, _UNIQUE)
+    ]
+    return in_article, [
+        in_article[at] or block.zone == PLAIN and (block.depth <= depth or at < beside[-1])
+        for at, block in enumerate(blocks)
+    ]
 
 
 def _unique_runs(text: str, is_covered: np.ndarray, min_run: int) -> str:

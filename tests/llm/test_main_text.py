@@ -30,7 +30,8 @@ def unmarked_page(number: int, paragraphs: list[str], teaser: str = "") -> tuple
     """A page whose markup says nothing about what is boilerplate."""
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     page = f"""<div><div>Home</div><div>About us</div></div><div>{NOTICE}</div><div>{teaser}</div>
-        <div>{body}</div><div>{number} visitors have been here since we began to count them</div>"""
+        <div>{body}</div><div><div>A reader says {prose(3000 + number, 20)}</div></div>
+        <div>{number} visitors have been here since we began to count them</div>"""
     return number, f"https://a.test/{number}", page
 
 
