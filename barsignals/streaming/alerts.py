@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignals.functions.sql import aggregate, greatest_per_key, with_columns
+from barsignals.functions.times import DAY, period_no
 from barsignals.operators import holdings
 from barsignals.operators.joins import attach
 from barsignals.session import checkpoint
 from barsignals.settings import TradingRules
-from barsignals.sources.cells import Batch
+from barsignals.sources.cells import Batch, Cells
 from barsignals.sources.stored_table import StoredTable
 from barsignals.sources.tables import concurrently
 from barsignals.streaming.bars import TickStore
@@ -63,9 +64,8 @@ class StopLossAlerts(StreamJob):
         if self.alerts.batch >= 0:
             others = holdings.stop_watches(stored.join(retimed, "snapshot_id", "left_anti"))
             watches = watches.unionByName(_traded_during(others, new_ticks))
-            opened = Batch.of(holdings.stop_watches(arrived).select("symbol", "since"), "since")
-            since = opened.cells.onwards()
-            ticks = ticks.unionByName(self.ticks.read_for(opened, ["symbol"], since, before=batch))
+            opened = holdings.stop_watches(retimed.join(arrived, "snapshot_id", "left_semi"))
+            ticks = ticks.unionByName(self._stored_ticks_during(opened, batch))
         self._update_alerts(watches, ticks, batch)
 
     def result(self) -> DataFrame:
@@ -82,6 +82,14 @@ class StopLossAlerts(StreamJob):
         self.replaced.write(retimed.where("until IS NOT NULL"), batch)
         return retimed
 
+    def _stored_ticks_during(self, watches: DataFrame, batch: int) -> DataFrame:
+        """The earlier batches' ticks of the watched symbols, on the days that they are watched."""
+        days = f"explode(sequence({period_no('since', DAY)}, {period_no('until', DAY)})) AS day"
+        ended = Batch.of(watches.selectExpr("symbol", days), f"timestamp_seconds(day * {DAY})")
+        opened = Batch.of(watches.select("symbol", "since", "until"), "nvl2(until, NULL, since)")
+        cells = Cells(ended.cells.ranges + opened.cells.onwards().ranges, "symbol")
+        return self.ticks.read_for(opened, ["symbol"], cells, before=batch)
+
     def _update_alerts(self, watches: DataFrame, ticks: DataFrame, batch: int) -> None:
         watched = Batch.of(watches, "since")
         found = holdings.stop_loss_alerts(watched.rows, ticks, self.rules)
