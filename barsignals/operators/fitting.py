@@ -13,7 +13,7 @@ definitions for each of thousands of symbols. Here each group is placed by its c
 import math
 import pickle
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -76,6 +76,24 @@ class Workload:
         return self.sets * self.margins
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """The rows of each group, counted once for any number of fits on them."""
+
+    counts: Lookup
+    total: int
+    largest: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> "GroupSizes":
+        counts = aggregate(rows, keys, _rows="count(*)", _group=f"to_json({struct(keys)})")
+        counts, size = measured_checkpoint(
+            counts, total="sum(_rows)", largest="max(_rows)", bytes=table_bytes(counts)
+        )
+        lookup = Lookup(counts, keys, size["bytes"], load="_rows")
+        return cls(lookup, size["total"] or 0, size["largest"] or 0)
+
+
 def margin_list(*margins: float) -> str:
     """The ``margins`` of a training set, as SQL."""
     return array(map(double, margins))
@@ -86,6 +104,7 @@ def fit_models(
     sets: DataFrame,
     workload: Workload = Workload(),
     keys: Sequence[str] = ("symbol",),
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Fit and test one model per training set and margin.
 
@@ -105,17 +124,14 @@ def fit_models(
     ``fp``. The last five are null if a model cannot be fitted, and ``failure`` then says why.
     """
     rows = rows.select(*keys, *_ROW_COLUMNS)
-    counts = aggregate(rows, keys, _rows="count(*)", _group=f"to_json({struct(keys)})")
-    counts, size = measured_checkpoint(
-        counts, total="sum(_rows)", largest="max(_rows)", bytes=table_bytes(counts)
-    )
-    total, largest = size["total"] or 0, size["largest"] or 0
+    sizes = sizes or GroupSizes.of(rows, keys)
+    total, largest = sizes.total, sizes.largest
     limit = MAX_FIT_ROWS.of(rows.sparkSession)
     # Each part gets a copy of the rows, so a group is dealt out only if it would hold up a task.
     fair_share = total // (2 * available_tasks(rows.sparkSession))
     part_rows = max(_PART_WORK // workload.models, fair_share, 1)
     light = min(limit, part_rows)
-    heavy = Lookup(counts.where(f"_rows > {light}"), keys, size["bytes"], load="_rows")
+    heavy = replace(sizes.counts, table=sizes.counts.table.where(f"_rows > {light}"))
 
     def sized(df: DataFrame) -> DataFrame:
         if largest <= light:

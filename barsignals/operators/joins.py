@@ -1,5 +1,6 @@
 """Lookup and as-of joins that stay balanced when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from barsignals.functions.sql import aggregate, table_bytes, with_columns
 from barsignals.functions.times import DAY, period_no
 from barsignals.operators.ordered import Ordering, running_max
-from barsignals.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, checkpoint, measured_checkpoint
+from barsignals.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, measured_checkpoint
 
 # A key is hot if it has over one part in this many of all rows, so fewer keys than this are.
 _MAX_HOT_KEYS = 10_000
@@ -82,28 +83,42 @@ def history(versions: DataFrame, key: str, since: str, /, **values: str) -> Data
     return versions.selectExpr(key, f"{since} AS _at", *(f"{v} AS {k}" for k, v in values.items()))
 
 
-def trimmed(versions: DataFrame, rows: DataFrame, at: str = "ts") -> DataFrame:
-    """The part of a :func:`history` that matters to ``rows``, for histories far longer than them.
+def trimmed(versions: DataFrame, rows: DataFrame, at: str = "ts") -> tuple[DataFrame, int]:
+    """The part of a :func:`history` that matters to ``rows``, and a bound on a key's rows in both.
 
     All that a key knew before its first row is reduced to one version ahead of the shuffle.
     """
     key, _, *values = versions.columns
-    needed = aggregate(rows, [key], _first=f"min({at})", _last=f"max({at})")
-    known = attach(versions, needed, [key]).where("_at <= _last")
+    needed = aggregate(rows, [key], _first=f"min({at})", _last=f"max({at})", _rows="count(*)")
+    needed, asked = measured_checkpoint(needed, size=table_bytes(needed), longest="max(_rows)")
+    known = Lookup(needed, [key], asked["size"]).join(versions).where("_at <= _last")
     greatest = {name: f"max({name})" for name in values}
-    return checkpoint(aggregate(known, [key, "greatest(_at, _first) AS _at"], **greatest))
+    short, kept = measured_checkpoint(
+        aggregate(known, [key, "greatest(_at, _first) AS _at"], **greatest), versions="count(*)"
+    )
+    return short, (asked["longest"] or 0) + kept["versions"]
+
 
+def asof_lookup(rows: DataFrame, versions: DataFrame, at: str = "ts") -> DataFrame:
+    """:func:`asof_join` for a history that is far longer than the time that the rows span."""
+    short, longest = trimmed(versions, rows, at)
+    return asof_join(rows, short, at, longest)
 
-def asof_join(rows: DataFrame, versions: DataFrame, at: str = "ts") -> DataFrame:
+
+def asof_join(
+    rows: DataFrame, versions: DataFrame, at: str = "ts", longest: float = math.inf
+) -> DataFrame:
     """Add the values of a :func:`history` that were in force at each row's instant ``at``.
 
     A version of that very instant counts; a value is null before its first version. Rows and
-    versions are merged into one timeline, so they are never paired with each other.
+    versions are merged into one timeline, so they are never paired with each other. ``longest`` may
+    bound a key's rows and versions together, which saves counting them.
     """
     key, _, *values = versions.columns
     timeline = with_columns(rows, _at=at, _is_row="true", _origin=_ORIGIN).unionByName(
         with_columns(versions, _is_row="false", _origin=_ORIGIN), allowMissingColumns=True
     )
-    ordering = Ordering([key], ["_at", "_is_row", "_origin"], period_no("_at", DAY))
+    order = ["_at", "_is_row", "_origin"]
+    ordering = Ordering([key], order, period_no("_at", DAY), at_most=longest)
     filled = ordering.scan(timeline, **{name: running_max(name) for name in values})
     return filled.where("_is_row").drop("_at", "_is_row", "_origin")

@@ -105,13 +105,15 @@ class Ordering:
     The keys are counted first, and only if one is long are they cut by ``slice_by``, which must
     never decrease along the order. If a burst crowds too many rows into one slice, sampled ranges
     of the full sort key take the slices' place, which splits even rows of the same instant.
-    ``bounded`` says that no slice can be large, so that nothing needs counting.
+    Nothing needs counting if ``bounded`` says that no slice can be large, or if a key is known to
+    have ``at_most`` as many rows as a slice may.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     slice_by: str
     bounded: bool = False
+    at_most: float = math.inf
 
     def scan(self, df: DataFrame, /, **columns: Running) -> DataFrame:
         """Add a column for each running value. ``df`` is read more than once."""
@@ -137,6 +139,9 @@ class Ordering:
 
     def _sliced(self, df: DataFrame) -> DataFrame | None:
         """The rows with their ``_slice``, or None if every key fits one task."""
+        limit = MAX_GROUP_ROWS.of(df.sparkSession)
+        if self.at_most <= limit:
+            return None
         sliced = with_columns(df, _slice=self.slice_by)
         if self.bounded:
             return sliced
@@ -149,7 +154,6 @@ class Ordering:
         )
         if size["longest"] <= MAX_SERIES_ROWS.of(df.sparkSession):
             return None
-        limit = MAX_GROUP_ROWS.of(df.sparkSession)
         if size["burst"] <= limit:
             return sliced
         # Range bounds are sampled, so they are fixed by a checkpoint before anything uses them.

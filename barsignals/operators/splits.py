@@ -4,6 +4,9 @@ Both splits give every row a ``place`` from 1 to the symbol's ``n_rows``; the fi
 the places, rounded up, are the test rows.
 """
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from barsignals.functions.sql import with_columns
@@ -26,10 +29,12 @@ def random_draw(seed: int = SPLIT_SEED, symbol: str = "symbol") -> str:
     return f"xxhash64({seed}, {symbol}, ts)"
 
 
-def in_random_places(rows: DataFrame, draw: str = random_draw()) -> DataFrame:
-    """Places in the order of a pseudo-random draw."""
-    drawn = with_columns(rows, _draw=draw)
-    return _DRAW_ORDER.scan(drawn, place=row_number(), n_rows=row_count()).drop("_draw")
+def in_random_places(
+    rows: DataFrame, draw: str = random_draw(), longest: float = math.inf
+) -> DataFrame:
+    """Places in the order of a pseudo-random draw. ``longest`` may bound a symbol's rows."""
+    drawn, order = with_columns(rows, _draw=draw), replace(_DRAW_ORDER, at_most=longest)
+    return order.scan(drawn, place=row_number(), n_rows=row_count()).drop("_draw")
 
 
 def newest_first(rows: DataFrame) -> DataFrame:

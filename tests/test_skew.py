@@ -90,8 +90,8 @@ def test_a_trimmed_history_is_short_and_gives_the_same_answers(spark):
     rows = values(spark, "key, ts", "0L, timestamp_seconds(900)", "0L, timestamp_seconds(905)")
     versions = spark.range(1000).selectExpr("id", "id % 2 AS key", "timestamp_seconds(id) AS ts")
     whole = joins.history(versions, "key", "ts", newest="id")
-    short = joins.trimmed(whole, rows)
-    assert short.count() == 3
+    short, longest = joins.trimmed(whole, rows)
+    assert (short.count(), longest) == (3, 5)
     for history in (whole, short):
         assert tuples(joins.asof_join(rows, history), "ts", "newest") == [(900,), (904,)]
 
