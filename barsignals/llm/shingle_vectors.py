@@ -22,6 +22,8 @@ from barsignals.llm.rows import ROW_KEY
 from barsignals.llm.weighted_minhash import Sampler
 from barsignals.session import materialize
 
+_SMOOTHING_DOCS = 100
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -39,12 +41,14 @@ class Similarity:
 
 
 def inverse_frequency(docs_with_shingle: np.ndarray, n_docs: int) -> np.ndarray:
-    """``log(N / df)``, scaled to run from 1 for a shingle of all documents to 2 for a unique one.
+    """Smoothed ``log(N / df)``, scaled to 1 for a shingle of all documents and 2 for a unique one.
 
-    Unscaled, it would give a large group of near copies almost no weight for what they share, so
-    that the most copied texts would be the hardest to find.
+    What near copies share is by nature more frequent than what they differ in, so plain inverse
+    frequency counts against them. Smoothing keeps a text's own few copies from making it look
+    common, and the scale leaves weight even to the most copied text.
     """
-    return 2 - np.log(docs_with_shingle) / math.log(max(n_docs, 2))
+    smoothed = np.log((n_docs + _SMOOTHING_DOCS) / (docs_with_shingle + _SMOOTHING_DOCS))
+    return 1 + smoothed / math.log((max(n_docs, 2) + _SMOOTHING_DOCS) / (1 + _SMOOTHING_DOCS))
 
 
 def shingle_vectors(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -20,7 +20,8 @@ def all_pairs_verdicts(rows):
     split = [(text or "").lower().split() for _, text in rows]
     bags = [Counter(tuple(w[at : at + 5]) for at in range(max(len(w) - 4, 1))) for w in split]
     frequency = Counter(shingle for bag in bags for shingle in bag)
-    rarity = {shingle: 2 - math.log(n, len(rows)) for shingle, n in frequency.items()}
+    docs = len(rows) + 100
+    rarity = {each: 1 + math.log(docs / (n + 100), docs / 101) for each, n in frequency.items()}
     vectors = [{shingle: n * rarity[shingle] for shingle, n in bag.items()} for bag in bags]
     totals = [sum(vector.values()) for vector in vectors]
     group = np.arange(len(rows))
