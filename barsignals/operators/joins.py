@@ -44,7 +44,8 @@ class Lookup:
         """
         keys = list(self.keys)
         if self.size <= MAX_BROADCAST_BYTES.of(rows.sparkSession):
-            return rows.join(F.broadcast(self.table), keys, how)
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            return rows.join(F.broadcast(self.table.coalesce(cores)), keys, how)
 
         key_hash = f"xxhash64({', '.join(keys)})"
         loads = with_columns(self.table if self.load else rows, _load=self.load or "1")

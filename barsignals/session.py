@@ -11,10 +11,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from barsignals.functions.sql import named
+from barsignals.functions.sql import named, table_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BYTES_PER_TASK = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -100,6 +101,13 @@ def measured_checkpoint(df: DataFrame, **measures: str) -> tuple[DataFrame, dict
     return checkpoint(df.observe(observation, *named(measures))), observation.get
 
 
+def compact_checkpoint(df: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+    """A :func:`measured_checkpoint` that is read in only as many tasks as its bytes call for."""
+    stored, found = measured_checkpoint(df, bytes=table_bytes(df), **measures)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(cores, math.ceil(found["bytes"] / _BYTES_PER_TASK))), found
+
+
 def measure(df: DataFrame, **measures: str) -> dict:
     """Take aggregates of ``df`` without keeping it."""
     observation = Observation()
