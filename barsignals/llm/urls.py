@@ -27,24 +27,26 @@ def canonical_url(url: str) -> str:
     sorted. The path keeps its case.
     """
     host = rf"regexp_replace({host_of(url)}, r'^(.*@)?(www\.)?|\.?(:80|:443)?$', '')"
-    segments = f"""aggregate(
-        split({_plain_escapes(path_of(url))}, '/'),
-        CAST(array() AS ARRAY<STRING>),
-        (walked, segment) -> CASE
-            WHEN segment IN ('', '.') THEN walked
-            WHEN segment = '..' THEN slice(walked, 1, greatest(size(walked) - 1, 0))
-            ELSE array_append(walked, segment) END)"""
+    segments = f"filter(split({_plain_escapes(path_of(url))}, '/'), s -> s NOT IN ('', '.'))"
     parameters = f"""sort_array(filter(
         split({_plain_escapes(_part(url, 3))}, '&'),
         parameter -> parameter != '' AND parameter NOT RLIKE {_TRACKING}))"""
     query = f"concat_ws('?', '', nullif(array_join({parameters}, '&'), ''))"
-    return f"concat(nullif({host}, ''), '/', array_join({segments}, '/'), {query})"
+    return f"concat(nullif({host}, ''), '/', {_resolved_path(segments)}, {query})"
 
 
 def _part(url: str, group: int) -> str:
     return f"regexp_extract(coalesce({url}, ''), {_PARTS}, {group})"
 
 
+def _resolved_path(segments: str) -> str:
+    """The segments joined by slashes, with each ``..`` undoing the one before it."""
+    parent = "left(walked, length(walked) - length(substring_index(walked, '/', -1)) - 1)"
+    walk = f"aggregate(parts, '', (walked, s) -> IF(s = '..', {parent}, concat(walked, '/', s)))"
+    path = f"IF(array_contains(parts, '..'), substring({walk}, 2), array_join(parts, '/'))"
+    return let("parts", segments, path)
+
+
 def _plain_escapes(text: str) -> str:
     """Needless percent escapes decoded, and the others in upper case."""
     after_percent = let(
