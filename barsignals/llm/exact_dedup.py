@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from barsignals.functions.sql import aggregate, with_columns
 from barsignals.llm.arrays import cut_at, places_within, regroup, utf8_bytes
 from barsignals.llm.rows import ROW_KEY, keep_largest_id
-from barsignals.session import checkpoint, materialize, measured_checkpoint, shuffles_released
+from barsignals.session import compact_checkpoint, materialize, shuffles_released
 
 _BATCH_BYTES = 8 << 20
 # A name is its partition's number followed by this many bits of rank inside the partition.
@@ -52,7 +52,7 @@ def find_exact_duplicates(docs: DataFrame, block_bytes: int = 1024) -> DataFrame
             if widest <= 1:
                 break
             items = _pair_up(names.where("width > 1"))
-        members = checkpoint(
+        members, _ = compact_checkpoint(
             aggregate(
                 reduce(DataFrame.unionByName, finished),
                 ["row_key", "identity", "sha256"],
@@ -121,9 +121,10 @@ def _name_keys(items: DataFrame) -> tuple[DataFrame, int]:
         .sortWithinPartitions("lead", "key")
     )
     schema = ordered.withColumnRenamed("lead", "name").schema.toNullable()
-    ranked, found = measured_checkpoint(ordered.mapInArrow(_rank_keys, schema), widest="max(width)")
+    ranked, found = compact_checkpoint(ordered.mapInArrow(_rank_keys, schema), widest="max(width)")
     renames = materialize(
         ranked.where("key IS NOT NULL")
+        .repartition(1)
         .selectExpr("name", "min(name) OVER (PARTITION BY key) AS shared_name")
         .where("name != shared_name")
     )

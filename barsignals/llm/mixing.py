@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barsignals.functions.sql import aggregate, double, with_columns
 from barsignals.llm.rows import Passengers
 from barsignals.llm.text import word_count
-from barsignals.session import checkpoint, measured_checkpoint
+from barsignals.session import checkpoint, compact_checkpoint
 
 Weights = Mapping[str | None, float]
 
@@ -141,7 +141,7 @@ def _with_thresholds(quotas: DataFrame, sizes: DataFrame) -> DataFrame:
             is_single="min(draw) = max(draw)",
         )
         below = "sum(size) OVER (PARTITION BY quota_source, budget ORDER BY threshold) - size"
-        boundaries, found = measured_checkpoint(
+        boundaries, found = compact_checkpoint(
             with_columns(histogram, missing=f"missing - ({below})").where(
                 "missing > 0 AND missing <= size"
             ),

@@ -21,13 +21,7 @@ from barsignals.llm.components import connected_components
 from barsignals.llm.rows import keep_largest_id
 from barsignals.llm.shingle_vectors import Similarity, shingle_vectors
 from barsignals.operators.joins import Lookup, attach
-from barsignals.session import (
-    Limit,
-    available_tasks,
-    checkpoint,
-    measured_checkpoint,
-    shuffles_released,
-)
+from barsignals.session import Limit, available_tasks, compact_checkpoint, shuffles_released
 
 # A neighbourhood with more texts is cut into tiles. A long text counts as several.
 TILE_TEXTS = Limit("spark.barsignals.llm.tileTexts", 256)
@@ -50,7 +44,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     with shuffles_released(docs.sparkSession):
         vectors = shingle_vectors(docs, similarity)
-        texts = checkpoint(
+        texts, _ = compact_checkpoint(
             aggregate(
                 vectors.where("n_shingles > 0"),
                 ["fingerprint"],
@@ -70,7 +64,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
             "left",
             load="copies",
         )
-        members = checkpoint(
+        members, _ = compact_checkpoint(
             aggregate(rows, ["row_key", "coalesce(root, number) AS root"], repeats="count(*)")
         )
     verdicts = keep_largest_id(members, "root")
@@ -87,22 +81,21 @@ def _neighbourhoods(texts: DataFrame) -> DataFrame:
     members = texts.selectExpr("node", "bulk", f"{rank} AS rank", "explode(bands) AS bucket")
     buckets = aggregate(members, ["bucket"], centre="min(rank)", size="count(*)").where("size > 1")
     centred = attach(members, buckets, ["bucket"], load="size").select("node", "bulk", "centre")
-    centred = checkpoint(centred.distinct())
+    centred, _ = compact_checkpoint(centred.distinct())
     anchors = aggregate(centred, ["node AS centre_node"], hood="min(centre).node")
     named = attach(with_columns(centred, centre_node="centre.node"), anchors, ["centre_node"])
-    return checkpoint(named.select("hood", "node", "bulk").distinct())
+    return compact_checkpoint(named.select("hood", "node", "bulk").distinct())[0]
 
 
 def _verified_roots(members: DataFrame, vectors: DataFrame, similarity: Similarity) -> Lookup:
     """The ``root`` of each ``node`` that is connected to a smaller one."""
     tile_texts = TILE_TEXTS.of(members.sparkSession)
-    sizes, found = measured_checkpoint(
+    sizes, found = compact_checkpoint(
         aggregate(members, ["hood"], size="sum(bulk)", tiles=f"ceil(sum(bulk) / {tile_texts})"),
         most_tiles="coalesce(max(tiles), 0)",
     )
-    members = with_columns(
-        attach(members, sizes, ["hood"], load="size"), home="pmod(xxhash64(node), tiles)"
-    )
+    sized = Lookup(sizes, ["hood"], found["bytes"], load="size").join(members)
+    members = with_columns(sized, home="pmod(xxhash64(node), tiles)")
     is_hub = f"node = hood OR pmod(xxhash64(1, node), tiles * {_TEXTS_PER_HUB}) = 0"
     seats = members.selectExpr(
         "hood",
@@ -117,7 +110,8 @@ def _verified_roots(members: DataFrame, vectors: DataFrame, similarity: Similari
         return roots
 
     tiled = with_columns(roots.join(members.where("tiles > 1"), "left"), label="nvl(root, node)")
-    links = _verify(_seats_for_outsiders(checkpoint(tiled), tile_texts), vectors, similarity)
+    tiled, _ = compact_checkpoint(tiled)
+    links = _verify(_seats_for_outsiders(tiled, tile_texts), vectors, similarity)
     return Lookup.of(connected_components(links.union(roots.table)), ["node"])
 
 
