@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barsignals.llm.arrays import distinct, is_run_start
 from barsignals.llm.corpus import Chunk, Corpus
 from barsignals.llm.key_table import Answers, Columns, KeyTable
+from barsignals.llm.packed import small_batches
+from barsignals.session import materialize
 from barsignals.sources.files import Folder
 
 # Larger counts are reliable, and Katz leaves them as they are.
@@ -108,7 +110,8 @@ class KatzModel:
             for k, table in self.weights.items()
         ]
         informed = corpus.beside(*seen.values(), *weights)
-        return informed.map(partial(_score, self.statistics), _SCORES)
+        with small_batches(corpus.chunks.sparkSession):
+            return materialize(informed.map(partial(_score, self.statistics), _SCORES))
 
 
 def fit_katz(docs: DataFrame, training: str = "true", order: int = 3) -> KatzModel:

@@ -5,11 +5,12 @@ every shuffle, so they travel as sorted, compressed arrays instead, thousands to
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barsignals.session import new_work_folder, shuffles_released
 
@@ -65,6 +66,18 @@ def unpack_sorted(cell: bytes) -> list[np.ndarray]:
     return [np.cumsum(gaps), *values]
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have each action inside hand Python about one chunk at a time, as both sides hold a batch."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "2m")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def store_bucketed(parts: Iterable[DataFrame], key: str, buckets: int) -> DataFrame:
     """Write the parts, one after another, to one table in the shared folder, and return it.
 
@@ -75,7 +88,7 @@ def store_bucketed(parts: Iterable[DataFrame], key: str, buckets: int) -> DataFr
     spark = parts[0].sparkSession
     name, path = f"buckets_{uuid.uuid4().hex}", new_work_folder(spark, "buckets")
     try:
-        with shuffles_released(spark):
+        with shuffles_released(spark), small_batches(spark):
             for part in parts:
                 writer = part.write.bucketBy(buckets, key).options(path=path, **CELL_OPTIONS)
                 writer.saveAsTable(name, "parquet", "append")
