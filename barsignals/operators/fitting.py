@@ -182,7 +182,7 @@ def _fit_in_tasks(
     def fit_group(group_rows: pa.Table, group_sets: pa.Table) -> pa.Table:
         fits = [Fit(spec) for spec in group_sets.to_pylist()]
         fit_locally(fits, _to_shard(group_rows, workload.futures))
-        return pa.Table.from_pylist([_result(fit) for fit in fits], arrow_schema)
+        return _results(fits, arrow_schema)
 
     left, right = (spread(df, keys, useful_tasks).groupBy(*keys) for df in (rows, sets))
     return left.cogroup(right).applyInArrow(fit_group, schema)
@@ -196,8 +196,7 @@ def _fit_across_tasks(
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each_row(batches):
-            fitted = [_result(fit) for fit in _load(row["fits"])]
-            yield pa.RecordBatch.from_pylist(fitted, arrow_schema)
+            yield from _results(_load(row["fits"]), arrow_schema).to_batches()
 
     shards = _packed_shards(rows, workload, n_rows)
     progress = sets.groupBy("_group").applyInArrow(_begin, _PROGRESS)
@@ -311,24 +310,45 @@ def _to_shard(table: pa.Table, n_futures: int) -> Shard:
     )
 
 
-def _result(fit: Fit) -> dict:
-    models = []
-    for i, theta in enumerate(fit.theta.tolist()):
-        model = {
-            "margin_no": i,
-            "failure": fit.failure(i),
-            "train_positives": int(fit.train_classes[i, 1]),
-            "test_positives": int(fit.test_classes[i, 1]),
+def _results(fits: Sequence[Fit], schema: pa.Schema) -> pa.Table:
+    """One row per training set, with the list of its models."""
+    if not fits:
+        return schema.empty_table()
+    sets = [
+        fit.spec
+        | {
+            "n_train": int(fit.train_classes[0].sum()),
+            "n_test": int(fit.test_classes[0].sum()),
+            "mean": fit.mean,
+            "scale": fit.scale,
         }
-        if fit.converged[i]:
-            fp, tp = map(int, fit.test_signals[i])
-            objective = float(fit.objective[i])
-            model.update(tp=tp, fp=fp, objective=objective, coef=theta[:-1], intercept=theta[-1])
-        models.append(model)
-    return fit.spec | {
-        "n_train": int(fit.train_classes[0].sum()),
-        "n_test": int(fit.test_classes[0].sum()),
-        "mean": fit.mean.tolist(),
-        "scale": fit.scale.tolist(),
-        "models": models,
+        for fit in fits
+    ]
+    at = schema.get_field_index("models")
+    offsets = np.cumsum([0, *(len(fit.theta) for fit in fits)], dtype=np.int32)
+    models = pa.ListArray.from_arrays(offsets, _models(fits)).cast(schema[at].type)
+    return pa.Table.from_pylist(sets, schema).set_column(at, schema[at], models)
+
+
+def _models(fits: Sequence[Fit]) -> pa.StructArray:
+    """The models of all fits in a row. A search has hundreds, so their weights stay arrays."""
+
+    def stacked(name: str) -> np.ndarray:
+        return np.concatenate([getattr(fit, name) for fit in fits])
+
+    numbered = [(fit, number) for fit in fits for number in range(len(fit.theta))]
+    theta, failed = stacked("theta"), ~stacked("converged")
+    fp, tp = stacked("test_signals").astype(np.int64).T
+    offsets = np.arange(len(theta) + 1, dtype=np.int32) * len(FEATURES)
+    columns = {
+        "margin_no": pa.array([number for _, number in numbered], pa.int32()),
+        "train_positives": stacked("train_classes")[:, 1].astype(np.int64),
+        "test_positives": stacked("test_classes")[:, 1].astype(np.int64),
+        "tp": pa.array(tp, mask=failed),
+        "fp": pa.array(fp, mask=failed),
+        "objective": pa.array(stacked("objective"), mask=failed),
+        "coef": pa.ListArray.from_arrays(offsets, theta[:, :-1].ravel(), mask=pa.array(failed)),
+        "intercept": pa.array(theta[:, -1], mask=failed),
+        "failure": pa.array([fit.failure(number) for fit, number in numbered], pa.string()),
     }
+    return pa.record_batch(columns).to_struct_array()
