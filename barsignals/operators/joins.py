@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barsignals.functions.sql import aggregate, table_bytes, with_columns
 from barsignals.functions.times import DAY, period_no
 from barsignals.operators.ordered import Ordering, running_max
-from barsignals.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, measured_checkpoint
+from barsignals.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, checkpoint, measured_checkpoint
 
 # A key is hot if it has over one part in this many of all rows, so fewer keys than this are.
 _MAX_HOT_KEYS = 10_000
@@ -37,16 +37,19 @@ class Lookup:
         table, measured = measured_checkpoint(table, size=table_bytes(table))
         return cls(table, keys, measured["size"], load)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner", *, costly: bool = False) -> DataFrame:
         """Broadcast the table if it is small. Otherwise shuffle both sides, with hot keys salted.
 
-        Without a ``load``, finding the hot keys takes one more pass over ``rows``.
+        Without a ``load``, finding the hot keys takes one more pass over ``rows``. Rows that are
+        ``costly`` to compute are then stored first, so that they are computed only once.
         """
         keys = list(self.keys)
         if self.size <= MAX_BROADCAST_BYTES.of(rows.sparkSession):
             cores = rows.sparkSession.sparkContext.defaultParallelism
             return rows.join(F.broadcast(self.table.coalesce(cores)), keys, how)
 
+        if costly and not self.load:
+            rows = checkpoint(rows)
         key_hash = f"xxhash64({', '.join(keys)})"
         loads = with_columns(self.table if self.load else rows, _load=self.load or "1")
         counts, size = measured_checkpoint(

@@ -10,7 +10,7 @@ from barsignals.functions.scoring import FEATURE_NAMES, MODEL_MARGIN
 from barsignals.functions.sql import aggregate, array, double, is_finite, struct, with_columns
 from barsignals.operators.bars import BAR_KEY
 from barsignals.operators.features import IS_COMPLETE, add_features, ensure_features, latest_rows
-from barsignals.operators.joins import asof_join, attach, history
+from barsignals.operators.joins import Lookup, asof_join, attach, history
 from barsignals.operators.labels import with_future_price
 from barsignals.operators.splits import newest_fifth
 from barsignals.session import checkpoint, spread
@@ -68,7 +68,7 @@ def with_prediction(rows: DataFrame) -> DataFrame:
 
 def predict(features: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:
     """Score each row with its symbol's model, whose columns are added too."""
-    return with_prediction(attach(features, models, ["symbol"], how))
+    return with_prediction(Lookup.of(models, ["symbol"]).join(features, how, costly=True))
 
 
 def predict_asof(features: DataFrame, versions: DataFrame) -> DataFrame:

@@ -130,3 +130,18 @@ def test_the_days_of_a_read_reach_the_scan(spark, tmp_path):
         table.write(values(spark, "ts", "timestamp_seconds(0)", "timestamp_seconds(300000)"))
     scans = re.findall(r"PushedFilters: .*", plan_of(table.read(Cells(((3, 4, ALL_BUCKETS),)))))
     assert scans and all("GreaterThanOrEqual(_day,3)" in scan for scan in scans)
+
+
+def test_costly_rows_are_computed_once_for_a_lookup_too_large_to_broadcast(cramped):
+    computed = cramped.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = cramped.range(0, 600, 1, 3).selectExpr("id", "IF(id < 400, 7L, id) AS key")
+    lookup = joins.Lookup.of(cramped.range(500).selectExpr("id AS key", "-id AS value"), ["key"])
+    joined = lookup.join(rows.mapInArrow(counted, rows.schema), "left", costly=True).toArrow()
+    assert computed.value == 600
+    assert_same_table(joined, rows.join(lookup.table, "key", "left"))
