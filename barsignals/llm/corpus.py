@@ -79,7 +79,7 @@ class Corpus:
             f"""chunk BIGINT, docs ARRAY<{texts.schema['doc'].dataType.simpleString()}>,
                 n_words ARRAY<BIGINT>, n_tokens BIGINT, vocabulary BINARY, codes BINARY""",
         )
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = _bucket_count(docs)
         stored = store_bucketed([chunks.repartition(buckets, "chunk")], "chunk", buckets)
         n_docs, n_tokens = stored.selectExpr("sum(size(n_words))", "sum(n_tokens)").first()
         return cls(stored, buckets, n_docs or 0, n_tokens or 0)
@@ -102,6 +102,17 @@ class Corpus:
         return replace(self, chunks=chunks)
 
 
+def _bucket_count(docs: DataFrame) -> int:
+    """As many as the session has shuffle partitions, or more if the input's files call for it.
+
+    Every later pass has one task per bucket. So a large corpus must not depend on a session that
+    was sized for a small one.
+    """
+    conf = docs.sparkSession.conf
+    wanted = max(int(conf.get("spark.sql.shuffle.partitions")), len(docs.inputFiles()))
+    return min(wanted, int(conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 def _split(
     batches: Iterator[pa.RecordBatch], *, chunk_bytes: int, fold_unicode: bool
 ) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from barsignals.llm import queries
 from barsignals.llm.arrays import distinct
-from barsignals.llm.corpus import CHUNK_BYTES
+from barsignals.llm.corpus import CHUNK_BYTES, Corpus
 from barsignals.llm.katz import MIN_DISCOUNT, KatzModel, fit_katz, good_turing_discounts
 from barsignals.llm.key_table import MAX_FAN_OUT
 from barsignals.llm.packed import pack_sorted, unpack_sorted
@@ -140,3 +140,10 @@ def test_the_sample_equals_the_definition(standard, small_tables):
         assert row[1:5] == (row.doc_id not in training, len(seen), sum(seen > 0), plain.total(()))
         assert row.base_score == pytest.approx(np.log10((seen + 1) / denominator).sum(), rel=1e-9)
         assert row.score == pytest.approx(plain.score(texts[row.doc_id]), rel=1e-6)
+
+
+def test_a_corpus_of_many_files_gets_more_buckets_than_the_session_has_partitions(spark, tmp_path):
+    docs = spark.range(0, 60, 1, 6).selectExpr("id AS doc_id", "concat('word ', id) AS text")
+    docs.write.parquet(f"{tmp_path}/docs")
+    corpus = Corpus.of(spark.read.parquet(f"{tmp_path}/docs"), "struct(doc_id)")
+    assert (corpus.buckets, corpus.n_docs) == (6, 60)
