@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsignals.functions.sql import aggregate
@@ -33,6 +33,7 @@ _MIN_SCRIPT_SHARE = 0.05
 # No single word, such as a name, counts for more than this against a language, in nats.
 _MAX_WORD_EVIDENCE = 6.0
 _BATCH_BYTES = 2 << 20
+_PROFILE_WIDTHS = {"log_likelihood": _FEATURES, "uses_script": SCRIPT_COUNT}
 
 _LABEL = "lang_pred STRING, score DOUBLE, spans ARRAY<STRUCT<start: INT, stop: INT, lang: STRING>>"
 
@@ -45,6 +46,23 @@ class LanguageProfiles:
     log_likelihood: np.ndarray  # by hashed letter n-gram
     uses_script: np.ndarray  # by script
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a row per language to a new folder, to label corpora that have no labels."""
+        columns = {"lang": pa.array(self.languages, pa.string())}
+        for name in _PROFILE_WIDTHS:
+            rows = getattr(self, name)
+            columns[name] = lists(rows.ravel(), np.full(len(rows), rows.shape[1]))
+        spark.createDataFrame(pa.table(columns)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageProfiles":
+        stored = spark.read.parquet(path).toArrow().sort_by("lang")
+        arrays = {
+            name: np.asarray(stored[name].combine_chunks().flatten()).reshape(-1, width)
+            for name, width in _PROFILE_WIDTHS.items()
+        }
+        return cls(stored["lang"].to_pylist(), **arrays)
+
 
 def fit_profiles(labelled: DataFrame, docs_per_language: int = 10_000) -> LanguageProfiles:
     """Learn from the ``text`` and ``lang`` of the rows where neither is null.

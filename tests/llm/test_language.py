@@ -6,7 +6,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from barsignals.llm import queries
-from barsignals.llm.language import fit_profiles, identify_languages, keep_identified
+from barsignals.llm.language import (
+    LanguageProfiles,
+    fit_profiles,
+    identify_languages,
+    keep_identified,
+)
 from barsignals.llm.tables import read_documents
 from barsignals.llm.viterbi import best_spans
 from tests.llm.corpora import documents, odd_rows
@@ -94,3 +99,11 @@ def test_held_out_accuracy(standard, sample_tables):
     rows = held_out.collect()
     assert len(rows) > 200 and all(0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows]) > 0.98
+
+
+def test_saved_profiles_label_as_the_fitted_ones_do(spark, profiles, tmp_path):
+    texts = [*SAID.values(), f"{SAID['de']} {SAID['ru']}", None]
+    for name, fitted in {"four": profiles, "none": fit_profiles(documents(spark, []))}.items():
+        fitted.save(spark, f"{tmp_path}/{name}")
+        loaded = LanguageProfiles.load(spark, f"{tmp_path}/{name}")
+        assert labels(spark, loaded, *texts) == labels(spark, fitted, *texts)
