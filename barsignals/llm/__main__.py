@@ -8,7 +8,9 @@ from pyspark.sql import SparkSession
 
 from barsignals.llm import queries
 from barsignals.llm.chat import format_conversations
-from barsignals.llm.tables import read_conversations, read_pages
+from barsignals.llm.packing import fill_batches, plan_batches
+from barsignals.llm.tables import read_conversations, read_documents, read_pages
+from barsignals.llm.tokenizer import Tokenizer
 from barsignals.llm.url_filter import judge_urls
 from barsignals.session import build_session
 
@@ -39,6 +41,9 @@ def _parser() -> argparse.ArgumentParser:
     command("chats", "Every conversation as training text with its loss mask.")
     urls = command("urls", "Every page's verdict by a list of blocked URLs.")
     urls.add_argument("blocklist", help="text file or folder with one URL per line")
+    batches = command("batches", "The documents as padded matrices of token ids for training.")
+    batches.add_argument("--pad-id", type=int, required=True, help="the id that fills short rows")
+    batches.add_argument("--vocabulary", help="rank file; by default the one in TOKENIZER_DIR")
     return parser
 
 
@@ -51,6 +56,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         case "urls":
             pages = read_pages(spark, args.data).select("page_id", "url")
             result = judge_urls(pages, spark.read.text(args.blocklist).toDF("url"))
+        case "batches":
+            docs, tokenizer = read_documents(spark, args.data), Tokenizer(spark, args.vocabulary)
+            plan = plan_batches(docs, tokenizer.count("text"))
+            result = fill_batches(plan, docs, tokenizer.ids("text"), args.pad_id)
         case _:
             result = args.query(spark, args.data)
     result.write.parquet(args.output)

@@ -1,5 +1,6 @@
 import pandas as pd
 
+from barsignals.llm import queries
 from barsignals.llm.__main__ import main
 
 
@@ -9,3 +10,10 @@ def test_pages_are_judged_by_a_list_in_a_text_file(standard, small_tables, tmp_p
     main(["urls", f"{tmp_path}/list.txt", "--data", small_tables, "--output", f"{tmp_path}/out"])
     judged = pd.read_parquet(tmp_path / "out")
     assert judged.page_id[judged.verdict == "block"].tolist() == [page.page_id]
+
+
+def test_written_batches_hold_all_planned_tokens(standard, small_tables, tmp_path):
+    main(["batches", "--pad-id=-1", "--data", small_tables, "--output", f"{tmp_path}/out"])
+    rows = pd.read_parquet(tmp_path / "out").input_ids.explode()
+    planned = queries.length_batches(standard, small_tables).toPandas()
+    assert sum((row != -1).sum() for row in rows) == planned.n_tokens.sum()
