@@ -8,7 +8,7 @@ from barsignals.functions.scoring import FEATURE_NAMES, FEATURE_VECTOR, z_scores
 from barsignals.functions.sql import aggregate, array, double, with_columns
 from barsignals.functions.times import WEEK, period_start, utc_date
 from barsignals.operators.bars import BAR_KEY
-from barsignals.operators.joins import attach
+from barsignals.operators.joins import Lookup
 from barsignals.session import checkpoint
 from barsignals.settings import CONSTANT_TOLERANCE, FEATURES
 
@@ -41,14 +41,16 @@ def scaler_by_feature(scaler: DataFrame) -> DataFrame:
 
 
 def _with_scaler(rows: DataFrame, scaler: DataFrame | None) -> DataFrame:
-    if scaler is None:
+    is_given = scaler is not None
+    if not is_given:
         rows = checkpoint(rows)
         scaler = fit_scaler(rows)
     if "constant" in scaler.columns:
         # Dividing by infinity also removes what rounding has left of a constant's offsets.
         divisors = "zip_with(constant, scale, (c, s) -> IF(c, double('Infinity'), s))"
         scaler = with_columns(scaler, scale=divisors)
-    return attach(rows, scaler.select("symbol", "mean", "scale"), ["symbol"])
+    lookup = Lookup.of(scaler.select("symbol", "mean", "scale"), ["symbol"])
+    return lookup.join(rows, costly=is_given)
 
 
 def standardize(rows: DataFrame, scaler: DataFrame | None = None) -> DataFrame:
