@@ -16,10 +16,14 @@ from barsignals.session import materialize
 
 @dataclass(frozen=True)
 class LineLimits:
-    """A line goes if it is above both ``max_`` limits, and then a document if below a ``min_``."""
+    """A line goes if it is above a ``max_`` limit, and then a document if below a ``min_``.
+
+    ``max_docs`` holds whatever the host's size. A ``max_host_share`` can only remove more lines,
+    and none that a single document has.
+    """
 
     max_docs: int = 5
-    max_host_share: float = 0.001
+    max_host_share: float | None = None
     min_words_left: int = 20
     min_share_left: float = 0.3
 
@@ -62,15 +66,18 @@ def remove_frequent_lines(
 
 
 def _frequent_lines(hashed: DataFrame, limits: LineLimits) -> DataFrame:
-    """The ``host`` and ``hash`` of each line above the limits, and its ``uses`` in all rows."""
+    """The ``host`` and ``hash`` of each line above a limit, and its ``uses`` in all rows."""
     contents = hashed.selectExpr("host", "xxhash64(l.hash) AS content", "l")
     uses = contents.selectExpr("host", "content", "inline(l)").where("words > 0")
     per_document = aggregate(uses, ["host", "hash", "content"], uses="count(*)")
     per_line = aggregate(per_document, ["host", "hash"], docs="count(*)", uses="sum(uses)")
-    hosts = aggregate(contents, ["host"], host_docs="count(DISTINCT content)")
-    common = attach(per_line.where(f"docs > {limits.max_docs}"), hosts, ["host"], load="host_docs")
-    above_share = f"docs > {double(limits.max_host_share)} * host_docs"
-    return common.where(above_share).select("host", "hash", "uses")
+    is_frequent = f"docs > {limits.max_docs}"
+    if limits.max_host_share is not None:
+        hosts = aggregate(contents, ["host"], host_docs="count(DISTINCT content)")
+        shared = per_line.where(f"{is_frequent} OR docs > 1")
+        per_line = attach(shared, hosts, ["host"], load="host_docs")
+        is_frequent += f" OR docs > {double(limits.max_host_share)} * host_docs"
+    return per_line.where(is_frequent).select("host", "hash", "uses")
 
 
 def _losses(hashed: DataFrame, frequent: DataFrame) -> DataFrame:

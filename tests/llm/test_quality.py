@@ -46,10 +46,34 @@ def test_frequent_lines_go_and_depleted_documents_are_rejected(request, session)
     )
 
 
-def test_a_line_must_also_be_on_a_share_of_its_host(spark):
+def test_a_line_goes_from_a_large_host_as_from_a_small_one(spark):
+    # The documents are made up for the test. Digits would all count as 0, so letters number them.
+    letters = str.maketrans("0123456789", "abcdefghij")
+    planted = [prose(1, 40)] * 24 + [prose(2, 40)] * 6 + [prose(3, 40)] * 5
+    rows = [
+        (n, "\n".join([str(n).translate(letters), *planted[n : n + 1]]), None, source)
+        for source, size in [("small", 50), ("large", 30_000)]
+        for n in range(size)
+    ]
+    judged = remove_frequent_lines(documents(spark, rows)).where("n_removed_lines > 0 OR NOT kept")
+    assert Counter((r.source, r.doc_id, r.n_removed_words, r.kept) for r in judged.collect()) == (
+        Counter((source, n, 40, False) for source in ["small", "large"] for n in range(30))
+    )
+
+
+@pytest.mark.parametrize(
+    "limits, first_hit",
+    [
+        (LineLimits(max_host_share=0.2), 0),
+        (LineLimits(max_docs=50, max_host_share=0.2), 10),
+        (LineLimits(max_docs=50, max_host_share=0.001), 0),
+    ],
+)
+def test_a_share_of_the_host_only_adds_removals(spark, limits, first_hit):
     rows = [(n, f"{prose(n, 30)}\n{'common' if n >= 10 else 'rare'}") for n in range(50)]
-    judged = remove_frequent_lines(documents(spark, rows), limits=LineLimits(max_host_share=0.2))
-    assert {row.doc_id for row in judged.collect() if row.n_removed_lines} == set(range(10, 50))
+    judged = remove_frequent_lines(documents(spark, rows), limits=limits).collect()
+    removed = {row.doc_id: row.n_removed_lines for row in judged if row.n_removed_lines}
+    assert removed == dict.fromkeys(range(first_hit, 50), 1)
 
 
 def test_odd_rows_and_empty_table(spark):
