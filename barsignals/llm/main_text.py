@@ -1,15 +1,17 @@
 """The main text of web pages: what is left when the passages that a host repeats are removed.
 
 A host's pages are dealt into shards of bounded size, and a suffix array over each shard's token
-stream finds the passages that several pages share. The counts are those of the whole host however
-it is dealt: a passage that is common on the host is common in some shard, so the shards nominate
-passages and all of them then count the nominees.
+stream counts the pages of every passage. Spark sums the counts over the host, and each shard gets
+back the repeated passages that it holds itself. So the counts are the whole host's however it is
+dealt, and no task's list grows with the host.
 
 Repeats alone cannot tell a copied article from a template, nor a comment from an article. So the
 markup has a say too: it marks furniture, and it locates the article, which loses only what most of
-the host's pages have.
+the host's pages have. Most passages lie only in articles and are too rare for that, so their sum
+cannot change any page. A Bloom filter of all the others keeps them out of the shuffle.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,25 +22,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
 from barsignals.functions.sql import aggregate, double, with_columns
-from barsignals.llm.arrays import find, is_run_start, offsets_of, regroup
+from barsignals.llm.arrays import find, offsets_of, regroup
+from barsignals.llm.bloom import BlockedBloomFilter
 from barsignals.llm.html_blocks import FURNITURE, MAIN, PLAIN, Block, page_blocks
 from barsignals.llm.suffix_array import TokenStream
 from barsignals.llm.text import decodable
 from barsignals.llm.urls import host_of
 from barsignals.operators.joins import attach
-from barsignals.session import available_tasks
+from barsignals.session import available_tasks, measured_checkpoint, shuffles_released
 
 _UNIQUE, _REPEATED, _TEMPLATE = range(3)
 # What a word counts for when the article must be located without markup.
 _WORTH = np.array([1.0, 0.5, 0.0])
 
 _SHARD = ["host", "shard"]
-_HOST = ["host", "shards", "repeat_pages", "template_pages", "nominee_pages"]
-_COUNTS = ", ".join(f"{name} BIGINT" for name in [*_HOST, "passage", "pages"])
+_PASSAGE_KEY = "xxhash64(host, passage)"
 _PARSED = """page_id BIGINT, url STRING, host BIGINT, scatter BIGINT,
     blocks ARRAY<STRING>, zones ARRAY<TINYINT>, containers ARRAY<INT>, depths ARRAY<INT>"""
 _BATCH_BYTES = 4 << 20
-_SHARDS_PER_FAN = 1024
+_FILTER_BITS_PER_KEY = 16
 
 
 @dataclass(frozen=True)
@@ -46,14 +48,13 @@ class Repeats:
     """When a passage is boilerplate, and how much of a host one task takes.
 
     A passage is ``min_words`` words, or a whole shorter block. It is repeated if it is on
-    ``min_pages`` pages and on ``min_share`` of the host's. It is part of the template, and goes
+    ``min_pages`` pages of its host, whatever the host's size. It is part of the template, and goes
     even from inside an article, if it is on ``template_pages`` and ``template_share`` of them.
     The shard sizes change no result.
     """
 
     min_words: int = 8
     min_pages: int = 2
-    min_share: float = 0.01
     template_pages: int = 5
     template_share: float = 0.6
     shard_pages: int = 256
@@ -77,7 +78,6 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
     )
     parsed = pages.mapInArrow(_parse, _PARSED)
     placed = attach(parsed, _hosts(pages, repeats), ["host"], load="host_pages")
-    # All three passes read this one shuffle.
     shards = (
         with_columns(placed, shard="pmod(scatter, shards)")
         .drop("scatter", "host_pages")
@@ -85,59 +85,44 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
         .groupBy(*_SHARD)
     )
     length = repeats.min_words
-    nominated = shards.applyInArrow(lambda shard: _nominate(shard, length), _COUNTS)
-    nominees = _per_shard(nominated, "pages + (shards - reports) * (nominee_pages - 1)")
-    counted = shards.cogroup(nominees).applyInArrow(
-        lambda shard, listed: _count_nominees(shard, listed, length), _COUNTS
+    counted = shards.applyInArrow(
+        lambda shard: _count(shard, repeats),
+        "host BIGINT, shard BIGINT, passage BIGINT, pages BIGINT",
     )
-    return shards.cogroup(_per_shard(counted, "pages")).applyInArrow(
+    relevant = _relevance_filter(shards, length).probe(counted, _PASSAGE_KEY).where("possible_hit")
+    # Even a passage that is on every page has only one row per shard here.
+    totals = relevant.selectExpr(
+        *_SHARD, "passage", "sum(pages) OVER (PARTITION BY host, passage) AS pages"
+    )
+    repeated = totals.where(f"pages >= {repeats.min_pages}").groupBy(*_SHARD)
+    return shards.cogroup(repeated).applyInArrow(
         lambda shard, listed: _extract(shard, listed, length),
         "page_id BIGINT, url STRING, text STRING, n_repeated_blocks BIGINT, n_marked_blocks BIGINT",
     )
 
 
 def _hosts(pages: DataFrame, repeats: Repeats) -> DataFrame:
-    """Each host's number of shards and its limits in pages.
-
-    A shard nominates what is on ``nominee_pages`` of its pages. All that goes unreported then adds
-    up to at most half of ``repeat_pages``, which bounds the nominees whatever the host's size.
-    """
-
-    def limit(least: int, share: float) -> str:
-        return f"greatest({least}, ceil({double(share)} * count(*)))"
-
+    """Each host's number of shards, and on how many pages a passage is part of its template."""
     by_pages = f"count(*) DIV {repeats.shard_pages}"
     by_bytes = f"ceil(sum(octet_length(text)) / {repeats.shard_bytes})"
-    hosts = aggregate(
+    by_share = f"ceil({double(repeats.template_share)} * count(*))"
+    return aggregate(
         pages,
         ["host"],
         host_pages="count(*)",
         shards=f"greatest(1, {by_pages}, {by_bytes})",
-        repeat_pages=limit(repeats.min_pages, repeats.min_share),
-        template_pages=limit(repeats.template_pages, repeats.template_share),
-    )
-    return with_columns(
-        hosts, nominee_pages="IF(shards = 1, repeat_pages, repeat_pages DIV (2 * shards) + 1)"
+        template_pages=f"greatest({repeats.template_pages}, {by_share})",
     )
 
 
-def _per_shard(counts: DataFrame, most_pages: str) -> GroupedData:
-    """For every shard, its host's passages whose ``most_pages`` reach the limit, as one list."""
-    totals = aggregate(counts, [*_HOST, "passage"], pages="sum(pages)", reports="count(*)")
-    listed = aggregate(
-        totals.where(f"{most_pages} >= repeat_pages"),
-        ["host", "shards"],
-        found="sort_array(collect_list(struct(passage, pages)))",
-    )
-    # In two steps, so that no single task copies the list for all shards of a huge host.
-    fans = with_columns(listed, first=f"explode(sequence(0L, shards - 1, {_SHARDS_PER_FAN}L))")
-    copies = fans.repartition("host", "first").selectExpr(
-        "host",
-        f"explode(sequence(first, least(first + {_SHARDS_PER_FAN}, shards) - 1)) AS shard",
-        "found.passage",
-        "found.pages",
+def _relevance_filter(shards: GroupedData, length: int) -> BlockedBloomFilter:
+    """A filter of all passages whose count can change a page. False hits only cost shuffle."""
+    relevant = shards.applyInArrow(
+        lambda shard: _relevant(shard, length), "host BIGINT, shard BIGINT, passage BIGINT"
     )
-    return copies.groupBy(*_SHARD)
+    with shuffles_released(relevant.sparkSession):
+        keys, size = measured_checkpoint(relevant.drop("shard").distinct(), keys="count(*)")
+        return BlockedBloomFilter.of(keys, _PASSAGE_KEY, size["keys"], _FILTER_BITS_PER_KEY)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,31 +136,34 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch
 
 
-def _counts(shard: pa.Table, passages: np.ndarray, pages: np.ndarray) -> pa.Table:
-    host = shard.select(_HOST).take(np.zeros(len(passages), np.int64))
-    return host.append_column("passage", [passages]).append_column("pages", [pages])
+def _rows_of(shard: pa.Table, passages: np.ndarray) -> pa.Table:
+    keys = shard.select(_SHARD).take(np.zeros(len(passages), np.int64))
+    return keys.append_column("passage", [passages])
 
 
 def _flat(table: pa.Table, name: str) -> np.ndarray:
     return table[name].combine_chunks().flatten().to_numpy()
 
 
-def _nominate(shard: pa.Table, length: int) -> pa.Table:
+def _relevant(shard: pa.Table, length: int) -> pa.Table:
+    """All passages outside declared articles, and those that may be part of the template."""
     stream = TokenStream.of(shard["blocks"].combine_chunks(), length)
-    starts, pages = stream.repeats(shard["nominee_pages"][0].as_py())
-    return _counts(shard, stream.fingerprints(starts), pages)
+    zones, page_of_block = _flat(shard, "zones"), stream.page_of_token[stream.block_offsets[:-1]]
+    article_zone = np.full(len(shard), MAIN, zones.dtype)
+    np.maximum.at(article_zone, page_of_block, zones)
+    is_outside = np.repeat(zones != article_zone[page_of_block], np.diff(stream.block_offsets))
+    outside = stream.passage_starts[is_outside[stream.passage_starts]]
+    # A sum reaches the template's limit only if some shard has at least an even part of it.
+    even_part = math.ceil(shard["template_pages"][0].as_py() / shard["shards"][0].as_py())
+    common, _ = stream.repeats(even_part)
+    return _rows_of(shard, np.unique(stream.fingerprints(np.concatenate([outside, common]))))
 
 
-def _count_nominees(shard: pa.Table, nominees: pa.Table, length: int) -> pa.Table:
-    passages, pages = _flat(nominees, "passage"), _flat(nominees, "pages")
-    if not len(shard):
-        return _counts(shard, passages[:0], pages[:0])
-    if len(passages) and shard["shards"][0].as_py() > 1:
-        stream = TokenStream.of(shard["blocks"].combine_chunks(), length)
-        nominee, found = find(passages, stream.fingerprints(stream.passage_starts))
-        pairs = np.sort(nominee[found] << 32 | stream.page_of_token[stream.passage_starts[found]])
-        pages = np.bincount(pairs[is_run_start(pairs)] >> 32, minlength=len(passages))
-    return _counts(shard, passages[pages > 0], pages[pages > 0])
+def _count(shard: pa.Table, repeats: Repeats) -> pa.Table:
+    """The pages of each passage. Only a shard that is its whole host can tell what is unique."""
+    stream = TokenStream.of(shard["blocks"].combine_chunks(), repeats.min_words)
+    starts, pages = stream.repeats(repeats.min_pages if shard["shards"][0].as_py() == 1 else 1)
+    return _rows_of(shard, stream.fingerprints(starts)).append_column("pages", [pages])
 
 
 def _extract(shard: pa.Table, repeated: pa.Table, length: int) -> pa.Table:
@@ -183,8 +171,9 @@ def _extract(shard: pa.Table, repeated: pa.Table, length: int) -> pa.Table:
     stream = TokenStream.of(pages, length)
     levels = np.full(len(stream.passage_starts), _UNIQUE, np.uint8)
     if len(shard) and len(repeated):
-        at, found = find(_flat(repeated, "passage"), stream.fingerprints(stream.passage_starts))
-        in_template = _flat(repeated, "pages") >= shard["template_pages"][0].as_py()
+        repeated = repeated.sort_by("passage")
+        at, found = find(repeated["passage"].to_numpy(), stream.fingerprints(stream.passage_starts))
+        in_template = repeated["pages"].to_numpy() >= shard["template_pages"][0].as_py()
         levels[found] = np.where(in_template, _TEMPLATE, _REPEATED)[at[found]]
     covers = np.split(stream.cover(levels), stream.block_offsets[1:-1])
     places = (_flat(shard, name).tolist() for name in ("zones", "containers", "depths"))

@@ -94,6 +94,30 @@ def test_repeats_alone_clear_unmarked_pages_however_the_host_is_dealt(spark, cra
     assert extracted(cramped, rows, replace(repeats, shard_pages=1)) == expected
 
 
+@pytest.mark.parametrize("size", [40, 800])
+def test_a_passage_on_two_pages_goes_whatever_the_size_of_the_host(spark, size):
+    texts = [prose(number, 40) for number in range(size)]
+    pairs = [prose(2000 + number // 2, 12) for number in range(10)]
+    quotes = [" ".join(text.split()[:12]) for text in texts[-10:]]
+    unique = prose(2500, 12)
+    teasers = [*pairs, *quotes, unique]
+    rows = [unmarked_page(n, [texts[n]], teaser) for n, teaser in enumerate(teasers)]
+    rows += [
+        (n, f"https://a.test/{n}", f"<article>{texts[n]}</article>") for n in range(len(rows), size)
+    ]
+    texts[20] = f"{unique}\n{texts[20]}"
+    assert extracted(spark, rows) == Counter(enumerate(texts))
+
+
+def test_the_template_goes_from_declared_articles_at_exactly_its_limit(spark):
+    def paragraphs(n: int) -> list[str]:
+        return [prose(n, 40), *[NOTICE] * (n < 29), *[PLEA] * (n < 30)]
+
+    rows = [(n, f"https://a.test/{n}", "<article>" + "<p>".join(paragraphs(n))) for n in range(50)]
+    expected = Counter((n, "\n".join(p for p in paragraphs(n) if p != PLEA)) for n in range(50))
+    assert extracted(spark, rows, Repeats(shard_pages=10)) == expected
+
+
 def test_odd_rows_and_empty_table(spark):
     long, copied = prose(1, 200_000), prose(2, 30)
     rows = [(1, None, None), (2, "", ""), (None, None, "<nav>menu"), (3, "x", f"<p>{long}")]
