@@ -16,7 +16,7 @@ def analyse_logs(
 ) -> DataFrame:
     """Read all log files into one segmented timeline of price and probability per bot.
 
-    Writes and returns ``timeline``, whose files are sorted by bot and time. Also writes
+    Writes and returns ``timeline``, sorted by bot and time across its files. Also writes
     ``buy_points``, and the lines without a readable time to ``quarantine``.
     """
     lines = read_log_folder(spark, log_folder)
@@ -31,7 +31,7 @@ def analyse_logs(
         "in_position",
         "action <=> 'BUY' AS is_buy",
     )
-    timeline = write_table(timeline.sortWithinPartitions(*BOT, "ts"), f"{output}/timeline")
+    timeline = write_table(timeline.orderBy(*BOT, "ts"), f"{output}/timeline")
     write_tables(
         output,
         buy_points=log_reports.buy_actions(timeline).select(*BOT, "segment", "ts", "current_price"),
