@@ -13,11 +13,11 @@ from barsignals.functions import trading
 from barsignals.functions.scoring import MODEL_MARGIN
 from barsignals.functions.sql import double, with_columns
 from barsignals.operators.bars import BAR_KEY, BAR_ORDER
-from barsignals.operators.features import add_features
 from barsignals.operators.first_passage import first_passage
 from barsignals.operators.joins import Lookup
 from barsignals.operators.models import predict_asof
-from barsignals.operators.ordered import running_count, running_sum
+from barsignals.operators.ordered import row_number, running_count, running_sum
+from barsignals.operators.smoothing import INPUT_COLUMNS
 from barsignals.session import MAX_SERIES_ROWS, checkpoint, materialize, measured_checkpoint
 from barsignals.settings import TradingRules
 
@@ -28,7 +28,7 @@ def backtest(
     bars: DataFrame, versions: DataFrame, rules: TradingRules = TradingRules()
 ) -> DataFrame:
     """One row per trade on the signals of the model version that each bar's time had."""
-    scored = predict_asof(add_features(bars), versions)
+    scored = predict_asof(bars.select(*INPUT_COLUMNS), versions)
     signals = scored.select(*BAR_KEY, "close", "model_id", "margin_milli", "probability")
     return replay(signals, rules)
 
@@ -42,8 +42,10 @@ def replay(scored: DataFrame, rules: TradingRules = TradingRules()) -> DataFrame
     opens = f"close > 0 AND {trading.is_confident('probability', rules)}"
     limit = trading.take_profit_price("close", MODEL_MARGIN, rules)
     trade = f"struct(step, ts AS entry_ts, close AS entry_price, model_id, {limit} AS limit_price)"
-    events = BAR_ORDER.scan(checkpoint(scored), step=running_count(opens)).selectExpr(
+    numbered = BAR_ORDER.scan(checkpoint(scored), bar_no=row_number(), step=running_count(opens))
+    events = numbered.selectExpr(
         *BAR_KEY,
+        "bar_no",
         f"struct(ts, close AS price, step + int(NOT ({opens})) AS next_step) AS quote",
         f"IF({opens}, {trade}, NULL) AS watch",
     )
@@ -52,9 +54,10 @@ def replay(scored: DataFrame, rules: TradingRules = TradingRules()) -> DataFrame
         return trading.hits_stop("watch.entry_price", price, rules)
 
     ended = first_passage(
-        checkpoint(events),
+        events,
         BAR_ORDER,
         lambda low, high: f"{stops(low)} OR {high} >= watch.limit_price",
+        seen="bar_no",
     )
     possible = ended.selectExpr(
         "symbol",

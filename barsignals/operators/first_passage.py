@@ -1,9 +1,10 @@
 """For each watch, the first later quote that reaches its price level.
 
 Pairing every watch with every later quote is quadratic. Instead, each key's quotes are numbered
-and summed up in a tree whose nodes hold the lowest and highest price under each of their
+and cut into the leaves of a tree whose nodes hold the lowest and highest price under each of their
 children. A watch looks once at every level to find the nearest branch that reaches it, then
-descends that branch: a few equi-joins, however far away the answer lies.
+descends that branch: a few equi-joins, however far away the answer lies. Only the last of them
+moves the quotes, when a watch looks into the leaf that it starts in and the one that it found.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,41 +20,67 @@ _CHILDREN = 128
 
 
 def first_passage(
-    events: DataFrame, ordering: Ordering, reaches: Callable[[str, str], str]
+    events: DataFrame,
+    ordering: Ordering,
+    reaches: Callable[[str, str], str],
+    seen: str | None = None,
 ) -> DataFrame:
     """One row per watch: the keys, the ``watch``, and its ``quote``, or null if none reaches it.
 
     Each event has a ``quote`` struct with a ``price``, a ``watch`` struct that is unique within
     its key, or both. ``reaches(low, high)`` is a SQL condition on the ``watch``. It must hold
-    for the extremes of some quotes exactly if it holds for the price of one of them.
+    for the extremes of some quotes exactly if it holds for the price of one of them. ``seen`` may
+    name a column that counts the key's quotes through each event, which saves sorting the events.
     """
     keys = list(ordering.keys)
-    counted = ordering.scan(events, seen=running_count("quote IS NOT NULL"))
-    counted = counted.select(*keys, "seen", "quote", "watch")
+    if seen is None:
+        counted = ordering.scan(events, seen=running_count("quote IS NOT NULL"))
+    else:
+        counted = with_columns(events, seen=seen)
     counted, size = measured_checkpoint(
-        counted, longest="max(seen)", quotes=table_bytes(counted.drop("watch"), "quote IS NOT NULL")
+        counted.select(*keys, "seen", "quote", "watch"), longest="coalesce(max(seen), 0)"
     )
+    leaves = aggregate(
+        counted.where("quote IS NOT NULL"),
+        [*keys, f"(seen - 1) DIV {_CHILDREN} AS leaf"],
+        quotes="sort_array(collect_list(struct(seen, quote))).quote",
+    )
+    leaves = Lookup.of(leaves, [*keys, "leaf"])
+    watches = counted.where("watch IS NOT NULL").select(*keys, "watch", "seen")
+    found = _later_leaves(watches, leaves.table, keys, size["longest"], reaches("c.low", "c.high"))
+
+    both = f"explode(array_compact(array(seen DIV {_CHILDREN}, child)))"
+    looks = checkpoint(found).selectExpr(*watches.columns, f"{both} AS leaf")
+    later = f"slice(quotes, int(greatest(seen - leaf * {_CHILDREN}, 0)) + 1, {_CHILDREN})"
+    # Unlike a filter, this stops testing a leaf's quotes at the first hit.
+    hit = f"""aggregate({later}, CAST(NULL AS {dict(counted.dtypes)["quote"]}),
+        (hit, q) -> coalesce(hit, IF({reaches("q.price", "q.price")}, q, NULL)))"""
+    return aggregate(
+        with_columns(leaves.join(looks, "left"), hit=hit),
+        [*keys, "watch"],
+        quote="min_by(hit, struct(leaf, -seen)) FILTER (WHERE hit IS NOT NULL)",
+    )
+
+
+def _later_leaves(
+    watches: DataFrame, leaves: DataFrame, keys: Sequence[str], longest: int, reaching: str
+) -> DataFrame:
+    """Each watch with a ``child``: the first leaf after its own that reaches it, or null."""
     # A level is named by its width: the number of quotes under each of its children.
-    widths = [1]
-    while widths[-1] * _CHILDREN < (size["longest"] or 0):
+    widths = [_CHILDREN]
+    while widths[-1] * _CHILDREN < longest:
         widths.append(widths[-1] * _CHILDREN)
     every_level = f"explode({array(f'{width}L' for width in widths)})"
+    nodes, level_bytes = _tree(with_columns(leaves, width=every_level), keys, widths)
 
-    quotes = counted.where("quote IS NOT NULL").selectExpr(*keys, "seen - 1 AS child", "quote")
-    nodes, level_bytes = _tree(with_columns(quotes, width=every_level), keys, widths)
-    reaching = reaches("c.low", "c.high")
-
-    watches = counted.where("watch IS NOT NULL").select(*keys, "watch", "seen")
     looks = with_columns(
-        with_columns(watches, width=every_level),
-        node=f"seen DIV (width * {_CHILDREN})",
-        first_child="seen DIV width + int(width > 1)",
+        with_columns(watches, width=every_level), node=f"seen DIV (width * {_CHILDREN})"
     )
     looks = Lookup(nodes, [*keys, "width", "node"], sum(level_bytes.values())).join(looks, "left")
-    hit = f"array_min(filter(children, c -> c.child >= first_child AND ({reaching})).child)"
+    hit = f"array_min(filter(children, c -> c.child > seen DIV width AND ({reaching})).child)"
     found = aggregate(
         with_columns(looks, hit=hit),
-        [*keys, "watch"],
+        watches.columns,
         width="min(width) FILTER (WHERE hit IS NOT NULL)",
         child="min_by(hit, width) FILTER (WHERE hit IS NOT NULL)",
     )
@@ -64,19 +91,18 @@ def first_passage(
             Lookup(level, [*keys, "node"], level_bytes[width]).join(descending, "left"),
             child=f"coalesce(array_min(filter(children, c -> {reaching}).child), child)",
         ).drop("node", "children")
-    matched = Lookup(quotes, [*keys, "child"], size["quotes"]).join(checkpoint(found), "left")
-    return matched.select(*keys, "watch", "quote")
+    return found
 
 
 def _tree(
-    quotes: DataFrame, keys: Sequence[str], widths: Sequence[int]
+    leaves: DataFrame, keys: Sequence[str], widths: Sequence[int]
 ) -> tuple[DataFrame, dict[int, int]]:
-    """The nodes of all levels, and the size of each level in bytes."""
+    """The nodes of all levels above the leaves, and the size of each level in bytes."""
     extremes = aggregate(
-        with_columns(quotes, child="child DIV width"),
-        [*keys, "width", "child"],
-        low="min(quote.price)",
-        high="max(quote.price)",
+        leaves,
+        [*keys, "width", f"leaf * {_CHILDREN} DIV width AS child"],
+        low="min(array_min(quotes.price))",
+        high="max(array_max(quotes.price))",
     )
     nodes = aggregate(
         extremes,

@@ -4,10 +4,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from barsignals.functions.sql import with_columns
 from barsignals.operators.backtest import replay
-from barsignals.plans import bars_sql, scoring_sql, trading
-from barsignals.settings import TradingRules
+from barsignals.operators.features import add_features
+from barsignals.operators.models import predict_asof
+from barsignals.plans import bars_sql, inputs, scoring_sql, trading
+from barsignals.settings import FEATURES, TradingRules
+from barsignals.sources.tables import read_table
 from tests.compare import assert_same_table, run_sql
+from tests.rows import bars_of
+from tests.work import recorded_shuffles
 
 
 def bar_by_bar(scored: pd.DataFrame, rules: TradingRules) -> list[dict]:
@@ -63,3 +69,26 @@ def test_the_sample_is_replayed_with_the_model_of_each_time(standard, sample_tab
         LEFT JOIN stored_models USING (model_id)"""
     trades = trading.strategy_backtest(standard, sample_tables)
     assert_same_trades(trades, run_sql(sql, sample_tables).to_pandas(), TradingRules())
+
+
+def test_features_are_not_shuffled_to_find_their_model(spark, small_tables):
+    with recorded_shuffles() as shuffles:
+        trading.strategy_backtest(spark, small_tables)
+    assert shuffles and not any(columns & set(FEATURES) for columns, _ in shuffles)
+
+
+def test_a_replay_shuffles_the_single_bars_once(spark):
+    bars = bars_of(spark, 100 + 10 * np.sin(np.arange(1000) / 20))
+    signal = "IF(hour(ts) = 0, 1D, 0D)"
+    with recorded_shuffles() as shuffles:
+        replay(with_columns(bars, model_id="1L", margin_milli="20", probability=signal))
+    assert sum(rows >= 1000 for _, rows in shuffles) == 1
+
+
+def test_bars_score_as_their_features_do_with_null_and_repeated_versions(cramped, awkward_tables):
+    bars = inputs.clean_bars(cramped, awkward_tables)
+    stored = read_table(cramped, awkward_tables, "stored_models")
+    undated = with_columns(stored, model_id="model_id + 1000", trained_at="timestamp(NULL)")
+    unnamed = with_columns(stored, model_id="model_id + 2000", symbol="string(NULL)")
+    versions = stored.union(stored).union(undated).union(unnamed)
+    assert_same_table(predict_asof(bars, versions), predict_asof(add_features(bars), versions), 0)

@@ -113,6 +113,25 @@ def test_first_passage_through_a_deep_tree_matches_a_linear_search(spark, monkey
     assert not re.search("Cartesian|NestedLoop", plan_of(found))
 
 
+def test_first_passage_keeps_null_keys_and_repeated_watches_once(spark):
+    rows = [
+        *[(0, 1, 10.0, True)] * 2,
+        (0, 2, None, False),
+        (0, 3, 10.0, True),
+        (None, 4, 10.0, True),
+        (None, 5, 20.0, False),
+        (1, 6, None, True),
+    ]
+    ticks = spark.createDataFrame(rows, "key INT, id BIGINT, price DOUBLE, watched BOOLEAN")
+    tick = "struct(id, price)"
+    events = ticks.selectExpr("*", "id AS t", f"{tick} quote", f"IF(watched, {tick}, NULL) watch")
+    for some, expected in (("true", [(1, 3), (3, None), (4, None), (6, None)]), ("id < 0", [])):
+        found = first_passage.first_passage(
+            events.where(some), BY_TIME, lambda low, high: f"{high} >= watch.price"
+        )
+        assert tuples(found, "watch.id", "watch.id", "quote.id") == expected
+
+
 def test_a_log_summary_reads_only_the_fields_that_it_uses(spark, small_tables):
     plan = plan_of(logs.segment_summary(spark, small_tables))
     (scan,) = re.findall(r"FileScan parquet \[.*?\]", plan)
