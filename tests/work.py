@@ -30,3 +30,11 @@ def recorded_shuffles() -> Iterator[list[tuple[set[str], int]]]:
 
     with patch.object(DataFrame, "checkpoint", recording):
         yield shuffles
+
+
+def scanned_rows(df: DataFrame) -> int:
+    """The rows that the scans of a frame read from Parquet files when it is collected."""
+    df.collect()
+    nodes = operators(df._jdf.queryExecution().executedPlan())
+    scans = [node for node in nodes if node.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
